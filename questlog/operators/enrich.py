@@ -120,7 +120,7 @@ def model_enrich(
         return _enrich_seen(events, model, task, n, session, list(order), names)
     if context != "kept":
         raise ValueError("context must be 'kept' or 'seen'")
-    base = events.select(*names, "t", "text")
+    base = events.select(*names, *[c for c in ("t", "text") if c not in names])
     carry_schema = StructType([base.schema[c] for c in names])
     parted = base.repartition(session).sortWithinPartitions(
         *[F.col(c).asc_nulls_first() for c in keys]
@@ -129,7 +129,7 @@ def model_enrich(
 
 
 def _enrich_seen(events, model, task, n, session, order, names) -> DataFrame:
-    base = events.select(*names, "t", "text")
+    base = events.select(*names, *[c for c in ("t", "text") if c not in names])
     ranked = running_count(base, session, order[:-1], order[-1], "_pos")
     ranked = ranked.withColumn("_prev", F.col("_pos") - 1)
     with_context = recent_context(
@@ -163,4 +163,6 @@ def _enrich_seen(events, model, task, n, session, order, names) -> DataFrame:
             out["kept"] = out["kept"].astype("boolean")
             yield out[names + FOLD_FIELDS]
 
-    return with_context.select(*names, "t", "text", "context").mapInPandas(call_each, schema)
+    return with_context.select(*names, *[c for c in ("t", "text") if c not in names], "context").mapInPandas(
+        call_each, schema
+    )

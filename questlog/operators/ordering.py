@@ -54,19 +54,37 @@ def running_count(
     false, the current row is not counted.
     """
     weight = F.lit(1) if flag is None else F.when(flag, 1).otherwise(0)
-    staged = df.withColumn("_blk", F.floor(F.col(minor) / block)).withColumn("_w", weight.cast("bigint"))
+    return running_sum(df, session, major, minor, weight.cast("bigint"), out, inclusive=inclusive, block=block)
+
+
+def running_sum(
+    df: DataFrame,
+    session: str,
+    major: Sequence[str],
+    minor: str,
+    value: Column,
+    out: str,
+    *,
+    inclusive: bool = True,
+    block: int = DEFAULT_BLOCK,
+) -> DataFrame:
+    """Add ``out``: the running sum of ``value`` (nulls as 0) over the session's rows
+    in ``(major..., minor)`` order, up to this row (or before it, with ``inclusive``
+    false). Same blocking scheme as ``running_count``."""
+    zero = F.lit(0).cast(df.select(value.alias("_v")).schema["_v"].dataType)
+    staged = df.withColumn("_blk", F.floor(F.col(minor) / block)).withColumn("_w", F.coalesce(value, zero))
     keys = [session, *major, "_blk"]
     sizes = staged.groupBy(*keys).agg(F.sum("_w").alias("_n"))
     by_block = Window.partitionBy(session).orderBy(*[F.col(c).asc_nulls_first() for c in [*major, "_blk"]])
     starts = sizes.select(
         *keys,
-        F.coalesce(F.sum("_n").over(by_block.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_start"),
+        F.coalesce(F.sum("_n").over(by_block.rowsBetween(Window.unboundedPreceding, -1)), zero).alias("_start"),
     )
     in_block = Window.partitionBy(*keys).orderBy(minor)
     frame = in_block.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     with_start = _null_safe_join(staged, starts, keys)
     return with_start.withColumn(
-        out, F.col("_start") + F.coalesce(F.sum("_w").over(frame), F.lit(0))
+        out, F.col("_start") + F.coalesce(F.sum("_w").over(frame), zero)
     ).drop("_blk", "_w", "_start")
 
 

@@ -18,10 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from questlog.models import KeywordModel, Model
-from questlog.operators import audits, dashboard, messages, replies
+from questlog.operators import audits, dashboard, messages, replay, replies, transcribe
 from questlog.operators.enrich import model_enrich as fold
-from questlog.session import read_table, use_utc
-from questlog.sources import topic
+from questlog.plans import jobs
+from questlog.session import read_table, run_dir, use_utc
+from questlog.sources import media, publish, topic, transcripts
 from questlog.tasks import TABLETOP
 
 ANNOTATION_OUT = ["error", "kept", "character", "action", "roll", "roll_type", "party_risk", "dm_hint"]
@@ -123,15 +124,20 @@ def outcome_log(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("call_id", "partition", "offset", "session_id", "outcome", "error", "snippet")
 
 
-def stored_reply_reprocess(spark: SparkSession, folder: str) -> DataFrame:
-    """Enriched events rebuilt from each message's latest stored reply, no model called."""
-    calls = _calls(spark, folder)
-    latest = replies.latest_call(calls)
-    chosen = calls.join(latest.select("call_id"), "call_id", "left_semi")
-    annotated = replies.error_fallback(replies.reply_parse(chosen), _decoded(spark, folder), TABLETOP)
-    out = replies.enriched_project(replies.relevance_filter(annotated), replies.call_clock())
-    return out.select("partition", "offset", "call_id", "event_time", "session_id", "campaign", "raw_text",
-                      "character", "action", "roll", "roll_type", "party_risk", "dm_hint", "ingest_ts")
+def stored_reply_reprocess(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Enriched events rebuilt from each message's latest stored reply, no model
+    called, written to ``table`` (default: a fresh folder under the checkpoint
+    folder) and read back."""
+    table = table or run_dir(spark, "stored-reply-reprocess")
+    return jobs.stored_reply_reprocess_job(_raw(spark, folder), _calls(spark, folder), table)
+
+
+def enriched_publish(spark: SparkSession, folder: str, sink: str | None = None) -> DataFrame:
+    """Reprocessed enriched events published as JSON topic rows, read back from the sink."""
+    sink = sink or run_dir(spark, "enriched-publish")
+    enriched = stored_reply_reprocess(spark, folder, sink + "-source")
+    publish.enriched_publish(enriched, sink)
+    return spark.read.parquet(sink).select("partition", "offset", "key", "value")
 
 
 def _latest_outcome(spark: SparkSession, folder: str) -> DataFrame:
@@ -300,3 +306,115 @@ def annotation_domain_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Stored annotation values outside the domains the model is asked to use."""
     feed = read_table(use_utc(spark), folder, "enriched_feed")
     return audits.annotation_domain_audit(feed)
+
+
+def serving_rebuild(spark: SparkSession, folder: str, table: str | None = None, model: Model | None = None) -> DataFrame:
+    """Every raw message reprocessed into one clean served table, read back."""
+    table = table or run_dir(spark, "serving-rebuild")
+    return jobs.serving_rebuild(_raw(spark, folder), model or KeywordModel(), table)
+
+
+# Transcripts, recordings and replay ----------------------------------------------
+
+
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(use_utc(spark), folder, "transcript_lines")
+
+
+def _catalog(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(use_utc(spark), folder, "session_catalog")
+
+
+def transcript_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Utterances of the stored transcript lines, numbered per session."""
+    return transcripts.transcript_scan(_lines(spark, folder)).select("session_id", "seq", "path", "line_no", "t", "text")
+
+
+def transcript_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per transcript file: lines, blanks, rejects, repeats, backward times, long texts."""
+    return transcripts.transcript_profile(_lines(spark, folder)).select(
+        "path", "session_id", "lines", "blank", "rejected", "repeats", "backwards", "over_60"
+    )
+
+
+def transcript_write(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Scanned utterances written as one JSON Lines file per session, read back."""
+    out = out or run_dir(spark, "transcript-write")
+    transcripts.transcript_write(transcripts.transcript_scan(_lines(spark, folder)), out)
+    return transcripts.read_written_transcripts(spark, out)
+
+
+def _envelopes(spark: SparkSession, folder: str) -> DataFrame:
+    return replay.event_envelope(transcripts.transcript_scan(_lines(spark, folder)), _catalog(spark, folder))
+
+
+def event_envelope(spark: SparkSession, folder: str) -> DataFrame:
+    """Scanned utterances wrapped as raw events with session and campaign."""
+    return _envelopes(spark, folder).select("session_id", "seq", "t", "text", "campaign")
+
+
+def replay_schedule(spark: SparkSession, folder: str) -> DataFrame:
+    """Wait and release time of every replayed event at its session's speed."""
+    scheduled = replay.replay_schedule(_envelopes(spark, folder), _catalog(spark, folder))
+    return scheduled.select("session_id", "seq", "wait_s", "release_s")
+
+
+def replay_duration_by_session(spark: SparkSession, folder: str) -> DataFrame:
+    """Events, last release time and backward steps per replayed session."""
+    scheduled = replay.replay_schedule(_envelopes(spark, folder), _catalog(spark, folder))
+    return replay.replay_duration_by_session(scheduled)
+
+
+def event_publish(spark: SparkSession, folder: str, sink: str | None = None) -> DataFrame:
+    """Replayed events published as topic rows keyed by session, read back."""
+    sink = sink or run_dir(spark, "event-publish")
+    publish.event_publish(_envelopes(spark, folder), sink)
+    return spark.read.parquet(sink).select("session_id", "seq", "key", "value")
+
+
+def transcript_replay_job(spark: SparkSession, folder: str, sink: str | None = None) -> DataFrame:
+    """Stored transcripts replayed as a keyed topic with release times."""
+    sink = sink or run_dir(spark, "transcript-replay")
+    rows, _ = jobs.transcript_replay_job(_lines(spark, folder), _catalog(spark, folder), sink)
+    return rows
+
+
+def transcript_enrich_batch(spark: SparkSession, folder: str, model: Model | None = None) -> DataFrame:
+    """Stored transcripts enriched in batch, without a topic."""
+    return jobs.transcript_enrich_batch(_lines(spark, folder), _catalog(spark, folder), model or KeywordModel())
+
+
+def _recordings(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(use_utc(spark), folder, "recordings")
+
+
+def media_transcribe(spark: SparkSession, folder: str, lang: str = "it") -> DataFrame:
+    """Segments of every recording, read from its stored recogniser output."""
+    return media.media_transcribe(_recordings(spark, folder), media.recognizer_json_loader, lang)
+
+
+def seconds_to_offset(spark: SparkSession, folder: str) -> DataFrame:
+    """Every recogniser segment's start formatted as HH:MM:SS."""
+    transcribed = media.media_transcribe(_recordings(spark, folder))
+    return transcribe.segment_offsets(transcribed)
+
+
+def segments_to_utterances(spark: SparkSession, folder: str) -> DataFrame:
+    """Timed, stripped utterances of every recording."""
+    transcribed = media.media_transcribe(_recordings(spark, folder))
+    return transcribe.segments_to_utterances(transcribed).select("path", "position", "session_id", "t", "text")
+
+
+def clip_range(spark: SparkSession, folder: str, rebase: bool = True) -> DataFrame:
+    """Utterances of each requested recording inside the request's time span."""
+    requests = read_table(use_utc(spark), folder, "transcribe_requests")
+    utterances = transcribe.segments_to_utterances(media.media_transcribe(_recordings(spark, folder)))
+    return transcribe.clip_range(utterances, requests, rebase).select("request_id", "position", "t", "text")
+
+
+def transcription_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Requested recordings transcribed, clipped and written as JSON Lines transcripts."""
+    out = out or run_dir(spark, "transcription")
+    requests = read_table(use_utc(spark), folder, "transcribe_requests")
+    rows, _ = jobs.transcription_job(requests, _recordings(spark, folder), out)
+    return rows.select("request_id", "seq", "session_id", "t", "text")

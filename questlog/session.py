@@ -21,14 +21,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    Streaming checkpoints and intermediate tables go under it, so they survive
-    the loss of an executor. It must be set by the cluster or the caller.
+    Streaming checkpoints, sinks of jobs run without an explicit location, and
+    checkpointed intermediates go under it, so they survive the loss of an
+    executor. Only when the setting is absent, as on a developer machine, a
+    fresh local folder is created and registered as the checkpoint folder.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        import tempfile
+
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="questlog-checkpoints-"))
+        folder = sc.getCheckpointDir()
     return folder
 
 
