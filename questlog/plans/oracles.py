@@ -1,0 +1,7 @@
+"""DuckDB SQL that states what some queries return, for checking them.
+
+Each statement runs over the Parquet tables registered as views under their
+table names and returns the same columns as the query of the same name.
+"""
+
+ORACLE_SQL: dict[str, str] = {}
