@@ -217,3 +217,69 @@ def active_sessions_approx(served: DataFrame) -> DataFrame:
     return documents.join(sessions, "day", "left").select(
         "day", "documents", F.coalesce(F.col("sessions"), F.lit(0)).cast("bigint").alias("sessions")
     )
+
+
+# Reference SQL (DuckDB, over the served documents of SERVED_DOCUMENTS_SQL) -------
+
+def _over_served(body: str) -> str:
+    from questlog.sources.topic import SERVED_DOCUMENTS_SQL
+
+    return f"WITH served AS ({SERVED_DOCUMENTS_SQL})\n{body}"
+
+
+# Documents per risk value and its share of all documents.
+RISK_SHARES_SQL = _over_served("""
+SELECT party_risk, count(*) AS n, count(*) / sum(count(*)) OVER () AS share
+FROM served GROUP BY party_risk
+""")
+
+# Documents per one-hour bucket of ingest time, aligned to the epoch.
+HOURLY_DOCUMENTS_SQL = _over_served("""
+SELECT time_bucket(INTERVAL '1 hour', ingest_time, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS bucket_start, count(*) AS n
+FROM served WHERE ingest_time IS NOT NULL GROUP BY 1
+""")
+
+# Documents per one-hour bucket and risk value.
+HOURLY_DOCUMENTS_BY_RISK_SQL = _over_served("""
+SELECT time_bucket(INTERVAL '1 hour', ingest_time, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS bucket_start,
+       party_risk, count(*) AS n
+FROM served WHERE ingest_time IS NOT NULL GROUP BY 1, 2
+""")
+
+# All stored documents.
+DOCUMENT_COUNT_SQL = _over_served("SELECT count(*) AS n FROM served")
+
+# Documents per campaign and risk value, with the value's share within the campaign.
+CAMPAIGN_RISK_SHARES_SQL = _over_served("""
+SELECT campaign, party_risk, count(*) AS n,
+       count(*) / sum(count(*)) OVER (PARTITION BY campaign) AS share
+FROM served GROUP BY campaign, party_risk
+""")
+
+# High-risk documents (exact match), all columns.
+HIGH_RISK_DOCUMENTS_SQL = _over_served("SELECT * FROM served WHERE party_risk = 'high'")
+
+# One document per group of copies: the latest ingest time, then the larger partition and offset.
+LATEST_COPIES_SQL = _over_served("""
+SELECT "partition", "offset", session_id, event_time, raw_text, party_risk, ingest_time, copies
+FROM (
+  SELECT *, count(*) OVER w AS copies,
+         row_number() OVER (PARTITION BY session_id, event_time, raw_text
+                            ORDER BY ingest_time DESC NULLS LAST, "partition" DESC, "offset" DESC) AS rn
+  FROM served
+  WINDOW w AS (PARTITION BY session_id, event_time, raw_text)
+) WHERE rn = 1
+""")
+
+# Documents and distinct sessions per UTC day of ingest.
+DAILY_SESSIONS_SQL = _over_served("""
+SELECT ingest_date AS day, count(*) AS documents, count(DISTINCT session_id) AS sessions
+FROM served WHERE ingest_time IS NOT NULL GROUP BY 1
+""")
+
+# Documents in ingest-time order, numbered.
+FEED_BY_TIME_SQL = _over_served("""
+SELECT row_number() OVER (ORDER BY ingest_time NULLS LAST, session_id NULLS LAST, "partition", "offset") AS position,
+       "partition", "offset", session_id, event_time, "character", action, party_risk, dm_hint, ingest_time
+FROM served
+""")

@@ -103,6 +103,7 @@ def model_enrich(
     session: str = "session_id",
     order: Sequence[str] = ("partition", "offset"),
     carry: Sequence[str] = (),
+    partitions: int | None = None,
 ) -> DataFrame:
     """Annotate every event with exactly one model call.
 
@@ -112,23 +113,32 @@ def model_enrich(
     exactly when the call or its reply failed, in which case the fallback fields are
     used), ``kept`` and the six annotation fields. The last order column must be
     an integer that is unique within the session and the other order columns.
+
+    ``partitions`` is the number of tasks that call the model (default: the
+    larger of the shuffle partitions and the default parallelism). It is fixed
+    explicitly because adaptive execution would otherwise merge the small input
+    into a few partitions and serialise the calls.
     """
     ship_package(events.sparkSession)
     keys = [session, *order]
     names = list(dict.fromkeys([*keys, *carry]))
+    spark = events.sparkSession
+    partitions = partitions or max(
+        int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
+    )
     if context == "seen":
-        return _enrich_seen(events, model, task, n, session, list(order), names)
+        return _enrich_seen(events, model, task, n, session, list(order), names, partitions)
     if context != "kept":
         raise ValueError("context must be 'kept' or 'seen'")
     base = events.select(*names, *[c for c in ("t", "text") if c not in names])
     carry_schema = StructType([base.schema[c] for c in names])
-    parted = base.repartition(session).sortWithinPartitions(
+    parted = base.repartition(partitions, session).sortWithinPartitions(
         *[F.col(c).asc_nulls_first() for c in keys]
     )
     return parted.mapInPandas(_make_fold(model, task, n, session, names), _fold_schema(carry_schema))
 
 
-def _enrich_seen(events, model, task, n, session, order, names) -> DataFrame:
+def _enrich_seen(events, model, task, n, session, order, names, partitions) -> DataFrame:
     base = events.select(*names, *[c for c in ("t", "text") if c not in names])
     ranked = running_count(base, session, order[:-1], order[-1], "_pos")
     ranked = ranked.withColumn("_prev", F.col("_pos") - 1)
@@ -163,6 +173,5 @@ def _enrich_seen(events, model, task, n, session, order, names) -> DataFrame:
             out["kept"] = out["kept"].astype("boolean")
             yield out[names + FOLD_FIELDS]
 
-    return with_context.select(*names, *[c for c in ("t", "text") if c not in names], "context").mapInPandas(
-        call_each, schema
-    )
+    spread = with_context.select(*names, *[c for c in ("t", "text") if c not in names], "context").repartition(partitions)
+    return spread.mapInPandas(call_each, schema)

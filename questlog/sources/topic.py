@@ -114,8 +114,9 @@ def event_stream_source(
     ``kafka.bootstrap.servers``; the cap is ``maxOffsetsPerTrigger`` and offsets are
     checkpointed by the query. With a file format such as ``"parquet"``, ``source``
     is a folder of topic-row files, each holding consecutive messages; the cap is
-    one file per micro-batch (write files of at most ``max_per_batch`` messages)
-    and ``starting="latest"`` skips the files present at start.
+    one file per micro-batch (write files of at most ``max_per_batch`` messages),
+    files are taken in modification-time order, and reading starts at the
+    earliest file.
     """
     options = dict(options or {})
     if fmt == "kafka":
@@ -130,6 +131,67 @@ def event_stream_source(
     reader = spark.readStream.format(fmt).schema(TRANSPORT)
     if max_per_batch:
         reader = reader.option("maxFilesPerTrigger", 1)
-    if starting == "latest":
-        reader = reader.option("latestFirst", "false").option("maxFileAge", "0s")
+    if starting != "earliest":
+        raise ValueError("a file topic is read from the earliest file")
     return reader.options(**options).load(source)
+
+
+# Reference SQL (DuckDB, topic tables registered as views by name) ----------------
+
+# Raw messages whose value is valid UTF-8 holding exactly one JSON object.
+DECODED_EVENTS_SQL = """
+WITH m AS (
+  SELECT "partition", "offset", "timestamp", try(decode(value)) AS txt FROM raw_messages
+), o AS (
+  SELECT "partition", "offset", "timestamp", txt::JSON AS obj FROM m
+  WHERE txt IS NOT NULL AND json_valid(txt) AND json_type(txt::JSON) = 'OBJECT'
+)
+SELECT "partition", "offset", "timestamp",
+       obj->>'t' AS t, coalesce(obj->>'text', '') AS text,
+       obj->>'session_id' AS session_id, obj->>'campaign' AS campaign
+FROM o
+"""
+
+# Raw messages that are not one JSON object, with the reason.
+REJECTED_MESSAGES_SQL = """
+WITH m AS (
+  SELECT "partition", "offset", "timestamp", value, try(decode(value)) AS txt FROM raw_messages
+)
+SELECT "partition", "offset", "timestamp",
+       CASE WHEN value IS NULL THEN 'null'
+            WHEN txt IS NULL OR NOT json_valid(txt) THEN 'not_json'
+            ELSE 'not_object' END AS reason,
+       CASE WHEN value IS NULL THEN NULL ELSE coalesce(txt, '<invalid utf-8>') END AS raw
+FROM m
+WHERE value IS NULL OR txt IS NULL OR NOT json_valid(txt) OR json_type(txt::JSON) <> 'OBJECT'
+"""
+
+# The integer rule for 'roll': a JSON integer, or a string of sign and digits, in INT range.
+_ROLL_SQL = """CASE WHEN json_type(obj->'roll') IN ('BIGINT', 'UBIGINT') THEN try_cast(obj->>'roll' AS INTEGER)
+            WHEN json_type(obj->'roll') = 'VARCHAR' AND regexp_full_match(obj->>'roll', '[+-]?[0-9]+')
+            THEN try_cast(obj->>'roll' AS INTEGER) END"""
+
+# Served documents: decoded enriched events with their ingest instant and UTC date.
+SERVED_DOCUMENTS_SQL = f"""
+WITH m AS (
+  SELECT "partition", "offset", try(decode(value)) AS txt FROM enriched_feed
+), o AS (
+  SELECT "partition", "offset", txt::JSON AS obj FROM m
+  WHERE txt IS NOT NULL AND json_valid(txt) AND json_type(txt::JSON) = 'OBJECT'
+), d AS (
+  SELECT "partition", "offset",
+         obj->>'event_time' AS event_time, obj->>'session_id' AS session_id,
+         obj->>'campaign' AS campaign, obj->>'raw_text' AS raw_text,
+         obj->>'character' AS "character", obj->>'action' AS action,
+         {_ROLL_SQL} AS roll,
+         obj->>'roll_type' AS roll_type, obj->>'party_risk' AS party_risk,
+         obj->>'dm_hint' AS dm_hint, obj->>'ingest_ts' AS ingest_ts
+  FROM o
+), t AS (
+  SELECT *, CASE WHEN regexp_full_match(ingest_ts,
+           '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}([.][0-9]{{1,6}})?(Z|[+-][0-9]{{2}}:[0-9]{{2}})')
+         THEN try_cast(ingest_ts AS TIMESTAMPTZ) END AS ingest_time
+  FROM d
+)
+SELECT *, CAST(timezone('UTC', ingest_time) AS DATE) AS ingest_date FROM t
+"""
