@@ -169,3 +169,20 @@ def annotation_domain_audit(feed: DataFrame) -> DataFrame:
     )
     exploded = objects.select(F.explode(stacked).alias("_a")).select("_a.field", "_a.value")
     return exploded.filter(F.col("value").isNotNull()).groupBy("field", "value").agg(F.count(F.lit(1)).alias("n"))
+
+
+# Reference SQL (DuckDB, tables registered as views by name) ---------------------
+
+# Calls, failures, token sums and cost per session at 1 and 5 per million tokens.
+def session_cost_sql(price_in: float = 1.0, price_out: float = 5.0) -> str:
+    return f"""
+WITH calls AS (SELECT DISTINCT ON (call_id) * FROM model_calls)
+SELECT session_id, count(*) AS calls, count(error) AS failed,
+       coalesce(sum(input_tokens), 0)::BIGINT AS input_tokens,
+       coalesce(sum(output_tokens), 0)::BIGINT AS output_tokens,
+       (coalesce(sum(input_tokens), 0) * {float(price_in)} + coalesce(sum(output_tokens), 0) * {float(price_out)}) / 1000000 AS cost
+FROM calls GROUP BY session_id
+"""
+
+
+SESSION_COST_SQL = session_cost_sql()

@@ -221,10 +221,10 @@ def active_sessions_approx(served: DataFrame) -> DataFrame:
 
 # Reference SQL (DuckDB, over the served documents of SERVED_DOCUMENTS_SQL) -------
 
-def _over_served(body: str) -> str:
+def _over_served(body: str, more: str = "") -> str:
     from questlog.sources.topic import SERVED_DOCUMENTS_SQL
 
-    return f"WITH served AS ({SERVED_DOCUMENTS_SQL})\n{body}"
+    return f"WITH served AS ({SERVED_DOCUMENTS_SQL}){more}\n{body}"
 
 
 # Documents per risk value and its share of all documents.
@@ -283,3 +283,56 @@ SELECT row_number() OVER (ORDER BY ingest_time NULLS LAST, session_id NULLS LAST
        "partition", "offset", session_id, event_time, "character", action, party_risk, dm_hint, ingest_time
 FROM served
 """)
+
+# Documents of the last 60 minutes before the latest ingest time.
+RECENT_DOCUMENTS_SQL = _over_served("""
+SELECT * FROM served
+WHERE ingest_time BETWEEN (SELECT max(ingest_time) FROM served) - INTERVAL 60 MINUTE AND (SELECT max(ingest_time) FROM served)
+""")
+
+# High-risk documents of the last 60 minutes, numbered in ingest-time order.
+RECENT_HIGH_RISK_FEED_SQL = _over_served("""
+SELECT row_number() OVER (ORDER BY ingest_time NULLS LAST, session_id NULLS LAST, "partition", "offset") AS position,
+       "partition", "offset", session_id, event_time, "character", action, party_risk, dm_hint, ingest_time
+FROM served
+WHERE party_risk = 'high'
+  AND ingest_time BETWEEN (SELECT max(ingest_time) FROM served) - INTERVAL 60 MINUTE AND (SELECT max(ingest_time) FROM served)
+""")
+
+
+def _words_sql(column: str) -> str:
+    return f"coalesce(regexp_split_to_array(lower({column}), '[^\\p{{L}}\\p{{N}}]+'), [])"
+
+
+_SEARCH_HIT = " OR ".join(
+    f"len(list_intersect({_words_sql(c)}, ['attacca', 'drago', 'furtività'])) > 0" for c in DEFAULT_SEARCH_FIELDS
+)
+
+# Documents holding the words attacca, furtività or drago in raw_text, action or dm_hint.
+SEARCH_HITS_SQL = _over_served(f"SELECT * FROM served WHERE {_SEARCH_HIT}")
+
+# Search hits per one-hour bucket of ingest time.
+HOURLY_SEARCH_HITS_SQL = _over_served(f"""
+SELECT time_bucket(INTERVAL '1 hour', ingest_time, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS bucket_start, count(*) AS n
+FROM served WHERE ingest_time IS NOT NULL AND ({_SEARCH_HIT}) GROUP BY 1
+""")
+
+
+def _seconds(column: str) -> str:
+    from questlog.operators.messages import seconds_sql
+
+    return seconds_sql(column)
+
+
+# The busiest session's documents in game-time order.
+BUSIEST_SESSION_TIMELINE_SQL = _over_served(
+    f"""
+SELECT row_number() OVER (ORDER BY {_seconds('event_time')} NULLS LAST, "partition", "offset") AS position,
+       "partition", "offset", session_id, event_time, "character", action, party_risk, dm_hint, ingest_time
+FROM served WHERE session_id = (SELECT session_id FROM busiest)
+""",
+    """, busiest AS (
+  SELECT session_id FROM served WHERE session_id IS NOT NULL
+  GROUP BY session_id ORDER BY count(*) DESC, session_id LIMIT 1
+)""",
+)

@@ -102,3 +102,62 @@ def raw_duplicate_sends(raw: DataFrame) -> DataFrame:
         F.col("_prev.offset").alias("previous_offset"),
         F.col("key").cast("string").alias("session"),
     )
+
+
+# Reference SQL (DuckDB, tables registered as views by name) ---------------------
+
+def _over_decoded(body: str) -> str:
+    from questlog.sources.topic import DECODED_EVENTS_SQL_WITH_KEY
+
+    return f"WITH decoded AS ({DECODED_EVENTS_SQL_WITH_KEY})\n{body}"
+
+
+# HH:MM:SS, MM:SS or SS of a text column to whole seconds, null when malformed.
+def seconds_sql(column: str) -> str:
+    return f"""(CASE WHEN {column} IS NOT NULL
+        AND len(string_split({column}, ':')) <= 3
+        AND list_bool_and(list_transform(string_split({column}, ':'), lambda x: regexp_full_match(x, '[+-]?[0-9]+')))
+      THEN list_reduce(list_prepend(0::HUGEINT, list_transform(string_split({column}, ':'), lambda x: try_cast(x AS HUGEINT))),
+                       lambda a, b: a * 60 + b)::BIGINT END)"""
+
+
+# Position of every decoded message in its session's (partition, offset) order.
+ARRIVAL_POSITIONS_SQL = _over_decoded("""
+SELECT "partition", "offset", session_id,
+       row_number() OVER (PARTITION BY session_id ORDER BY "partition", "offset") AS position
+FROM decoded
+""")
+
+# Game time of every decoded message in whole seconds.
+MESSAGE_SECONDS_SQL = _over_decoded(f"""
+SELECT "partition", "offset", t, {seconds_sql('t')} AS seconds FROM decoded
+""")
+
+# Decoded messages whose transport key is not their session.
+KEY_MISMATCHES_SQL = _over_decoded("""
+SELECT "partition", "offset", try(decode(key)) AS key_session, session_id,
+       CASE WHEN key IS NULL THEN 'no_key' WHEN session_id IS NULL THEN 'no_session' ELSE 'differs' END AS issue
+FROM decoded
+WHERE key IS NULL OR session_id IS NULL OR try(decode(key)) <> session_id
+""")
+
+# Messages whose bytes repeat the nearest earlier message with the same key in the partition.
+REPEATED_SENDS_SQL = """
+SELECT "partition", "offset", previous_offset, decode(key) AS session FROM (
+  SELECT "partition", "offset", key, value,
+         lag(value) OVER w AS previous_value, lag("offset") OVER w AS previous_offset
+  FROM raw_messages WHERE key IS NOT NULL AND value IS NOT NULL
+  WINDOW w AS (PARTITION BY topic, "partition", key ORDER BY "offset")
+) WHERE value = previous_value
+"""
+
+# Messages whose game time is below the nearest earlier known time of the session.
+BACKWARD_STEPS_SQL = _over_decoded(f"""
+SELECT "partition", "offset", session_id, t, previous_t, previous_s - s AS seconds_back FROM (
+  SELECT *,
+         last_value(CASE WHEN s IS NOT NULL THEN s END IGNORE NULLS) OVER w AS previous_s,
+         last_value(CASE WHEN s IS NOT NULL THEN t END IGNORE NULLS) OVER w AS previous_t
+  FROM (SELECT *, {seconds_sql('t')} AS s FROM decoded)
+  WINDOW w AS (PARTITION BY session_id ORDER BY "partition", "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+) WHERE s IS NOT NULL AND s < previous_s
+""")

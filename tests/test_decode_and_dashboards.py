@@ -3,7 +3,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from questlog.operators import dashboard
+from questlog.operators import audits, dashboard, messages
 from questlog.plans import folder
 from questlog.schemas import TRANSPORT
 from questlog.sources import topic
@@ -64,6 +64,17 @@ def test_decode_sets_aside_what_is_not_one_object(spark):
         (folder.served_dedup, dashboard.LATEST_COPIES_SQL, None),
         (folder.active_sessions_approx, dashboard.DAILY_SESSIONS_SQL, None),
         (folder.event_feed, dashboard.FEED_BY_TIME_SQL, None),
+        (folder.arrival_order, messages.ARRIVAL_POSITIONS_SQL, None),
+        (folder.offset_to_seconds, messages.MESSAGE_SECONDS_SQL, None),
+        (folder.key_session_mismatch, messages.KEY_MISMATCHES_SQL, None),
+        (folder.raw_duplicate_sends, messages.REPEATED_SENDS_SQL, None),
+        (folder.out_of_order_events, messages.BACKWARD_STEPS_SQL, None),
+        (folder.model_cost_per_session, audits.SESSION_COST_SQL, None),
+        (folder.time_range_filter, dashboard.RECENT_DOCUMENTS_SQL, None),
+        (folder.high_risk_recent_feed, dashboard.RECENT_HIGH_RISK_FEED_SQL, None),
+        (folder.text_search, dashboard.SEARCH_HITS_SQL, None),
+        (folder.search_hits_over_time, dashboard.HOURLY_SEARCH_HITS_SQL, None),
+        (folder.session_timeline, dashboard.BUSIEST_SESSION_TIMELINE_SQL, None),
     ],
 )
 def test_matches_reference_sql(spark, data_root, name, query, sql, columns):
