@@ -27,7 +27,7 @@ from questlog.models import Model
 from questlog.operators.ordering import recent_context, running_count
 from questlog.operators.replies import parse_reply
 from questlog.schemas import ANNOTATION, CONTEXT
-from questlog.session import ship_package
+from questlog.session import materialize, ship_package
 from questlog.tasks import TABLETOP, Task
 
 FOLD_FIELDS = ["context", "reply", *[f.name for f in ANNOTATION.fields]]
@@ -141,7 +141,7 @@ def model_enrich(
 def _enrich_seen(events, model, task, n, session, order, names, partitions) -> DataFrame:
     base = events.select(*names, *[c for c in ("t", "text") if c not in names])
     ranked = running_count(base, session, order[:-1], order[-1], "_pos")
-    ranked = ranked.withColumn("_prev", F.col("_pos") - 1)
+    ranked = materialize(ranked.withColumn("_prev", F.col("_pos") - 1))
     with_context = recent_context(
         ranked,
         [session, *order],

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from questlog.functions.timecodes import offset_to_seconds
-from questlog.operators.ordering import last_before, recent_context, running_count
+from questlog.operators.ordering import _null_safe_join, last_before, recent_context, running_count
+from questlog.session import materialize
 from questlog.tasks import CLOSING_LINE, CONTEXT_PREFIX, SENTENCE_PREFIX, SENTENCE_SUFFIX, TABLETOP, Task
 
 def _entry():
@@ -27,18 +28,22 @@ def context_window(events: DataFrame, kept: DataFrame | None = None, n: int = 5,
     in its own context."""
     ranked = arrival_order(events, session).withColumn("_prev", F.col("position") - 1)
     keys = [session, "partition", "offset"]
-    out = recent_context(ranked, keys, "_prev", ranked, "position", session, _entry(), n, "context_seen")
-    if kept is None and "kept" not in events.columns:
-        return out
     if kept is not None:
-        out = out.join(kept.select("partition", "offset", F.col("kept").alias("_kept")), ["partition", "offset"], "left")
-    else:
-        out = out.withColumn("_kept", F.col("kept"))
-    flag = F.coalesce(F.col("_kept"), F.lit(False))
-    out = running_count(out, session, ["partition"], "offset", "_kept_before", flag=flag, inclusive=False)
-    out = out.withColumn("_kept_rank", F.col("_kept_before") + F.when(flag, 1).otherwise(0))
-    sources = out.filter(flag)
-    result = recent_context(out, keys, "_kept_before", sources, "_kept_rank", session, _entry(), n, "context_kept")
+        kept_flags = kept.select("partition", "offset", F.col("kept").alias("_kept"))
+        ranked = ranked.join(kept_flags, ["partition", "offset"], "left")
+    elif "kept" in events.columns:
+        ranked = ranked.withColumn("_kept", F.col("kept"))
+    if "_kept" in ranked.columns:
+        flag = F.coalesce(F.col("_kept"), F.lit(False))
+        ranked = running_count(ranked, session, ["partition"], "offset", "_kept_before", flag=flag, inclusive=False)
+        ranked = ranked.withColumn("_kept_rank", F.col("_kept_before") + F.when(flag, 1).otherwise(0))
+    ranked = materialize(ranked)
+    out = recent_context(ranked, keys, "_prev", ranked, "position", session, _entry(), n, "context_seen")
+    if "_kept" not in ranked.columns:
+        return out.drop("_prev")
+    sources = ranked.filter(F.coalesce(F.col("_kept"), F.lit(False)))
+    with_kept = recent_context(ranked.select(*keys, "_kept_before"), keys, "_kept_before", sources, "_kept_rank", session, _entry(), n, "context_kept")
+    result = _null_safe_join(out, with_kept.select(*keys, "context_kept"), keys)
     return result.drop("_kept", "_kept_before", "_kept_rank", "_prev")
 
 

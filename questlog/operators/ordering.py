@@ -74,18 +74,21 @@ def running_sum(
     zero = F.lit(0).cast(df.select(value.alias("_v")).schema["_v"].dataType)
     staged = df.withColumn("_blk", F.floor(F.col(minor) / block)).withColumn("_w", F.coalesce(value, zero))
     keys = [session, *major, "_blk"]
-    sizes = staged.groupBy(*keys).agg(F.sum("_w").alias("_n"))
+    in_block = Window.partitionBy(*keys)
+    frame = in_block.orderBy(minor).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    # One shuffle by block feeds both the block sizes and the in-block sums, so
+    # the input is read and shuffled once and both branches reuse the exchange.
+    local = staged.withColumn("_n", F.sum("_w").over(in_block)).withColumn(
+        "_run", F.coalesce(F.sum("_w").over(frame), zero)
+    )
+    sizes = local.groupBy(*keys).agg(F.first("_n").alias("_n"))
     by_block = Window.partitionBy(session).orderBy(*[F.col(c).asc_nulls_first() for c in [*major, "_blk"]])
     starts = sizes.select(
         *keys,
         F.coalesce(F.sum("_n").over(by_block.rowsBetween(Window.unboundedPreceding, -1)), zero).alias("_start"),
     )
-    in_block = Window.partitionBy(*keys).orderBy(minor)
-    frame = in_block.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-    with_start = _null_safe_join(staged, starts, keys)
-    return with_start.withColumn(
-        out, F.col("_start") + F.coalesce(F.sum("_w").over(frame), zero)
-    ).drop("_blk", "_w", "_start")
+    with_start = _null_safe_join(local, starts, keys)
+    return with_start.withColumn(out, F.col("_start") + F.col("_run")).drop("_blk", "_w", "_n", "_run", "_start")
 
 
 def recent_context(
@@ -148,17 +151,17 @@ def last_before(
     groups = [session] if isinstance(session, str) else list(session)
     staged = df.withColumn("_blk", F.floor(F.col(minor) / block)).withColumn("_v", value)
     keys = [*groups, *major, "_blk"]
-    in_block = Window.partitionBy(*keys).orderBy(minor).rowsBetween(Window.unboundedPreceding, -1)
-    staged = staged.withColumn("_in", F.last("_v", ignorenulls=True).over(in_block))
-    tails = staged.groupBy(*keys).agg(
-        F.max(F.when(F.col("_v").isNotNull(), F.struct(F.col(minor).alias("_m"), F.col("_v").alias("_x")))).alias("_t")
-    )
+    in_block = Window.partitionBy(*keys).orderBy(minor)
+    staged = staged.withColumn("_in", F.last("_v", ignorenulls=True).over(in_block.rowsBetween(Window.unboundedPreceding, -1)))
+    staged = staged.withColumn("_last", F.last("_v", ignorenulls=True).over(in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+    # Block tails come from the same shuffled rows as the in-block lookups.
+    tails = staged.groupBy(*keys).agg(F.first("_last").alias("_t"))
     by_block = Window.partitionBy(*groups).orderBy(*[F.col(c).asc_nulls_first() for c in [*major, "_blk"]])
     carried = tails.select(
-        *keys, F.last("_t._x", ignorenulls=True).over(by_block.rowsBetween(Window.unboundedPreceding, -1)).alias("_c")
+        *keys, F.last("_t", ignorenulls=True).over(by_block.rowsBetween(Window.unboundedPreceding, -1)).alias("_c")
     )
     joined = _null_safe_join(staged, carried, keys)
-    return joined.withColumn(out, F.coalesce(F.col("_in"), F.col("_c"))).drop("_blk", "_v", "_in", "_c")
+    return joined.withColumn(out, F.coalesce(F.col("_in"), F.col("_c"))).drop("_blk", "_v", "_in", "_last", "_c")
 
 
 def number_in_order(df: DataFrame, order: Sequence, out: str) -> DataFrame:

@@ -73,3 +73,16 @@ def ship_package(spark: SparkSession) -> None:
                     archive.write(path, os.path.relpath(path, root))
     sc.addPyFile(bundle)
     sc._questlog_shipped = True
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once under the shared checkpoint folder and continue from the
+    written copy.
+
+    Used where one intermediate result feeds several branches of a plan (for
+    example ranked events feeding both sides of a context join), so the input is
+    read and parsed once instead of once per branch. The copy is a reliable
+    checkpoint: losing an executor does not lose it.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

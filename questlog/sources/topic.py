@@ -10,34 +10,47 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from questlog.functions.jsonvals import (
-    is_json_object,
-    json_field_text,
-    json_roll,
-    one_json_value,
-    utf8_status,
-)
+from questlog.functions.jsonvals import is_json_object, json_field_text, json_roll, utf8_status
 from questlog.schemas import ENRICHED_FIELDS, TRANSPORT
 
 EVENT_FIELDS = ["t", "text", "session_id", "campaign"]
 
 
-def _classify(value: Column) -> tuple[Column, Column]:
-    """``(object, reason)``: the decoded JSON object, or why there is none."""
-    text, valid = utf8_status(value)
-    parsed_value, parsed = one_json_value(F.when(valid, text))
+def classify_messages(raw: DataFrame) -> DataFrame:
+    """Every raw row with ``_obj`` (its JSON object or null) and ``reason`` (null when decodable).
+
+    Each step is a column of its own, so the JSON text is parsed once per row:
+    projections that would repeat a parse are not merged by the optimizer, and a
+    filter on ``reason`` reads the projected columns instead of parsing again.
+    """
+    text, valid = utf8_status(F.col("value"))
+    staged = raw.withColumn("_valid", valid).withColumn(
+        "_wrapped", F.try_parse_json(F.concat(F.lit("["), F.when(F.col("_valid"), text), F.lit("]")))
+    )
+    staged = staged.withColumn("_first", F.try_variant_get("_wrapped", "$[0]", "variant")).withColumn(
+        "_more", F.try_variant_get("_wrapped", "$[1]", "variant").isNotNull()
+    )
+    staged = staged.withColumn("_is_object", is_json_object(F.col("_first")))
+    parsed = F.col("_first").isNotNull() & ~F.col("_more")
     reason = (
-        F.when(value.isNull(), F.lit("null"))
-        .when(~valid | ~parsed, F.lit("not_json"))
-        .when(~is_json_object(parsed_value), F.lit("not_object"))
+        F.when(F.col("value").isNull(), F.lit("null"))
+        .when(~F.col("_valid") | ~parsed, F.lit("not_json"))
+        .when(~F.col("_is_object"), F.lit("not_object"))
     )
-    return F.when(reason.isNull(), parsed_value), reason
+    staged = staged.withColumn("reason", reason)
+    staged = staged.withColumn("_obj", F.when(F.col("reason").isNull(), F.col("_first"))).drop(
+        "_valid", "_wrapped", "_first", "_more", "_is_object"
+    )
+    return _after_parse(staged)
 
 
-def classify_messages(raw: DataFrame) -> DataFrame:
-    """Every raw row with ``_obj`` (its JSON object or null) and ``reason`` (null when decodable)."""
-    obj, reason = _classify(F.col("value"))
-    return raw.withColumn("_obj", obj).withColumn("reason", reason)
+def _after_parse(df: DataFrame) -> DataFrame:
+    """Pass the parse results through a one-element ``inline``. Filters on its
+    output stay above it, so a filter on ``reason`` is not rewritten into the scan
+    with the JSON parse substituted in (which would parse every value again);
+    the other columns pass by, so unused ones are still pruned from the scan."""
+    others = [c for c in df.columns if c not in ("reason", "_obj")]
+    return df.select(*others, F.inline(F.array(F.struct(F.col("reason"), F.col("_obj")))))
 
 
 def event_decode(raw: DataFrame) -> DataFrame:
