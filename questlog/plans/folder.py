@@ -141,12 +141,12 @@ def enriched_publish(spark: SparkSession, folder: str, sink: str | None = None)
 
 
 def _latest_outcome(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each message's latest call kept it (enriched or failed); only the
+    latest calls are parsed."""
     calls = _calls(spark, folder)
-    latest = replies.latest_call(calls).select("call_id")
-    log = replies.outcome_log(_annotated(spark, folder))
-    return log.join(latest, "call_id", "left_semi").select(
-        "partition", "offset", F.col("outcome").isin("enriched", "failed").alias("kept")
-    )
+    chosen = calls.join(replies.latest_call(calls).select("call_id"), "call_id", "left_semi")
+    log = replies.outcome_log(replies.error_fallback(replies.reply_parse(chosen), _decoded(spark, folder), TABLETOP))
+    return log.select("partition", "offset", F.col("outcome").isin("enriched", "failed").alias("kept"))
 
 
 def context_window(spark: SparkSession, folder: str) -> DataFrame:

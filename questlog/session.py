@@ -75,14 +75,16 @@ def ship_package(spark: SparkSession) -> None:
     sc._questlog_shipped = True
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once under the shared checkpoint folder and continue from the
-    written copy.
+def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
+    """Write ``df`` once as a Parquet table under the shared checkpoint folder and
+    continue from the written table.
 
     Used where one intermediate result feeds several branches of a plan (for
     example ranked events feeding both sides of a context join), so the input is
-    read and parsed once instead of once per branch. The copy is a reliable
-    checkpoint: losing an executor does not lose it.
+    read and parsed once instead of once per branch, and lineage is cut. The
+    table sits in shared storage, so losing an executor does not lose it.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = run_dir(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
