@@ -336,3 +336,10 @@ FROM served WHERE session_id = (SELECT session_id FROM busiest)
   GROUP BY session_id ORDER BY count(*) DESC, session_id LIMIT 1
 )""",
 )
+
+# Served documents without the derived ingest columns: the decoded enriched topic.
+DECODED_ENRICHED_SQL = _over_served("""
+SELECT "partition", "offset", event_time, session_id, campaign, raw_text, "character", action, roll,
+       roll_type, party_risk, dm_hint, ingest_ts
+FROM served
+""")

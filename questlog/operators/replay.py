@@ -71,3 +71,53 @@ def replay_duration_by_session(scheduled: DataFrame) -> DataFrame:
         F.max("release_s").alias("last_release_s"),
         F.count(F.when(F.col("backwards"), 1)).alias("backwards"),
     )
+
+
+# Reference SQL (DuckDB, tables registered as views by name) ---------------------
+
+def _envelopes_sql() -> str:
+    from questlog.sources.transcripts import SCANNED_UTTERANCES_SQL
+
+    return f"""
+WITH scanned AS ({SCANNED_UTTERANCES_SQL}),
+envelopes AS (
+  SELECT s.session_id, s.seq, s.t, coalesce(s.text, '') AS text, c.campaign
+  FROM scanned s LEFT JOIN session_catalog c ON s.session_id = c.session_id
+)"""
+
+
+def _schedule_sql() -> str:
+    from questlog.operators.messages import seconds_sql
+
+    return _envelopes_sql() + f""",
+timed AS (
+  SELECT e.*, coalesce({seconds_sql('e.t')}, 0) AS s, coalesce(c.speed, 8.0) AS v, coalesce(c.start_delay_s, 25.0) AS d
+  FROM envelopes e LEFT JOIN session_catalog c ON e.session_id = c.session_id
+), waits AS (
+  SELECT *, lag(s) OVER (PARTITION BY session_id ORDER BY seq) AS previous_s FROM timed
+), scheduled AS (
+  SELECT *, CASE WHEN previous_s IS NULL THEN 0.0 ELSE least(greatest((s - previous_s) / v, 0.0), 30.0) END AS wait_s
+  FROM waits
+)"""
+
+
+# Scanned utterances wrapped with the catalogued campaign.
+EVENT_ENVELOPES_SQL = _envelopes_sql() + "\nSELECT session_id, seq, t, text, campaign FROM envelopes"
+
+# Wait and release time of every replayed event at its session's speed.
+REPLAY_TIMES_SQL = _schedule_sql() + """
+SELECT session_id, seq, wait_s,
+       d + sum(wait_s) OVER (PARTITION BY session_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS release_s
+FROM scheduled
+"""
+
+# Events, last release time and backward steps per replayed session.
+REPLAY_DURATIONS_SQL = _schedule_sql() + """
+, released AS (
+  SELECT *, d + sum(wait_s) OVER (PARTITION BY session_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS release_s
+  FROM scheduled
+)
+SELECT session_id, count(*) AS events, max(release_s) AS last_release_s,
+       count(*) FILTER (WHERE s < previous_s) AS backwards
+FROM released GROUP BY session_id
+"""

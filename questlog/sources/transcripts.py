@@ -129,3 +129,55 @@ def read_written_transcripts(spark: SparkSession, path: str) -> DataFrame:
         json_field_text(parsed_value, "t").alias("t"),
         json_field_text(parsed_value, "text").alias("text"),
     )
+
+
+# Reference SQL (DuckDB, tables registered as views by name) ---------------------
+
+# Unicode whitespace as Java's (?U)\s sees it, for RE2.
+_SPACE = r"[\t\n\x0B\f\r\x{85}\p{Z}]"
+
+_CLASSIFIED_LINES_SQL = f"""
+WITH l AS (
+  SELECT path, line_no, line, regexp_replace(line, '^\\x{{FEFF}}', '') AS body,
+         CASE WHEN contains(path, 'session_id=') THEN regexp_extract(path, 'session_id=([^/]*)', 1) END AS session_id
+  FROM transcript_lines
+), c AS (
+  SELECT *, regexp_replace(body, '^{_SPACE}+|{_SPACE}+$', '', 'g') = '' AS blank,
+         CASE WHEN json_valid(body) AND json_type(body::JSON) = 'OBJECT' THEN body::JSON END AS obj
+  FROM l
+)
+"""
+
+# Utterances of the stored transcript lines, numbered per session in path and line order.
+SCANNED_UTTERANCES_SQL = _CLASSIFIED_LINES_SQL + """
+SELECT session_id, row_number() OVER (PARTITION BY session_id ORDER BY path, line_no) AS seq,
+       path, line_no, obj->>'t' AS t, obj->>'text' AS text
+FROM c WHERE obj IS NOT NULL
+"""
+
+
+def _seconds(column: str) -> str:
+    from questlog.operators.messages import seconds_sql
+
+    return seconds_sql(column)
+
+
+# Per transcript file: lines, blanks, rejects, repeats, backward times, long texts.
+TRANSCRIPT_PROFILE_SQL = _CLASSIFIED_LINES_SQL + f"""
+, p AS (
+  SELECT *, lag(line) OVER (PARTITION BY path ORDER BY line_no) AS previous_line,
+         CASE WHEN obj IS NOT NULL THEN {_seconds("obj->>'t'")} END AS s
+  FROM c
+), q AS (
+  SELECT *, last_value(s IGNORE NULLS) OVER (PARTITION BY path ORDER BY line_no
+           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous_s
+  FROM p
+)
+SELECT path, first(session_id) AS session_id, count(*) AS lines,
+       count(*) FILTER (WHERE blank) AS blank,
+       count(*) FILTER (WHERE NOT blank AND obj IS NULL) AS rejected,
+       count(*) FILTER (WHERE NOT blank AND line = previous_line) AS repeats,
+       count(*) FILTER (WHERE s < previous_s) AS backwards,
+       count(*) FILTER (WHERE obj IS NOT NULL AND length(obj->>'text') > 60) AS over_60
+FROM q GROUP BY path
+"""

@@ -3,10 +3,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from questlog.operators import audits, dashboard, messages
+from questlog.operators import audits, dashboard, messages, replay
 from questlog.plans import folder
 from questlog.schemas import TRANSPORT
-from questlog.sources import topic
+from questlog.sources import topic, transcripts
 
 from oracle import duck_rows, same_rows
 
@@ -75,6 +75,12 @@ def test_decode_sets_aside_what_is_not_one_object(spark):
         (folder.text_search, dashboard.SEARCH_HITS_SQL, None),
         (folder.search_hits_over_time, dashboard.HOURLY_SEARCH_HITS_SQL, None),
         (folder.session_timeline, dashboard.BUSIEST_SESSION_TIMELINE_SQL, None),
+        (folder.transcript_scan, transcripts.SCANNED_UTTERANCES_SQL, None),
+        (folder.transcript_profile, transcripts.TRANSCRIPT_PROFILE_SQL, None),
+        (folder.event_envelope, replay.EVENT_ENVELOPES_SQL, None),
+        (folder.replay_schedule, replay.REPLAY_TIMES_SQL, None),
+        (folder.replay_duration_by_session, replay.REPLAY_DURATIONS_SQL, None),
+        (folder.enriched_stream_source, dashboard.DECODED_ENRICHED_SQL, None),
     ],
 )
 def test_matches_reference_sql(spark, data_root, name, query, sql, columns):
