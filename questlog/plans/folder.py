@@ -418,3 +418,81 @@ def transcription_job(spark: SparkSession, folder: str, out: str | None = None)
     requests = read_table(use_utc(spark), folder, "transcribe_requests")
     rows, _ = jobs.transcription_job(requests, _recordings(spark, folder), out)
     return rows.select("request_id", "seq", "session_id", "t", "text")
+
+
+# Reference SQL (DuckDB) for the fold with the keyword model --------------------
+# With ``KeywordModel`` a sentence is kept exactly when it holds an ASCII number,
+# so the kept context can be stated as a join on ranks of kept sentences.
+
+
+def _keyword_fold_sql(context: str) -> str:
+    from questlog.sources.topic import DECODED_EVENTS_SQL
+
+    source_rank, target_rank, sources = (
+        ("kpos", "kept_before", "ranked WHERE kept") if context == "kept" else ("pos", "pos - 1", "ranked")
+    )
+    return f"""
+WITH decoded AS ({DECODED_EVENTS_SQL}),
+ranked AS (
+  SELECT *, regexp_extract(text, '[0-9]+') AS num,
+         regexp_extract(text, '[0-9]+') <> '' AS kept,
+         row_number() OVER (PARTITION BY session_id ORDER BY "partition", "offset") AS pos,
+         count(*) FILTER (WHERE regexp_extract(text, '[0-9]+') <> '') OVER (PARTITION BY session_id
+           ORDER BY "partition", "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS kpos_incl
+  FROM decoded
+),
+ranks AS (SELECT *, kpos_incl - CASE WHEN kept THEN 1 ELSE 0 END AS kept_before, kpos_incl AS kpos FROM ranked),
+ctx AS (
+  SELECT r."partition", r."offset",
+         list({{'t': s.t, 'text': s.text}} ORDER BY s.{source_rank}) AS context
+  FROM ranks r JOIN (SELECT * FROM ranks WHERE {'kept' if context == 'kept' else 'true'}) s
+    ON r.session_id IS NOT DISTINCT FROM s.session_id
+   AND s.{source_rank} BETWEEN r.{target_rank} - 4 AND r.{target_rank}
+  GROUP BY r."partition", r."offset"
+),
+joined AS (
+  SELECT r.*, coalesce(c.context, []) AS context, try_cast(r.num AS HUGEINT) = 13 AS failed
+  FROM ranks r LEFT JOIN ctx c ON r."partition" = c."partition" AND r."offset" = c."offset"
+)
+SELECT "partition", "offset", session_id, context,
+       CASE WHEN failed THEN 'ModelCallError: model call failed for roll 13' END AS error,
+       kept,
+       CASE WHEN failed OR NOT kept THEN '' WHEN starts_with(lower(text), 'thorin') THEN 'Thorin' ELSE '' END AS "character",
+       CASE WHEN failed THEN substring(text, 1, 60) WHEN NOT kept THEN '' ELSE text END AS action,
+       CASE WHEN failed OR NOT kept THEN NULL ELSE try_cast(num AS INTEGER) END AS roll,
+       CASE WHEN failed OR NOT kept THEN 'other'
+            WHEN contains(lower(text), 'salvezza') THEN 'saving_throw'
+            WHEN contains(lower(text), 'danni') THEN 'damage'
+            WHEN contains(lower(text), 'attacca') THEN 'attack'
+            WHEN contains(lower(text), 'prova') THEN 'skill' ELSE 'other' END AS roll_type,
+       CASE WHEN failed OR NOT kept THEN 'unknown'
+            WHEN try_cast(num AS DOUBLE) >= 30 THEN 'high'
+            WHEN try_cast(num AS DOUBLE) >= 15 THEN 'medium' ELSE 'low' END AS party_risk,
+       CASE WHEN failed THEN '(suggerimento non disponibile)' WHEN NOT kept THEN ''
+            ELSE array_to_string(list_transform(context, lambda x: coalesce(x.t, '')), ',') END AS dm_hint,
+       t, text, timestamp, campaign
+FROM joined
+"""
+
+
+_ENRICH_COLUMNS_SQL = """ "partition", "offset", session_id, context, error, kept, "character", action, roll, roll_type,
+       party_risk, dm_hint"""
+
+# Every decoded message annotated by the keyword model with its kept context.
+KEYWORD_FOLD_SQL = f"WITH fold AS ({_keyword_fold_sql('kept')})\nSELECT {_ENRICH_COLUMNS_SQL} FROM fold"
+
+# The same with the previous five sentences seen as context.
+KEYWORD_FOLD_SEEN_SQL = f"WITH fold AS ({_keyword_fold_sql('seen')})\nSELECT {_ENRICH_COLUMNS_SQL} FROM fold"
+
+_ENRICHED_FROM_FOLD_SQL = f"""WITH fold AS ({_keyword_fold_sql('kept')})
+SELECT "partition", "offset", t AS event_time, session_id, campaign, text AS raw_text, "character", action, roll,
+       roll_type, party_risk, dm_hint, strftime(timezone('UTC', timestamp), '%Y-%m-%dT%H:%M:%S.%fZ') AS ingest_ts
+FROM fold WHERE kept"""
+
+# Kept fold rows as enriched records stamped with the message time.
+KEYWORD_ENRICHED_SQL = _ENRICHED_FROM_FOLD_SQL
+
+# The served table rebuilt from every raw message.
+KEYWORD_SERVED_SQL = f"""WITH e AS ({_ENRICHED_FROM_FOLD_SQL})
+SELECT *, CAST(ingest_ts AS TIMESTAMPTZ) AS ingest_time, CAST(timezone('UTC', CAST(ingest_ts AS TIMESTAMPTZ)) AS DATE) AS ingest_date
+FROM e"""

@@ -29,6 +29,8 @@ def normalize(value):
         return round(float(value), 9)
     if isinstance(value, (bytes, bytearray, memoryview)):
         return bytes(value)
+    if isinstance(value, dict):
+        return tuple(normalize(v) for v in value.values())
     if isinstance(value, (list, tuple)):
         return tuple(normalize(v) for v in value)
     if hasattr(value, "asDict"):

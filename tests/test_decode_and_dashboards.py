@@ -81,6 +81,9 @@ def test_decode_sets_aside_what_is_not_one_object(spark):
         (folder.replay_schedule, replay.REPLAY_TIMES_SQL, None),
         (folder.replay_duration_by_session, replay.REPLAY_DURATIONS_SQL, None),
         (folder.enriched_stream_source, dashboard.DECODED_ENRICHED_SQL, None),
+        (folder.model_enrich, folder.KEYWORD_FOLD_SQL, None),
+        (folder.model_enrich_seen, folder.KEYWORD_FOLD_SEEN_SQL, None),
+        (folder.serving_rebuild, folder.KEYWORD_SERVED_SQL, None),
     ],
 )
 def test_matches_reference_sql(spark, data_root, name, query, sql, columns):
