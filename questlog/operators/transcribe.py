@@ -77,3 +77,82 @@ def clip_range(utterances: DataFrame, requests: DataFrame, rebase: bool = True)
     inside = (F.col("start") >= F.col("start_s")) & (F.col("start") < F.col("end_s"))
     t = seconds_to_offset(F.col("start") - F.col("start_s")) if rebase else F.col("t")
     return joined.filter(inside).select("request_id", "path", "position", "start", t.alias("t"), "text")
+
+
+# Reference SQL (DuckDB, tables registered as views by name) ---------------------
+
+_SPACE = r"[\t\n\x0B\f\r\x{85}\p{Z}]"
+
+
+def _hms(column: str) -> str:
+    return (
+        f"CASE WHEN {column} IS NOT NULL THEN printf('%02d:%02d:%02d', trunc({column})::BIGINT // 3600, "
+        f"(trunc({column})::BIGINT % 3600) // 60, trunc({column})::BIGINT % 60) END"
+    )
+
+
+# Every segment of every recording whose stored recogniser output parses.
+_SEGMENTS_SQL = """
+WITH r AS (SELECT path, try(decode(content)) AS txt FROM recordings),
+d AS (
+  SELECT path, txt::JSON AS doc FROM r
+  WHERE txt IS NOT NULL AND json_valid(txt) AND json_type(txt::JSON) = 'OBJECT'
+    AND json_type(txt::JSON, '$.segments') = 'ARRAY'
+),
+s AS (
+  SELECT path, unnest(json_extract(doc, '$.segments[*]')) AS seg,
+         unnest(range(1, json_array_length(doc, '$.segments')::BIGINT + 1)) AS position
+  FROM d
+),
+segments AS (
+  SELECT path, position,
+         CASE WHEN json_type(seg->'start') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN (seg->>'start')::DOUBLE END AS start,
+         CASE WHEN json_type(seg->'text') = 'VARCHAR' THEN seg->>'text' END AS text
+  FROM s
+)"""
+
+# Every segment's start formatted as HH:MM:SS.
+SEGMENT_OFFSETS_SQL = _SEGMENTS_SQL + f"\nSELECT path, position, start, {_hms('start')} AS t FROM segments"
+
+_UTTERANCES_SQL = _SEGMENTS_SQL + f""",
+stripped AS (
+  SELECT path, position AS segment, start,
+         regexp_replace(text, '^{_SPACE}+|{_SPACE}+$', '', 'g') AS text
+  FROM segments
+),
+utterances AS (
+  SELECT path, row_number() OVER (PARTITION BY path ORDER BY segment) AS position,
+         regexp_extract(path, '/media/([^/]+)', 1) AS session_id, start, {_hms('start')} AS t, text
+  FROM stripped WHERE text IS NOT NULL AND text <> ''
+)"""
+
+# Timed, stripped utterances of every recording.
+RECORDING_UTTERANCES_SQL = _UTTERANCES_SQL + "\nSELECT path, position, session_id, t, text FROM utterances"
+
+
+def _clipped_sql() -> str:
+    from questlog.operators.messages import seconds_sql
+
+    return _UTTERANCES_SQL + f""",
+bounds AS (
+  SELECT request_id, source, out_path, requested_at,
+         CASE WHEN clip_start IS NULL OR clip_start = '' THEN 0 ELSE {seconds_sql('clip_start')} END AS start_s,
+         CASE WHEN clip_end IS NULL OR clip_end = '' THEN 359999 ELSE {seconds_sql('clip_end')} END AS end_s
+  FROM transcribe_requests
+),
+clipped AS (
+  SELECT b.request_id, b.out_path, u.position, {_hms('u.start - b.start_s')} AS t, u.text
+  FROM bounds b JOIN utterances u ON u.path = b.source
+  WHERE b.start_s IS NOT NULL AND b.end_s IS NOT NULL AND u.start >= b.start_s AND u.start < b.end_s
+)"""
+
+
+# Utterances of each requested recording inside the request's span, rebased.
+CLIPPED_UTTERANCES_SQL = _clipped_sql() + "\nSELECT request_id, position, t, text FROM clipped"
+
+# Rows of every transcription request, numbered per request.
+TRANSCRIBED_REQUESTS_SQL = _clipped_sql() + """
+SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY position) AS seq,
+       regexp_extract(out_path, 'session_id=([^/]*)', 1) AS session_id, t, text
+FROM clipped
+"""

@@ -3,7 +3,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from questlog.operators import audits, dashboard, messages, replay
+from questlog.operators import audits, dashboard, messages, replay, transcribe
 from questlog.plans import folder
 from questlog.schemas import TRANSPORT
 from questlog.sources import topic, transcripts
@@ -84,6 +84,10 @@ def test_decode_sets_aside_what_is_not_one_object(spark):
         (folder.model_enrich, folder.KEYWORD_FOLD_SQL, None),
         (folder.model_enrich_seen, folder.KEYWORD_FOLD_SEEN_SQL, None),
         (folder.serving_rebuild, folder.KEYWORD_SERVED_SQL, None),
+        (folder.seconds_to_offset, transcribe.SEGMENT_OFFSETS_SQL, None),
+        (folder.segments_to_utterances, transcribe.RECORDING_UTTERANCES_SQL, None),
+        (folder.clip_range, transcribe.CLIPPED_UTTERANCES_SQL, None),
+        (folder.transcription_job, transcribe.TRANSCRIBED_REQUESTS_SQL, None),
     ],
 )
 def test_matches_reference_sql(spark, data_root, name, query, sql, columns):
