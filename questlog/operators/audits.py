@@ -186,3 +186,43 @@ FROM calls GROUP BY session_id
 
 
 SESSION_COST_SQL = session_cost_sql()
+
+# Hourly calls and failures, and runs of at least 20 consecutive failed calls.
+OUTAGES_SQL = """
+WITH calls AS (SELECT DISTINCT ON (call_id) call_id, requested_at, error IS NOT NULL AS failed FROM model_calls),
+numbered AS (
+  SELECT *, row_number() OVER (ORDER BY requested_at, call_id) AS pos,
+         row_number() OVER (PARTITION BY failed ORDER BY requested_at, call_id) AS fpos
+  FROM calls
+),
+runs AS (
+  SELECT min(requested_at) AS start, max(requested_at) AS "end", count(*) AS calls
+  FROM numbered WHERE failed GROUP BY pos - fpos
+)
+SELECT 'hour' AS kind, time_bucket(INTERVAL '1 hour', requested_at, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS start,
+       time_bucket(INTERVAL '1 hour', requested_at, TIMESTAMPTZ '1970-01-01 00:00:00+00') + INTERVAL '1 hour' AS "end",
+       count(*) AS calls, count(*) FILTER (WHERE failed) AS failed
+FROM calls GROUP BY 2, 3
+UNION ALL
+SELECT 'outage', start, "end", calls, calls FROM runs WHERE calls >= 20
+"""
+
+# Stored annotation values outside the asked-for domains, as compact JSON text.
+DOMAIN_OUTLIERS_SQL = """
+WITH m AS (SELECT try(decode(value)) AS txt FROM enriched_feed),
+o AS (SELECT txt::JSON AS obj FROM m WHERE txt IS NOT NULL AND json_valid(txt) AND json_type(txt::JSON) = 'OBJECT'),
+v AS (
+  SELECT 'party_risk' AS field, obj->'party_risk' AS j, json_keys(obj) AS keys FROM o
+  UNION ALL SELECT 'roll_type', obj->'roll_type', json_keys(obj) FROM o
+  UNION ALL SELECT 'roll', obj->'roll', json_keys(obj) FROM o
+),
+checked AS (
+  SELECT field, CASE WHEN NOT list_contains(keys, field) THEN 'missing' ELSE j::VARCHAR END AS value,
+         CASE WHEN NOT list_contains(keys, field) THEN false
+              WHEN field = 'party_risk' THEN json_type(j) = 'VARCHAR' AND json_extract_string(j, '$') IN ('low', 'medium', 'high', 'unknown')
+              WHEN field = 'roll_type' THEN json_type(j) = 'VARCHAR' AND json_extract_string(j, '$') IN ('attack', 'skill', 'saving_throw', 'damage', 'other')
+              ELSE json_type(j) IN ('NULL', 'BIGINT', 'UBIGINT') END AS valid
+  FROM v
+)
+SELECT field, value, count(*) AS n FROM checked WHERE NOT valid GROUP BY field, value
+"""

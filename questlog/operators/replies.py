@@ -218,3 +218,215 @@ def latest_call(calls: DataFrame) -> DataFrame:
         F.max(F.struct("requested_at", "call_id")).alias("_best")
     )
     return best.select("topic", "partition", "offset", F.col("_best.call_id").alias("call_id"))
+
+
+# Reference SQL (DuckDB, tables registered as views by name) ---------------------
+# A reply is cut from its first '{' to its last '}', must be one JSON object, and
+# a repeated key takes its last value (json_keys and '$.*' keep every key in order).
+
+
+def _last_value(key: str) -> str:
+    keys = "json_keys(obj)"
+    return (
+        f"(CASE WHEN list_contains({keys}, '{key}') THEN json_extract(obj, '$.*')"
+        f"[len({keys}) - list_position(list_reverse({keys}), '{key}') + 1] END)"
+    )
+
+
+def _text_field(key: str, default: str | None) -> str:
+    value = _last_value(key)
+    missing = "NULL" if default is None else f"'{default}'"
+    return (
+        f"CASE WHEN {value} IS NULL THEN {missing} WHEN json_type({value}) = 'NULL' THEN NULL "
+        f"WHEN json_type({value}) = 'VARCHAR' THEN json_extract_string({value}, '$') ELSE {value}::VARCHAR END"
+    )
+
+
+def _verdict() -> str:
+    v = _last_value("is_game_event")
+    return f"""CASE WHEN {v} IS NULL THEN true
+            WHEN json_type({v}) = 'NULL' THEN false
+            WHEN json_type({v}) = 'BOOLEAN' THEN {v}::VARCHAR = 'true'
+            WHEN json_type({v}) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN {v}::VARCHAR::DOUBLE <> 0
+            WHEN json_type({v}) = 'VARCHAR' THEN json_extract_string({v}, '$') <> ''
+            WHEN json_type({v}) = 'ARRAY' THEN json_array_length({v}) > 0
+            ELSE len(json_keys({v})) > 0 END"""
+
+
+def _roll() -> str:
+    v = _last_value("roll")
+    return f"""CASE WHEN json_type({v}) IN ('BIGINT', 'UBIGINT') THEN try_cast({v}::VARCHAR AS INTEGER)
+            WHEN json_type({v}) = 'VARCHAR' AND regexp_full_match(json_extract_string({v}, '$'), '[+-]?[0-9]+')
+            THEN try_cast(json_extract_string({v}, '$') AS INTEGER) END"""
+
+
+def _parsed_calls_sql(calls: str) -> str:
+    return f"""
+cut AS (
+  SELECT *, CASE WHEN error IS NULL AND reply IS NOT NULL THEN regexp_extract(reply, '(?s)[{{].*[}}]') END AS body
+  FROM {calls}
+), objects AS (
+  SELECT *, CASE WHEN body <> '' AND json_valid(body) AND json_type(body::JSON) = 'OBJECT' THEN body::JSON END AS obj
+  FROM cut
+), parsed AS (
+  SELECT *,
+    CASE WHEN error IS NOT NULL OR reply IS NULL THEN 'call_failed' WHEN obj IS NULL THEN 'parse_failed' END AS p_error,
+    CASE WHEN obj IS NOT NULL THEN {_verdict()} END AS p_kept,
+    CASE WHEN obj IS NOT NULL THEN {_text_field('character', '')} END AS p_character,
+    CASE WHEN obj IS NOT NULL THEN {_text_field('action', '')} END AS p_action,
+    CASE WHEN obj IS NOT NULL THEN {_roll()} END AS p_roll,
+    CASE WHEN obj IS NOT NULL THEN {_text_field('roll_type', 'other')} END AS p_roll_type,
+    CASE WHEN obj IS NOT NULL THEN {_text_field('party_risk', 'unknown')} END AS p_party_risk,
+    CASE WHEN obj IS NOT NULL THEN {_text_field('dm_hint', '')} END AS p_dm_hint
+  FROM objects
+)"""
+
+
+def _annotated_sql(calls: str) -> str:
+    from questlog.sources.topic import decoded_events_sql
+
+    return f"""
+decoded AS ({decoded_events_sql(("topic",))}),
+{_parsed_calls_sql(calls)},
+annotated AS (
+  SELECT p.call_id, p.topic, p."partition", p."offset", p.requested_at, p.latency_ms, p.error AS call_error, p.p_error,
+         d.t, d.text, d.session_id, d.campaign,
+         p.p_error IS NOT NULL AS fell_back,
+         CASE WHEN p.p_error IS NOT NULL THEN true ELSE p.p_kept END AS kept,
+         CASE WHEN p.p_error IS NOT NULL THEN '' ELSE p.p_character END AS "character",
+         CASE WHEN p.p_error IS NOT NULL THEN substring(d.text, 1, 60) ELSE p.p_action END AS action,
+         CASE WHEN p.p_error IS NOT NULL THEN NULL ELSE p.p_roll END AS roll,
+         CASE WHEN p.p_error IS NOT NULL THEN 'other' ELSE p.p_roll_type END AS roll_type,
+         CASE WHEN p.p_error IS NOT NULL THEN 'unknown' ELSE p.p_party_risk END AS party_risk,
+         CASE WHEN p.p_error IS NOT NULL THEN '(suggerimento non disponibile)' ELSE p.p_dm_hint END AS dm_hint
+  FROM parsed p JOIN decoded d ON p.topic = d.topic AND p."partition" = d."partition" AND p."offset" = d."offset"
+)"""
+
+
+_DISTINCT_CALLS = "distinct_calls AS (SELECT DISTINCT ON (call_id) * FROM model_calls),"
+_LATEST_CALLS = """latest_calls AS (
+  SELECT * FROM (SELECT DISTINCT ON (call_id) * FROM model_calls)
+  QUALIFY row_number() OVER (PARTITION BY topic, "partition", "offset" ORDER BY requested_at DESC, call_id DESC) = 1
+),"""
+
+# Every distinct logged call's reply typed, or its parse error.
+TYPED_REPLIES_SQL = f"""WITH {_DISTINCT_CALLS}{_parsed_calls_sql('distinct_calls')}
+SELECT call_id, p_error AS error, p_kept AS kept, p_character AS "character", p_action AS action, p_roll AS roll,
+       p_roll_type AS roll_type, p_party_risk AS party_risk, p_dm_hint AS dm_hint
+FROM parsed"""
+
+_ANNOTATED = f"WITH {_DISTINCT_CALLS}{_annotated_sql('distinct_calls')}"
+
+# Calls of decodable messages, with the fixed fallback for failures.
+FALLBACK_ANNOTATIONS_SQL = _ANNOTATED + """
+SELECT call_id, "partition", "offset", fell_back, kept, "character", action, roll, roll_type, party_risk, dm_hint
+FROM annotated"""
+
+# Calls whose event survives the chatter filter.
+KEPT_ANNOTATIONS_SQL = _ANNOTATED + """
+SELECT call_id, "partition", "offset", "character", action, roll, roll_type, party_risk, dm_hint
+FROM annotated WHERE kept"""
+
+_INGEST_TS = "strftime(timezone('UTC', requested_at + to_milliseconds(latency_ms)), '%Y-%m-%dT%H:%M:%S.%fZ')"
+
+# Enriched records of kept calls, stamped with request time plus latency.
+ENRICHED_CALLS_SQL = _ANNOTATED + f"""
+SELECT call_id, "partition", "offset", t AS event_time, session_id, campaign, coalesce(text, '') AS raw_text,
+       "character", action, roll, roll_type, party_risk, dm_hint, {_INGEST_TS} AS ingest_ts
+FROM annotated WHERE kept"""
+
+_OUTCOMES = """, outcomes AS (
+  SELECT *, CASE WHEN fell_back THEN 'failed' WHEN kept THEN 'enriched' ELSE 'dropped' END AS outcome,
+         CASE WHEN p_error = 'call_failed' THEN call_error WHEN p_error = 'parse_failed' THEN 'parse_failed' END AS log_error,
+         substring(coalesce(text, ''), 1, 60) AS snippet
+  FROM annotated
+)"""
+
+# Per call: enriched, dropped or failed, with the reason and a snippet.
+CALL_OUTCOMES_SQL = _ANNOTATED + _OUTCOMES + """
+SELECT call_id, "partition", "offset", session_id, outcome, log_error AS error, snippet FROM outcomes"""
+
+# Per session: calls, messages, outcomes and messages asked more than once.
+SESSION_OUTCOMES_SQL = _ANNOTATED + _OUTCOMES + """
+, per_message AS (
+  SELECT session_id, topic, "partition", "offset", count(*) AS calls,
+         count(*) FILTER (WHERE outcome = 'enriched') AS enriched,
+         count(*) FILTER (WHERE outcome = 'dropped') AS dropped,
+         count(*) FILTER (WHERE outcome = 'failed') AS failed
+  FROM outcomes GROUP BY ALL
+)
+SELECT session_id, sum(calls)::BIGINT AS calls, count(*) AS messages, sum(enriched)::BIGINT AS enriched,
+       sum(dropped)::BIGINT AS dropped, sum(failed)::BIGINT AS failed, count(*) FILTER (WHERE calls > 1) AS repeated
+FROM per_message GROUP BY session_id"""
+
+# Enriched records rebuilt from each message's latest logged reply.
+REPROCESSED_REPLIES_SQL = f"WITH {_LATEST_CALLS}{_annotated_sql('latest_calls')}" + f"""
+SELECT "partition", "offset", call_id, t AS event_time, session_id, campaign, coalesce(text, '') AS raw_text,
+       "character", action, roll, roll_type, party_risk, dm_hint, {_INGEST_TS} AS ingest_ts
+FROM annotated WHERE kept"""
+
+# Stored replies by shape and by whether they parse.
+REPLY_SHAPES_SQL = f"""WITH {_DISTINCT_CALLS}{_parsed_calls_sql('distinct_calls')}
+, shaped AS (
+  SELECT *, regexp_replace(reply, '^[\\t\\n\\x0B\\f\\r\\x{{85}}\\p{{Z}}]+|[\\t\\n\\x0B\\f\\r\\x{{85}}\\p{{Z}}]+$', '', 'g') AS r
+  FROM parsed WHERE reply IS NOT NULL
+)
+SELECT CASE WHEN r = '' THEN 'empty' WHEN starts_with(r, '```') THEN 'fenced'
+            WHEN starts_with(r, '{{') AND ends_with(r, '}}') THEN 'bare'
+            WHEN contains(r, '{{') AND contains(r, '}}') THEN 'wrapped' ELSE 'none' END AS shape,
+       p_error IS NULL AS parses, count(*) AS n
+FROM shaped GROUP BY 1, 2"""
+
+
+def _contexts_sql() -> str:
+    return f"""WITH {_LATEST_CALLS}{_annotated_sql('latest_calls')}
+, verdicts AS (SELECT "partition", "offset", kept FROM annotated),
+ranked AS (
+  SELECT d.*, coalesce(v.kept, false) AS is_kept,
+         row_number() OVER (PARTITION BY d.session_id ORDER BY d."partition", d."offset") AS pos,
+         count(*) FILTER (WHERE coalesce(v.kept, false)) OVER (PARTITION BY d.session_id
+           ORDER BY d."partition", d."offset" ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS kpos
+  FROM decoded d LEFT JOIN verdicts v ON d."partition" = v."partition" AND d."offset" = v."offset"
+),
+ranks AS (SELECT *, kpos - CASE WHEN is_kept THEN 1 ELSE 0 END AS kept_before FROM ranked),
+seen AS (
+  SELECT r."partition", r."offset", list({{'t': s.t, 'text': s.text}} ORDER BY s.pos) AS context_seen
+  FROM ranks r JOIN ranks s ON r.session_id IS NOT DISTINCT FROM s.session_id AND s.pos BETWEEN r.pos - 5 AND r.pos - 1
+  GROUP BY ALL
+),
+kept AS (
+  SELECT r."partition", r."offset", list({{'t': s.t, 'text': s.text}} ORDER BY s.kpos) AS context_kept
+  FROM ranks r JOIN ranks s ON r.session_id IS NOT DISTINCT FROM s.session_id AND s.is_kept
+   AND s.kpos BETWEEN r.kept_before - 4 AND r.kept_before
+  GROUP BY ALL
+),
+contexts AS (
+  SELECT r."partition", r."offset", r.session_id, r.text,
+         coalesce(seen.context_seen, []) AS context_seen, coalesce(kept.context_kept, []) AS context_kept
+  FROM ranks r
+  LEFT JOIN seen ON r."partition" = seen."partition" AND r."offset" = seen."offset"
+  LEFT JOIN kept ON r."partition" = kept."partition" AND r."offset" = kept."offset"
+)"""
+
+
+# Previous five sentences of every decoded message: all, and those its latest call kept.
+RECENT_CONTEXTS_SQL = _contexts_sql() + """
+SELECT "partition", "offset", session_id, context_seen, context_kept FROM contexts"""
+
+
+def _prompts_sql() -> str:
+    from questlog.tasks import CLOSING_LINE, CONTEXT_PREFIX, SENTENCE_PREFIX, SENTENCE_SUFFIX, TABLETOP
+
+    def quoted(text: str) -> str:
+        return "'" + text.replace("'", "''") + "'"
+
+    return _contexts_sql() + f"""
+SELECT "partition", "offset", context_kept AS context, {quoted(TABLETOP.instructions)} AS system,
+       {quoted(CONTEXT_PREFIX)} || to_json(context_kept)::VARCHAR || chr(10)
+       || {quoted(SENTENCE_PREFIX)} || coalesce(text, '') || {quoted(SENTENCE_SUFFIX)} || chr(10)
+       || {quoted(CLOSING_LINE)} AS "user"
+FROM contexts"""
+
+
+# The model request of every decoded message, with its kept context.
+PROMPTS_SQL = _prompts_sql()

@@ -79,3 +79,49 @@ def enriched_publish(enriched: DataFrame, path: str | None = None, *, kafka: dic
     if rows.isEmpty():
         return
     _write(rows, path, kafka, mode)
+
+
+# Reference SQL (DuckDB, tables registered as views by name) ---------------------
+
+def _published_events_sql() -> str:
+    from questlog.operators.replay import _envelopes_sql
+
+    return _envelopes_sql() + """
+SELECT session_id, seq, encode(session_id) AS key,
+       encode(json_object('t', t, 'text', text, 'session_id', session_id, 'campaign', campaign)::VARCHAR) AS value
+FROM envelopes"""
+
+
+# Replayed events as topic rows keyed by session.
+PUBLISHED_EVENTS_SQL = _published_events_sql()
+
+
+def _published_enriched_sql() -> str:
+    from questlog.operators.replies import REPROCESSED_REPLIES_SQL
+
+    return f"""WITH e AS ({REPROCESSED_REPLIES_SQL})
+SELECT "partition", "offset", encode(session_id) AS key,
+       encode(json_object('event_time', event_time, 'session_id', session_id, 'campaign', campaign,
+                          'raw_text', raw_text, 'character', "character", 'action', action, 'roll', roll,
+                          'roll_type', roll_type, 'party_risk', party_risk, 'dm_hint', dm_hint,
+                          'ingest_ts', ingest_ts)::VARCHAR) AS value
+FROM e"""
+
+
+# Reprocessed enriched events as topic rows keyed by session.
+PUBLISHED_ENRICHED_SQL = _published_enriched_sql()
+
+
+def _replayed_topic_sql() -> str:
+    from questlog.operators.replay import _schedule_sql
+
+    return _schedule_sql() + """
+SELECT session_id, seq, t, text, campaign, wait_s,
+       d + sum(wait_s) OVER (PARTITION BY session_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS release_s,
+       encode(session_id) AS key,
+       encode(json_object('t', t, 'text', text, 'session_id', session_id, 'campaign', campaign)::VARCHAR) AS value
+FROM scheduled"""
+
+
+# Stored transcripts replayed as a keyed topic with release times.
+REPLAYED_TOPIC_SQL = _replayed_topic_sql()

@@ -151,16 +151,17 @@ def event_stream_source(
 
 # Reference SQL (DuckDB, topic tables registered as views by name) ----------------
 
-def _decoded_events_sql(with_key: bool) -> str:
-    key = " key," if with_key else ""
+def decoded_events_sql(extra: tuple[str, ...] = ()) -> str:
+    """Reference SQL of decoded raw messages, keeping the ``extra`` raw columns."""
+    more = "".join(f" {c}," for c in extra)
     return f"""
 WITH m AS (
-  SELECT "partition", "offset", "timestamp",{key} try(decode(value)) AS txt FROM raw_messages
+  SELECT "partition", "offset", "timestamp",{more} try(decode(value)) AS txt FROM raw_messages
 ), o AS (
-  SELECT "partition", "offset", "timestamp",{key} txt::JSON AS obj FROM m
+  SELECT "partition", "offset", "timestamp",{more} txt::JSON AS obj FROM m
   WHERE txt IS NOT NULL AND json_valid(txt) AND json_type(txt::JSON) = 'OBJECT'
 )
-SELECT "partition", "offset", "timestamp",{key}
+SELECT "partition", "offset", "timestamp",{more}
        obj->>'t' AS t, coalesce(obj->>'text', '') AS text,
        obj->>'session_id' AS session_id, obj->>'campaign' AS campaign
 FROM o
@@ -168,10 +169,10 @@ FROM o
 
 
 # Raw messages whose value is valid UTF-8 holding exactly one JSON object.
-DECODED_EVENTS_SQL = _decoded_events_sql(False)
+DECODED_EVENTS_SQL = decoded_events_sql()
 
 # The same, keeping the transport key.
-DECODED_EVENTS_SQL_WITH_KEY = _decoded_events_sql(True)
+DECODED_EVENTS_SQL_WITH_KEY = decoded_events_sql(("key",))
 
 # Raw messages that are not one JSON object, with the reason.
 REJECTED_MESSAGES_SQL = """

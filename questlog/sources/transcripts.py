@@ -181,3 +181,10 @@ SELECT path, first(session_id) AS session_id, count(*) AS lines,
        count(*) FILTER (WHERE obj IS NOT NULL AND length(obj->>'text') > 60) AS over_60
 FROM q GROUP BY path
 """
+
+# Scanned utterances as written and read back: one line per utterance in seq order.
+WRITTEN_TRANSCRIPTS_SQL = _CLASSIFIED_LINES_SQL + """
+SELECT session_id, row_number() OVER (PARTITION BY session_id ORDER BY path, line_no) AS line_no,
+       obj->>'t' AS t, obj->>'text' AS text
+FROM c WHERE obj IS NOT NULL
+"""

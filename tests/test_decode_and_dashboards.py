@@ -3,10 +3,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from questlog.operators import audits, dashboard, messages, replay, transcribe
+from questlog.operators import audits, dashboard, messages, replay, replies, transcribe
 from questlog.plans import folder
 from questlog.schemas import TRANSPORT
-from questlog.sources import topic, transcripts
+from questlog.sources import publish, topic, transcripts
 
 from oracle import duck_rows, same_rows
 
@@ -88,6 +88,22 @@ def test_decode_sets_aside_what_is_not_one_object(spark):
         (folder.segments_to_utterances, transcribe.RECORDING_UTTERANCES_SQL, None),
         (folder.clip_range, transcribe.CLIPPED_UTTERANCES_SQL, None),
         (folder.transcription_job, transcribe.TRANSCRIBED_REQUESTS_SQL, None),
+        (folder.reply_parse, replies.TYPED_REPLIES_SQL, None),
+        (folder.error_fallback, replies.FALLBACK_ANNOTATIONS_SQL, None),
+        (folder.relevance_filter, replies.KEPT_ANNOTATIONS_SQL, None),
+        (folder.enriched_project, replies.ENRICHED_CALLS_SQL, None),
+        (folder.outcome_log, replies.CALL_OUTCOMES_SQL, None),
+        (folder.session_outcome_summary, replies.SESSION_OUTCOMES_SQL, None),
+        (folder.stored_reply_reprocess, replies.REPROCESSED_REPLIES_SQL, None),
+        (folder.reply_shape_counts, replies.REPLY_SHAPES_SQL, None),
+        (folder.context_window, replies.RECENT_CONTEXTS_SQL, None),
+        (folder.prompt_build, replies.PROMPTS_SQL, None),
+        (folder.model_outage_report, audits.OUTAGES_SQL, None),
+        (folder.event_publish, publish.PUBLISHED_EVENTS_SQL, None),
+        (folder.enriched_publish, publish.PUBLISHED_ENRICHED_SQL, None),
+        (folder.transcript_replay_job, publish.REPLAYED_TOPIC_SQL, None),
+        (folder.transcript_write, transcripts.WRITTEN_TRANSCRIPTS_SQL, None),
+        (folder.annotation_domain_audit, audits.DOMAIN_OUTLIERS_SQL, None),
     ],
 )
 def test_matches_reference_sql(spark, data_root, name, query, sql, columns):
