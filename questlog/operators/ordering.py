@@ -169,15 +169,14 @@ def number_in_order(df: DataFrame, order: Sequence, out: str) -> DataFrame:
 
     The rows are range-partitioned and sorted; each row's index inside its sorted
     partition comes from ``monotonically_increasing_id`` (partition index in the
-    upper bits), and the rows of earlier partitions are added from a table with
-    one row per partition, whose size is bounded by the partition count. When a
-    shared checkpoint folder is configured the sorted rows are checkpointed first,
-    so both passes read the same partitioning.
+    upper bits). The stamped rows are written once to the shared folder, so the
+    per-partition counts and the numbering read the same ids; the rows of earlier
+    partitions are then added from a table with one row per partition, whose size
+    is bounded by the partition count and is broadcast.
     """
-    ordered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
-        ordered = ordered.checkpoint(eager=True)
+    from questlog.session import materialize
+
+    ordered = materialize(df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()), "numbered")
     ordered = ordered.withColumn("_part", F.shiftright("_mid", 33)).withColumn(
         "_idx", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
     )
