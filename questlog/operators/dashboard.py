@@ -343,3 +343,57 @@ SELECT "partition", "offset", event_time, session_id, campaign, raw_text, "chara
        roll_type, party_risk, dm_hint, ingest_ts
 FROM served
 """)
+
+
+def character_activity(served: DataFrame) -> DataFrame:
+    """Per session and named character: documents, rolls, counts per roll type and
+    the first and last game time in seconds. One hash aggregate, map-side combined."""
+    seconds = offset_to_seconds(F.col("event_time"))
+    named = served.filter(F.col("character").isNotNull() & (F.col("character") != ""))
+
+    def of_type(kind: str):
+        return F.count(F.when(F.col("roll_type") == kind, 1))
+
+    return named.groupBy("session_id", "character").agg(
+        F.count(F.lit(1)).alias("documents"),
+        F.count("roll").alias("rolls"),
+        of_type("attack").alias("attacks"),
+        of_type("skill").alias("skills"),
+        of_type("saving_throw").alias("saving_throws"),
+        of_type("damage").alias("damage"),
+        F.min(seconds).alias("first_seconds"),
+        F.max(seconds).alias("last_seconds"),
+    )
+
+
+def session_risk_trend(served: DataFrame, window_s: int = 600) -> DataFrame:
+    """Per session and game-time window of ``window_s`` seconds: documents, high-risk
+    documents and their share, so a rising danger shows per session."""
+    seconds = offset_to_seconds(F.col("event_time"))
+    timed = served.filter(seconds.isNotNull()).withColumn("window_start_s", F.floor(seconds / window_s) * window_s)
+    counts = timed.groupBy("session_id", F.col("window_start_s").cast("bigint").alias("window_start_s")).agg(
+        F.count(F.lit(1)).alias("documents"), F.count(F.when(F.col("party_risk") == "high", 1)).alias("high")
+    )
+    return counts.withColumn("high_share", F.col("high") / F.col("documents"))
+
+
+# Documents per session and named character, by roll type, with the game-time span.
+CHARACTER_ACTIVITY_SQL = _over_served(f"""
+SELECT session_id, "character", count(*) AS documents, count(roll) AS rolls,
+       count(*) FILTER (WHERE roll_type = 'attack') AS attacks,
+       count(*) FILTER (WHERE roll_type = 'skill') AS skills,
+       count(*) FILTER (WHERE roll_type = 'saving_throw') AS saving_throws,
+       count(*) FILTER (WHERE roll_type = 'damage') AS damage,
+       min({_seconds('event_time')}) AS first_seconds, max({_seconds('event_time')}) AS last_seconds
+FROM served WHERE "character" IS NOT NULL AND "character" <> ''
+GROUP BY session_id, "character"
+""")
+
+# Documents and high-risk share per session and ten-minute game-time window.
+SESSION_RISK_TREND_SQL = _over_served(f"""
+SELECT session_id, (floor({_seconds('event_time')} / 600) * 600)::BIGINT AS window_start_s,
+       count(*) AS documents, count(*) FILTER (WHERE party_risk = 'high') AS high,
+       count(*) FILTER (WHERE party_risk = 'high') / count(*) AS high_share
+FROM served WHERE {_seconds('event_time')} IS NOT NULL
+GROUP BY 1, 2
+""")

@@ -430,3 +430,31 @@ FROM contexts"""
 
 # The model request of every decoded message, with its kept context.
 PROMPTS_SQL = _prompts_sql()
+
+
+def retry_annotation_diff(parsed_calls: DataFrame) -> DataFrame:
+    """Messages asked more than once, with how many distinct verdicts and risk
+    levels their calls returned and whether all calls agree. Calls are combined
+    per message in one hash aggregate; the sets hold at most a message's calls."""
+    per_message = parsed_calls.groupBy("topic", "partition", "offset").agg(
+        F.count(F.lit(1)).alias("calls"),
+        F.count_distinct(F.coalesce(F.col("p_kept").cast("string"), F.lit("null"))).alias("verdicts"),
+        F.count_distinct(F.coalesce(F.col("p_party_risk"), F.lit("\u0000null"))).alias("risk_levels"),
+        F.count_distinct(F.coalesce(F.col("p_error"), F.lit("ok"))).alias("outcomes"),
+    )
+    repeated = per_message.filter(F.col("calls") > 1)
+    agree = (F.col("verdicts") == 1) & (F.col("risk_levels") == 1) & (F.col("outcomes") == 1)
+    return repeated.select("partition", "offset", "calls", "verdicts", "risk_levels", agree.alias("agree"))
+
+
+# Messages asked more than once: distinct verdicts, risk levels and outcomes of their calls.
+RETRY_DISAGREEMENTS_SQL = f"""WITH {_DISTINCT_CALLS}{_parsed_calls_sql('distinct_calls')}
+, per_message AS (
+  SELECT "partition", "offset", count(*) AS calls,
+         count(DISTINCT coalesce(p_kept::VARCHAR, 'null')) AS verdicts,
+         count(DISTINCT coalesce(p_party_risk, chr(0) || 'null')) AS risk_levels,
+         count(DISTINCT coalesce(p_error, 'ok')) AS outcomes
+  FROM parsed GROUP BY topic, "partition", "offset"
+)
+SELECT "partition", "offset", calls, verdicts, risk_levels, verdicts = 1 AND risk_levels = 1 AND outcomes = 1 AS agree
+FROM per_message WHERE calls > 1"""

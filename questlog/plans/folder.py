@@ -496,3 +496,21 @@ KEYWORD_ENRICHED_SQL = _ENRICHED_FROM_FOLD_SQL
 KEYWORD_SERVED_SQL = f"""WITH e AS ({_ENRICHED_FROM_FOLD_SQL})
 SELECT *, CAST(ingest_ts AS TIMESTAMPTZ) AS ingest_time, CAST(timezone('UTC', CAST(ingest_ts AS TIMESTAMPTZ)) AS DATE) AS ingest_date
 FROM e"""
+
+
+# Further serving and audit queries ----------------------------------------------
+
+
+def character_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per session and named character: documents, rolls by type, game-time span."""
+    return dashboard.character_activity(_served(spark, folder))
+
+
+def session_risk_trend(spark: SparkSession, folder: str, window_s: int = 600) -> DataFrame:
+    """Per session and game-time window: documents and the high-risk share."""
+    return dashboard.session_risk_trend(_served(spark, folder), window_s)
+
+
+def retry_annotation_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages asked more than once and whether their calls' annotations agree."""
+    return replies.retry_annotation_diff(_parsed_calls(spark, folder))

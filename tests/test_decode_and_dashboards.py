@@ -104,6 +104,9 @@ def test_decode_sets_aside_what_is_not_one_object(spark):
         (folder.transcript_replay_job, publish.REPLAYED_TOPIC_SQL, None),
         (folder.transcript_write, transcripts.WRITTEN_TRANSCRIPTS_SQL, None),
         (folder.annotation_domain_audit, audits.DOMAIN_OUTLIERS_SQL, None),
+        (folder.character_activity, dashboard.CHARACTER_ACTIVITY_SQL, None),
+        (folder.session_risk_trend, dashboard.SESSION_RISK_TREND_SQL, None),
+        (folder.retry_annotation_diff, replies.RETRY_DISAGREEMENTS_SQL, None),
     ],
 )
 def test_matches_reference_sql(spark, data_root, name, query, sql, columns):
