@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from questlog.functions.timecodes import offset_to_seconds
-from questlog.operators.ordering import _null_safe_join, last_before, recent_context, running_count
+from questlog.operators.ordering import _null_safe_join, last_before, recent_context, running_count, running_sums
 from questlog.session import materialize
 from questlog.tasks import CLOSING_LINE, CONTEXT_PREFIX, SENTENCE_PREFIX, SENTENCE_SUFFIX, TABLETOP, Task
 
@@ -26,17 +26,21 @@ def context_window(events: DataFrame, kept: DataFrame | None = None, n: int = 5,
     ``events`` or ``kept`` given as a DataFrame of ``partition, offset, kept``),
     ``context_kept``: the previous ``n`` kept events. The current event is never
     in its own context."""
-    ranked = arrival_order(events, session).withColumn("_prev", F.col("position") - 1)
     keys = [session, "partition", "offset"]
+    base = events
     if kept is not None:
-        kept_flags = kept.select("partition", "offset", F.col("kept").alias("_kept"))
-        ranked = ranked.join(kept_flags, ["partition", "offset"], "left")
+        base = base.join(kept.select("partition", "offset", F.col("kept").alias("_kept")), ["partition", "offset"], "left")
     elif "kept" in events.columns:
-        ranked = ranked.withColumn("_kept", F.col("kept"))
-    if "_kept" in ranked.columns:
+        base = base.withColumn("_kept", F.col("kept"))
+    specs = [("position", F.lit(1).cast("bigint"), True)]
+    if "_kept" in base.columns:
         flag = F.coalesce(F.col("_kept"), F.lit(False))
-        ranked = running_count(ranked, session, ["partition"], "offset", "_kept_before", flag=flag, inclusive=False)
-        ranked = ranked.withColumn("_kept_rank", F.col("_kept_before") + F.when(flag, 1).otherwise(0))
+        specs.append(("_kept_before", F.when(flag, 1).otherwise(0).cast("bigint"), False))
+    ranked = running_sums(base, session, ["partition"], "offset", specs).withColumn("_prev", F.col("position") - 1)
+    if "_kept" in ranked.columns:
+        ranked = ranked.withColumn(
+            "_kept_rank", F.col("_kept_before") + F.when(F.coalesce(F.col("_kept"), F.lit(False)), 1).otherwise(0)
+        )
     ranked = materialize(ranked)
     out = recent_context(ranked, keys, "_prev", ranked, "position", session, _entry(), n, "context_seen")
     if "_kept" not in ranked.columns:

@@ -54,7 +54,7 @@ def running_count(
     false, the current row is not counted.
     """
     weight = F.lit(1) if flag is None else F.when(flag, 1).otherwise(0)
-    return running_sum(df, session, major, minor, weight.cast("bigint"), out, inclusive=inclusive, block=block)
+    return running_sums(df, session, major, minor, [(out, weight.cast("bigint"), inclusive)], block=block)
 
 
 def running_sum(
@@ -71,24 +71,49 @@ def running_sum(
     """Add ``out``: the running sum of ``value`` (nulls as 0) over the session's rows
     in ``(major..., minor)`` order, up to this row (or before it, with ``inclusive``
     false). Same blocking scheme as ``running_count``."""
-    zero = F.lit(0).cast(df.select(value.alias("_v")).schema["_v"].dataType)
-    staged = df.withColumn("_blk", F.floor(F.col(minor) / block)).withColumn("_w", F.coalesce(value, zero))
+    return running_sums(df, session, major, minor, [(out, value, inclusive)], block=block)
+
+
+def running_sums(
+    df: DataFrame,
+    session: str,
+    major: Sequence[str],
+    minor: str,
+    specs: Sequence[tuple[str, Column, bool]],
+    *,
+    block: int = DEFAULT_BLOCK,
+) -> DataFrame:
+    """Several running sums in one pass: ``specs`` holds ``(out, value, inclusive)``.
+
+    Rows are shuffled once by (session, major..., block); in-block sums and block
+    totals come from windows over that shuffle, block starts from a window over
+    the per-block table (``block`` times smaller than the data), joined back.
+    """
+    staged = df.withColumn("_blk", F.floor(F.col(minor) / block))
+    zeros = []
+    for i, (_, value, _) in enumerate(specs):
+        zero = F.lit(0).cast(df.select(value.alias("_v")).schema["_v"].dataType)
+        zeros.append(zero)
+        staged = staged.withColumn(f"_w{i}", F.coalesce(value, zero))
     keys = [session, *major, "_blk"]
     in_block = Window.partitionBy(*keys)
-    frame = in_block.orderBy(minor).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-    # One shuffle by block feeds both the block sizes and the in-block sums, so
-    # the input is read and shuffled once and both branches reuse the exchange.
-    local = staged.withColumn("_n", F.sum("_w").over(in_block)).withColumn(
-        "_run", F.coalesce(F.sum("_w").over(frame), zero)
-    )
-    sizes = local.groupBy(*keys).agg(F.first("_n").alias("_n"))
+    local = staged
+    for i, (_, _, inclusive) in enumerate(specs):
+        frame = in_block.orderBy(minor).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+        local = local.withColumn(f"_n{i}", F.sum(f"_w{i}").over(in_block)).withColumn(
+            f"_r{i}", F.coalesce(F.sum(f"_w{i}").over(frame), zeros[i])
+        )
+    sizes = local.groupBy(*keys).agg(*[F.first(f"_n{i}").alias(f"_n{i}") for i in range(len(specs))])
     by_block = Window.partitionBy(session).orderBy(*[F.col(c).asc_nulls_first() for c in [*major, "_blk"]])
+    before = by_block.rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select(
-        *keys,
-        F.coalesce(F.sum("_n").over(by_block.rowsBetween(Window.unboundedPreceding, -1)), zero).alias("_start"),
+        *keys, *[F.coalesce(F.sum(f"_n{i}").over(before), zeros[i]).alias(f"_s{i}") for i in range(len(specs))]
     )
-    with_start = _null_safe_join(local, starts, keys)
-    return with_start.withColumn(out, F.col("_start") + F.col("_run")).drop("_blk", "_w", "_n", "_run", "_start")
+    out = _null_safe_join(local, starts, keys)
+    for i, (name, _, _) in enumerate(specs):
+        out = out.withColumn(name, F.col(f"_s{i}") + F.col(f"_r{i}"))
+    helpers = ["_blk"] + [f"{p}{i}" for i in range(len(specs)) for p in ("_w", "_n", "_r", "_s")]
+    return out.drop(*helpers)
 
 
 def recent_context(
