@@ -9,7 +9,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from questlog.functions.timecodes import iso_instant, utc_date, utc_iso_micros
@@ -177,7 +177,3 @@ def transcript_enrich_batch(lines: DataFrame, catalog: DataFrame, model: Model,
     envelopes = replay.event_envelope(transcripts.transcript_scan(lines), catalog)
     enriched = enrich_batch(envelopes, model, task=task, order=("seq",))
     return enriched.select("session_id", "seq", *[c for c in ENRICHED_COLUMNS if c != "session_id"])
-
-
-def read_topic_files(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
