@@ -115,38 +115,60 @@ def enriched_from_fold(annotated: DataFrame) -> DataFrame:
     )
 
 
+def publish_batches(sink: str | None, kafka: dict | None = None):
+    """A ``foreachBatch`` writer of topic rows that skips empty micro-batches.
+
+    The batch is persisted and counted first, so the model fold upstream runs once
+    per batch however many actions follow. With files, each batch goes to its own
+    ``batch=<id>`` folder, so a batch retried after a failure replaces only what
+    it wrote itself; with Kafka the rows are produced to the topic.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            if batch.count() == 0:
+                return
+            if kafka is not None:
+                batch.select("key", "value").write.format("kafka").options(**kafka).save()
+            else:
+                batch.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch={batch_id}")
+        finally:
+            batch.unpersist()
+
+    return write
+
+
 def stream_enrich(
     raw_stream: DataFrame,
     model: Model,
-    sink: str,
+    sink: str | None,
     checkpoint: str,
     rejects: str,
     *,
     task: Task = TABLETOP,
     n: int = 5,
     trigger: dict | None = None,
-    sink_format: str = "parquet",
-    sink_options: dict | None = None,
+    kafka: dict | None = None,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Start the enrichment stream and its rejects stream.
 
     The enrichment query decodes raw topic rows, folds them with kept context,
-    drops chatter, projects the 11-field record and appends JSON topic rows to
-    ``sink`` (a file sink commits each micro-batch once; an empty micro-batch
-    writes no file). Undecodable messages are appended to ``rejects`` by a second
-    query with its own checkpoint, so neither stops the other.
+    drops chatter, projects the 11-field record and publishes JSON topic rows
+    keyed by session (``publish_batches``): an empty or all-chatter micro-batch
+    writes nothing. Undecodable messages are appended to ``rejects`` by a second
+    query with its own checkpoint, so neither stops the other. Read a file sink
+    with ``spark.read.parquet(sink)``.
     """
     decoded = event_decode(raw_stream)
     annotated = stream_context_state(decoded, model, task, n=n)
     rows = enriched_rows(enriched_from_fold(annotated))
-    writer = (
-        rows.writeStream.format(sink_format)
+    main = (
+        rows.writeStream.foreachBatch(publish_batches(sink, kafka))
         .option("checkpointLocation", checkpoint.rstrip("/") + "/enriched")
-        .options(**(sink_options or {}))
-        .outputMode("append")
+        .trigger(**(trigger or {"processingTime": "0 seconds"}))
+        .start()
     )
-    writer = writer.trigger(**(trigger or {"processingTime": "0 seconds"}))
-    main = writer.start(sink) if sink_format != "kafka" else writer.start()
     bad = (
         message_rejects(raw_stream)
         .writeStream.format("parquet")

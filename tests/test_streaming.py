@@ -119,3 +119,21 @@ def test_live_dashboard_counts_continue_after_restart(spark, scratch):
     got = sorted(tuple(r) for r in indexing.read_panel(spark, panel).collect())
     expected = sorted(tuple(r) for r in events_over_time_by_risk(index_prepare(enriched_decode(feed))).collect())
     assert got == expected
+
+
+def test_all_chatter_batches_write_nothing(spark, scratch):
+    # Made-up chatter with no numbers, so the keyword model drops every row.
+    rows = [(b"s", json.dumps({"t": f"00:00:0{i}", "text": "ciao a tutti", "session_id": "s"}).encode(), "events", 0, i, None, 0)
+            for i in range(6)]
+    chatter = spark.createDataFrame(rows, TRANSPORT)
+    sink, rejects, checkpoint = (os.path.join(scratch, n) for n in ("sink", "rejects", "checkpoint"))
+
+    def start(source):
+        stream = event_stream_source(spark, source, fmt="parquet", max_per_batch=3)
+        return list(stream_jobs.stream_enrich(stream, KeywordModel(), sink, checkpoint, rejects, trigger=NOW))
+
+    source = os.path.join(scratch, "topic")
+    _stage(chatter, source, 3, [time.time() - 60])
+    for query in start(source):
+        query.awaitTermination()
+    assert not os.path.exists(sink)
