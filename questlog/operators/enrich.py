@@ -60,35 +60,55 @@ def _fold_schema(carry: StructType) -> StructType:
     )
 
 
-def _make_fold(model: Model, task: Task, n: int, session: str, carry_names: list[str]):
+def _fold_run(model: Model, task: Task, n: int, recent: list, ts: list, texts: list) -> tuple[list, list]:
+    """Fold one run of consecutive rows of a session, starting from ``recent``."""
+    recent = deque(recent, maxlen=n)
+    rows = []
+    for t, text in zip(ts, texts):
+        t = t if isinstance(t, str) else None
+        text = text if isinstance(text, str) else ""
+        context = list(recent)
+        reply, result = _call(model, task, context, text)
+        rows.append({"context": context, "reply": reply, **result})
+        if result["kept"]:
+            recent.append({"t": t, "text": text})
+    return rows, list(recent)
+
+
+def _session_key(value):
+    return None if value is None or (isinstance(value, float) and pd.isna(value)) else value
+
+
+def _make_fold(model: Model, task: Task, n: int, session: str, carry_names: list[str], concurrency: int):
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from concurrent.futures import ThreadPoolExecutor
+
         marker = object()
-        current = marker
-        recent: deque = deque(maxlen=n)
-        for batch in batches:
-            rows = []
-            sessions = batch[session].tolist()
-            ts = batch["t"].tolist()
-            texts = batch["text"].tolist()
-            for i in range(len(batch)):
-                key = sessions[i]
-                key = None if key is None or (isinstance(key, float) and pd.isna(key)) else key
-                if current is marker or key != current:
-                    current = key
-                    recent.clear()
-                t = ts[i] if isinstance(ts[i], str) else None
-                text = texts[i] if isinstance(texts[i], str) else ""
-                context = list(recent)
-                reply, result = _call(model, task, context, text)
-                rows.append({"context": context, "reply": reply, **result})
-                if result["kept"]:
-                    recent.append({"t": t, "text": text})
-            out = pd.DataFrame(rows, columns=FOLD_FIELDS)
-            for name in carry_names:
-                out[name] = batch[name].values
-            out["roll"] = out["roll"].astype("Int32")
-            out["kept"] = out["kept"].astype("boolean")
-            yield out[carry_names + FOLD_FIELDS]
+        carried_key, carried = marker, []
+        with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+            for batch in batches:
+                keys = [_session_key(k) for k in batch[session].tolist()]
+                ts, texts = batch["t"].tolist(), batch["text"].tolist()
+                # Runs of consecutive rows of one session; only the first run can
+                # continue the session that ended the previous batch.
+                bounds = [i for i in range(1, len(keys)) if keys[i] != keys[i - 1]]
+                starts, ends = [0, *bounds], [*bounds, len(keys)]
+                futures = []
+                for start, end in zip(starts, ends):
+                    initial = carried if (start == 0 and carried_key is not marker and keys[0] == carried_key) else []
+                    futures.append(pool.submit(_fold_run, model, task, n, initial, ts[start:end], texts[start:end]))
+                rows = []
+                for future in futures:
+                    run_rows, last_context = future.result()
+                    rows.extend(run_rows)
+                if keys:
+                    carried_key, carried = keys[-1], last_context
+                out = pd.DataFrame(rows, columns=FOLD_FIELDS)
+                for name in carry_names:
+                    out[name] = batch[name].values
+                out["roll"] = out["roll"].astype("Int32")
+                out["kept"] = out["kept"].astype("boolean")
+                yield out[carry_names + FOLD_FIELDS]
 
     return fold
 
@@ -104,6 +124,7 @@ def model_enrich(
     order: Sequence[str] = ("partition", "offset"),
     carry: Sequence[str] = (),
     partitions: int | None = None,
+    concurrency: int = 8,
 ) -> DataFrame:
     """Annotate every event with exactly one model call.
 
@@ -117,7 +138,10 @@ def model_enrich(
     ``partitions`` is the number of tasks that call the model (default: the
     larger of the shuffle partitions and the default parallelism). It is fixed
     explicitly because adaptive execution would otherwise merge the small input
-    into a few partitions and serialise the calls.
+    into a few partitions and serialise the calls. ``concurrency`` is the number
+    of calls a task keeps in flight: with kept context, different sessions in
+    one task are folded concurrently while each session stays strictly serial;
+    with seen context, any rows may be in flight together.
     """
     ship_package(events.sparkSession)
     keys = [session, *order]
@@ -127,7 +151,7 @@ def model_enrich(
         int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
     )
     if context == "seen":
-        return _enrich_seen(events, model, task, n, session, list(order), names, partitions)
+        return _enrich_seen(events, model, task, n, session, list(order), names, partitions, concurrency)
     if context != "kept":
         raise ValueError("context must be 'kept' or 'seen'")
     base = events.select(*names, *[c for c in ("t", "text") if c not in names])
@@ -135,10 +159,10 @@ def model_enrich(
     parted = base.repartition(partitions, session).sortWithinPartitions(
         *[F.col(c).asc_nulls_first() for c in keys]
     )
-    return parted.mapInPandas(_make_fold(model, task, n, session, names), _fold_schema(carry_schema))
+    return parted.mapInPandas(_make_fold(model, task, n, session, names, concurrency), _fold_schema(carry_schema))
 
 
-def _enrich_seen(events, model, task, n, session, order, names, partitions) -> DataFrame:
+def _enrich_seen(events, model, task, n, session, order, names, partitions, concurrency) -> DataFrame:
     base = events.select(*names, *[c for c in ("t", "text") if c not in names])
     ranked = running_count(base, session, order[:-1], order[-1], "_pos")
     ranked = materialize(ranked.withColumn("_prev", F.col("_pos") - 1))
@@ -155,23 +179,28 @@ def _enrich_seen(events, model, task, n, session, order, names, partitions) -> D
     carry_schema = StructType([base.schema[c] for c in names])
     schema = _fold_schema(carry_schema)
 
+    def call_one(args):
+        ctx, text = args
+        entries = [
+            {"t": e["t"] if isinstance(e["t"], str) else None, "text": e["text"]}
+            for e in (list(ctx) if ctx is not None else [])
+        ]
+        text = text if isinstance(text, str) else ""
+        reply, result = _call(model, task, entries, text)
+        return {"context": entries, "reply": reply, **result}
+
     def call_each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for ctx, t, text in zip(batch["context"], batch["t"], batch["text"]):
-                entries = [
-                    {"t": e["t"] if isinstance(e["t"], str) else None, "text": e["text"]}
-                    for e in (list(ctx) if ctx is not None else [])
-                ]
-                text = text if isinstance(text, str) else ""
-                reply, result = _call(model, task, entries, text)
-                rows.append({"context": entries, "reply": reply, **result})
-            out = pd.DataFrame(rows, columns=FOLD_FIELDS)
-            for name in names:
-                out[name] = batch[name].values
-            out["roll"] = out["roll"].astype("Int32")
-            out["kept"] = out["kept"].astype("boolean")
-            yield out[names + FOLD_FIELDS]
+        from concurrent.futures import ThreadPoolExecutor
+
+        with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+            for batch in batches:
+                rows = list(pool.map(call_one, zip(batch["context"], batch["text"])))
+                out = pd.DataFrame(rows, columns=FOLD_FIELDS)
+                for name in names:
+                    out[name] = batch[name].values
+                out["roll"] = out["roll"].astype("Int32")
+                out["kept"] = out["kept"].astype("boolean")
+                yield out[names + FOLD_FIELDS]
 
     spread = with_context.select(*names, *[c for c in ("t", "text") if c not in names], "context").repartition(partitions)
     return spread.mapInPandas(call_each, schema)

@@ -115,3 +115,15 @@ def test_keyword_model_reply_shapes():
         raise AssertionError("expected a failure")
     except RuntimeError:
         pass
+
+
+def test_sessions_spanning_arrow_batches_keep_their_context(spark):
+    events = _events(spark, sessions=("s1", "s2", None), shuffle=True)
+    previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        got = _contexts(model_enrich(events, ScriptedModel(), carry=["t"], partitions=2, concurrency=4))
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
+    for session in ("s1", "s2", None):
+        assert {k[1]: v for k, v in got.items() if k[0] == session} == KEPT
