@@ -50,6 +50,10 @@ def stream_context_state(
 
     ``events`` needs ``session``, ``partition``, ``offset``, ``t`` and ``text``. The
     output has the fold columns of ``model_enrich`` plus ``carry`` columns.
+    ``idle_timeout`` (for example ``"6 hours"``) drops a session's state after that
+    long without events; it needs a processing-time trigger, since timeouts are
+    checked in every micro-batch: an ``availableNow`` run would not end, and
+    ``processAllAvailable`` never sees an idle stream.
     """
     ship_package(events.sparkSession)
     keys = [session, "partition", "offset"]

@@ -2,6 +2,7 @@ import pytest
 
 from questlog.operators.replies import parse_reply, reply_parse
 
+# Made-up model replies covering the shapes a hosted model produces.
 FENCED = '```json\n{"is_game_event": true, "roll": 12}\n```'
 
 

@@ -32,6 +32,7 @@ class ContextCountModel:
 
 
 def _messages(spark):
+    # Made-up topic messages for three sessions (one of them null) plus one broken value.
     rows, offsets = [], {}
     texts = ["tira 3", "ciao", "tira 13", "ok 20 danni", "mah", "prova 7", "tira 31", "bene", "tira 2"]
     for i in range(60):
@@ -137,3 +138,28 @@ def test_all_chatter_batches_write_nothing(spark, scratch):
     for query in start(source):
         query.awaitTermination()
     assert not os.path.exists(sink)
+
+
+def test_idle_timeout_keeps_results(spark, scratch):
+    messages = _messages(spark)
+    sink, checkpoint = os.path.join(scratch, "sink"), os.path.join(scratch, "checkpoint")
+    source = os.path.join(scratch, "topic")
+    clock = [time.time() - 3600]
+    for phase in (messages.filter("partition = 0"), messages.filter("partition = 1")):
+        _stage(phase, source, 7, clock)
+        stream = event_stream_source(spark, source, fmt="parquet", max_per_batch=7)
+        annotated = stream_jobs.stream_context_state(event_decode(stream), ContextCountModel(), idle_timeout="1 hour")
+        query = (
+            annotated.drop("reply").writeStream.format("parquet").option("checkpointLocation", checkpoint)
+            .trigger(processingTime="1 second").start(sink)
+        )
+        # With state timeouts every trigger runs a batch, so wait for the input
+        # rows to be consumed instead of waiting for an idle stream.
+        expected = phase.count()
+        deadline = time.time() + 120
+        while sum(p["numInputRows"] for p in query.recentProgress) < expected and time.time() < deadline:
+            time.sleep(0.5)
+        query.stop()
+    batch = model_enrich(event_decode(messages), ContextCountModel())
+    columns = ["partition", "offset", "context", "kept", "dm_hint"]
+    assert sorted(spark.read.parquet(sink).select(*columns).collect()) == sorted(batch.select(*columns).collect())
