@@ -183,7 +183,7 @@ class Transducer:
                 path.pop()
                 arcs = left.pop()
                 before, start = path[-1] if path else (0, 0)
-        if len(may_follow) > 1_000_000:
+        if len(may_follow) > 400_000:
             may_follow.clear()
         return path
 
@@ -191,7 +191,7 @@ class Transducer:
     def remember(known: dict[str, bytes], text: str, ids: bytes) -> bytes:
         """Keep the ids of a short text for the next time."""
         if len(text) <= 32:
-            if len(known) > 750_000:
+            if len(known) > 400_000:
                 known.clear()
             known[text] = ids
         return ids

@@ -99,7 +99,7 @@ class Restorer:
 class Lexicon(dict):
     """Caches what a token stands for: the entries of ``known`` among its words."""
 
-    def __init__(self, restorer: Restorer, known: dict[str, int], most: int = 500_000):
+    def __init__(self, restorer: Restorer, known: dict[str, int], most: int = 300_000):
         super().__init__()
         self.restorer, self.known, self.most = restorer, known, most
 
