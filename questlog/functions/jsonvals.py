@@ -17,6 +17,16 @@ def utf8_status(value: Column) -> tuple[Column, Column]:
     return text, F.is_valid_utf8(text)
 
 
+def bracketed(text: Column) -> Column:
+    """``text`` in brackets, or null when it closes the bracket itself.
+
+    Text that is valid both in brackets and as a member of an object holds no closing
+    sign of its own; only text with a bracket after a brace needs the second parse.
+    """
+    closes = text.rlike(r"\}\s*\]") & F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNull()
+    return F.when(~F.coalesce(closes, F.lit(False)), F.concat(F.lit("["), text, F.lit("]")))
+
+
 def one_json_value(text: Column) -> tuple[Column, Column]:
     """Parse text holding exactly one JSON value, allowing surrounding whitespace.
 
@@ -25,7 +35,7 @@ def one_json_value(text: Column) -> tuple[Column, Column]:
     text in brackets turns trailing content into a syntax error or a second array
     element, both of which are rejected here.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    wrapped = F.try_parse_json(bracketed(text))
     first = F.try_variant_get(wrapped, "$[0]", "variant")
     second = F.try_variant_get(wrapped, "$[1]", "variant")
     parsed = first.isNotNull() & second.isNull()
@@ -53,6 +63,6 @@ def json_roll(obj: Column, key: str = "roll") -> Column:
     as_text = F.try_variant_get(element, "$", "string")
     return (
         F.when(schema.isin(_INTEGER_SCHEMAS), as_text.try_cast("int"))
-        .when((schema == "STRING") & as_text.rlike(r"^[+-]?[0-9]+$"), as_text.try_cast("int"))
+        .when((schema == "STRING") & as_text.rlike(r"^[+-]?[0-9]+\z"), as_text.try_cast("int"))
         .cast("int")
     )

@@ -13,18 +13,18 @@ MICROS_PER_DAY = 86_400_000_000
 
 # An ISO-8601 instant as produced by the enrichment: date 'T' time, an optional
 # fraction of up to six digits, then 'Z' or a +hh:mm / -hh:mm offset.
-ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})$"
+ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})\z"
 
 
 def offset_to_seconds(t: Column) -> Column:
     """``HH:MM:SS``, ``MM:SS`` or ``SS`` to whole seconds, with no range check.
 
     Each part is an optionally signed ASCII integer. More than three parts, an
-    empty or non-integer part, an empty string or null give null.
+    empty or non-integer part, a total beyond BIGINT, an empty string or null give null.
     """
     parts = F.split(t, ":", -1)
-    well_formed = (F.size(parts) <= 3) & F.forall(parts, lambda p: p.rlike(r"^[+-]?[0-9]+$"))
-    total = F.aggregate(parts, F.lit(0).cast("bigint"), lambda acc, p: acc * 60 + p.try_cast("bigint"))
+    well_formed = (F.size(parts) <= 3) & F.forall(parts, lambda p: p.rlike(r"^[+-]?[0-9]+\z"))
+    total = F.aggregate(parts, F.lit(0).cast("bigint"), lambda acc, p: F.try_add(F.try_multiply(acc, F.lit(60)), p.try_cast("bigint")))
     return F.when(well_formed, total)
 
 

@@ -24,7 +24,9 @@ from questlog.schemas import ANNOTATION, ANNOTATION_FIELDS
 from questlog.session import ship_package
 from questlog.tasks import TABLETOP, Task
 
-_DIGITS = re.compile(r"[+-]?[0-9]+")
+_BRACED = re.compile(r"\{.*\}", re.DOTALL)
+# Ten digits hold every INT; leading zeros are free.
+_DIGITS = re.compile(r"[+-]?0*[0-9]{1,10}")
 _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
 
 CALL_FAILED = "call_failed"
@@ -32,9 +34,12 @@ PARSE_FAILED = "parse_failed"
 
 
 def _as_text(value):
-    if value is None or isinstance(value, str):
-        return value
-    return json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+    """Strings as they are, other values as compact JSON. Half of a surrogate pair has
+    no UTF-8 form and becomes a replacement character."""
+    if value is None:
+        return None
+    text = value if isinstance(value, str) else json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+    return text.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
 
 
 def _as_roll(value):
@@ -43,17 +48,15 @@ def _as_roll(value):
     if isinstance(value, int):
         return value if _INT_MIN <= value <= _INT_MAX else None
     if isinstance(value, str) and _DIGITS.fullmatch(value):
-        number = int(value)
+        number = int(value.lstrip("+-").lstrip("0") or "0") * (-1 if value[0] == "-" else 1)
         return number if _INT_MIN <= number <= _INT_MAX else None
     return None
 
 
 def cut_reply(reply: str) -> str:
-    """Strip a reply and keep its first ``{`` through its last ``}`` when it holds both."""
-    text = reply.strip()
-    if "{" in text and "}" in text:
-        text = text[text.find("{") : text.rfind("}") + 1]
-    return text
+    """The widest stretch of a reply in braces, or all of it when there is none."""
+    braced = _BRACED.search(reply)
+    return braced.group() if braced else reply
 
 
 def parse_reply(reply: str | None, task: Task = TABLETOP) -> dict:

@@ -19,6 +19,7 @@ from questlog.operators.dashboard import SERVED_OUT, index_prepare
 from questlog.operators.enrich import model_enrich
 from questlog.operators.ordering import running_count
 from questlog.operators.transcribe import clip_bounds, clip_range, segments_to_utterances
+from questlog.session import materialize
 from questlog.sources import publish, transcripts
 from questlog.sources.media import Loader, media_transcribe, recognizer_json_loader
 from questlog.sources.topic import event_decode
@@ -85,7 +86,7 @@ def serving_rebuild(raw: DataFrame, model: Model, table: str, *, task: Task = TA
     decoded = event_decode(raw)
     enriched = enrich_batch(decoded, model, task=task, clock=F.col("timestamp"))
     served = index_prepare(enriched).select(*SERVED_OUT)
-    served.write.mode("overwrite").partitionBy("ingest_date").parquet(table)
+    served.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("ingest_date").parquet(table)
     return raw.sparkSession.read.parquet(table).select(*SERVED_OUT)
 
 
@@ -118,7 +119,9 @@ def transcription_job(
     (ties to the larger ``request_id``) is the one written. Files are written
     under ``out_root/session_id=<id>/``.
     """
-    transcribed = media_transcribe(media.join(requests.select(F.col("source").alias("path")).distinct(), "path", "left_semi"), loader, lang)
+    wanted = media.join(requests.select(F.col("source").alias("path")).distinct(), "path", "left_semi")
+    # Written once: the files, rows and failures below would each transcribe again.
+    transcribed = materialize(media_transcribe(wanted, loader, lang), "transcribed")
     utterances = segments_to_utterances(transcribed)
     bounded = clip_bounds(requests)
     status = bounded.join(

@@ -28,7 +28,7 @@ def wildcard_view(spark: SparkSession, pattern: str, view: str, database: str |
     tables stay repeated. With no match the view is empty with the served columns.
     """
     matcher = _pattern_regex(pattern)
-    names = sorted(t.name for t in spark.catalog.listTables(database) if matcher.match(t.name))
+    names = sorted(t.name for t in spark.catalog.listTables(database) if matcher.match(t.name) and t.name != view)
     union = spark.createDataFrame([], SERVED)
     for name in names:
         qualified = f"`{database}`.`{name}`" if database else f"`{name}`"

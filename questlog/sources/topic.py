@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from questlog.functions.jsonvals import is_json_object, json_field_text, json_roll, utf8_status
+from questlog.functions.jsonvals import bracketed, is_json_object, json_field_text, json_roll, utf8_status
 from questlog.schemas import ENRICHED_FIELDS, TRANSPORT
 
 EVENT_FIELDS = ["t", "text", "session_id", "campaign"]
@@ -25,7 +25,7 @@ def classify_messages(raw: DataFrame) -> DataFrame:
     """
     text, valid = utf8_status(F.col("value"))
     staged = raw.withColumn("_valid", valid).withColumn(
-        "_wrapped", F.try_parse_json(F.concat(F.lit("["), F.when(F.col("_valid"), text), F.lit("]")))
+        "_wrapped", F.try_parse_json(bracketed(F.when(F.col("_valid"), text)))
     )
     staged = staged.withColumn("_first", F.try_variant_get("_wrapped", "$[0]", "variant")).withColumn(
         "_more", F.try_variant_get("_wrapped", "$[1]", "variant").isNotNull()

@@ -112,6 +112,7 @@ def transcript_write(utterances: DataFrame, path: str, session: str = "session_i
         .sortWithinPartitions(session, order)
         .drop(order)
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
         .option("ignoreNullFields", "false")
         .option("encoding", "UTF-8")
         .partitionBy(session)

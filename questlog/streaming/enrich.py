@@ -124,8 +124,9 @@ def publish_batches(sink: str | None, kafka: dict | None = None):
 
     The batch is persisted and counted first, so the model fold upstream runs once
     per batch however many actions follow. With files, each batch goes to its own
-    ``batch=<id>`` folder, so a batch retried after a failure replaces only what
-    it wrote itself; with Kafka the rows are produced to the topic.
+    ``query=<id>/batch=<id>`` folder, so a batch retried after a failure replaces only
+    what it wrote itself, and a query with a new checkpoint, which counts batches
+    from 0 again, leaves earlier events alone; with Kafka the rows are produced to the topic.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -136,7 +137,8 @@ def publish_batches(sink: str | None, kafka: dict | None = None):
             if kafka is not None:
                 batch.select("key", "value").write.format("kafka").options(**kafka).save()
             else:
-                batch.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch={batch_id}")
+                query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+                batch.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/query={query}/batch={batch_id}")
         finally:
             batch.unpersist()
 

@@ -19,6 +19,10 @@ from questlog.operators.dashboard import SERVED_OUT, index_prepare
 from questlog.sources.topic import enriched_decode, message_rejects
 
 
+# The console shows 20 shortened rows of a batch unless told otherwise.
+WHOLE_BATCH = {"numRows": str(2**31 - 32), "truncate": "false"}
+
+
 def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"processingTime": "0 seconds"}))
 
@@ -66,7 +70,7 @@ def indexing_job(
         queries.append(
             _trigger(
                 served.writeStream.format("console")
-                .option("truncate", "false")
+                .options(**WHOLE_BATCH)
                 .option("checkpointLocation", checkpoint.rstrip("/") + "/echo")
                 .outputMode("append"),
                 trigger,
@@ -90,6 +94,7 @@ def serving_sink(served: DataFrame, table: str, checkpoint: str, *, echo: bool =
         queries.append(
             _trigger(
                 served.writeStream.format("console")
+                .options(**WHOLE_BATCH)
                 .option("checkpointLocation", checkpoint.rstrip("/") + "/echo")
                 .outputMode("append"),
                 trigger,

@@ -11,20 +11,25 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass, field
 
-# Instructions in Italian, since sessions are recorded in Italian.
-TABLETOP_INSTRUCTIONS = (
-    "Aiuti il master di una sessione di gioco di ruolo da tavolo. Ricevi una frase appena "
-    "detta al tavolo. La frase viene da un riconoscimento vocale automatico: può avere "
-    "parole sbagliate, nomi storpiati o più frasi fuse insieme. Se qualcosa non è chiaro "
-    "non inventarlo: usa \"\" oppure null. Rispondi soltanto con un oggetto JSON con i campi "
-    '"is_game_event" (true per un tiro di dado, un attacco, un incantesimo, una prova, un '
-    "danno o una cura; false per chiacchiere, battute o discussioni sulle regole), "
-    '"character" (chi agisce, "" se non si capisce), '
-    '"action" (riassunto corretto di cosa accade, al massimo 12 parole), '
-    '"roll" (il numero del dado se detto, altrimenti null), '
-    '"roll_type" (uno tra "attack", "skill", "saving_throw", "damage", "other"), '
-    '"party_risk" (uno tra "low", "medium", "high": il pericolo per il gruppo), '
-    '"dm_hint" (un solo consiglio per il master, al massimo 35 parole).'
+# What each field of the answer holds, in Italian since sessions are recorded in Italian.
+FIELD_GUIDE = {
+    "is_game_event": "true se la frase cambia qualcosa nella partita, false se al tavolo si parla d'altro",
+    "character": "nome del personaggio coinvolto; stringa vuota se manca",
+    "action": "una riga breve su ciò che succede",
+    "roll": "risultato intero del dado annunciato; null se nessuno lo dice",
+    "roll_type": "attack, skill, saving_throw, damage oppure other",
+    "party_risk": "low, medium o high, secondo quanto rischia il gruppo in questo momento",
+    "dm_hint": "un'idea che il narratore può usare subito, in una frase",
+}
+
+TABLETOP_INSTRUCTIONS = "\n".join(
+    [
+        "Annoti in tempo reale la trascrizione di una partita di ruolo.",
+        "Il testo arriva dal riconoscimento vocale ed è pieno di errori: ricostruisci il senso "
+        "dalle frasi precedenti e lascia vuoto ciò che resta dubbio.",
+        "Restituisci un solo oggetto JSON, senza altro testo, con queste chiavi:",
+        *(f"- {name}: {guide}" for name, guide in FIELD_GUIDE.items()),
+    ]
 )
 
 # Fixed lines of the user message: context header, sentence header, closing reminder.
