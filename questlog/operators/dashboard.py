@@ -15,12 +15,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from questlog.functions.text import words
-from questlog.operators.ordering import number_in_order
+from questlog.operators.ordering import last_before, number_in_order, running_count
 from questlog.functions.timecodes import bucket_start, interval_micros, iso_instant, offset_to_seconds, utc_date
 from questlog.schemas import ENRICHED_FIELDS
+from questlog.session import materialize
 
 SERVED_OUT = ["partition", "offset", *ENRICHED_FIELDS, "ingest_time", "ingest_date"]
 FEED_OUT = ["position", "partition", "offset", "session_id", "event_time", "character", "action", "party_risk", "dm_hint", "ingest_time"]
+#: Risk levels, from the least to the worst.
+RISKS = ("low", "medium", "high")
 DEFAULT_SEARCH_FIELDS = ("raw_text", "action", "dm_hint")
 
 
@@ -40,19 +43,24 @@ def _as_instant(value) -> Column:
     return F.lit(value).cast("timestamp")
 
 
-def latest_instant(served: DataFrame):
+def latest_instant(served: DataFrame) -> Column | None:
     """The latest ingest time of the documents: the default 'now' of a dashboard."""
-    return served.agg(F.max("ingest_time")).first()[0]
+    micros = served.agg(F.unix_micros(F.max("ingest_time"))).first()[0]
+    return None if micros is None else F.timestamp_micros(F.lit(micros))
 
 
 def time_range_filter(served: DataFrame, now=None, last: str = "60 minutes") -> DataFrame:
-    """Documents with ``now - last <= ingest_time <= now``; null times never match."""
+    """Documents with ``now - last <= ingest_time <= now``; null times never match.
+
+    The dates are bounded too, so a served table opens only the days it needs.
+    """
     now = latest_instant(served) if now is None else now
     if now is None:
         return served.limit(0)
     end = _as_instant(now)
     start = F.timestamp_micros(F.unix_micros(end) - F.lit(interval_micros(last)))
-    return served.filter(F.col("ingest_time").between(start, end))
+    days = F.col("ingest_date").between(utc_date(start), utc_date(end))
+    return served.filter(days & F.col("ingest_time").between(start, end))
 
 
 def field_filter(served: DataFrame, equals: dict) -> DataFrame:
@@ -100,12 +108,12 @@ def events_over_time(served: DataFrame, interval: str = "1 hour") -> DataFrame:
     )
 
 
-def events_over_time_by_risk(served: DataFrame, interval: str = "1 hour") -> DataFrame:
-    """Documents per bucket and ``party_risk`` value, for stacked bars."""
+def events_over_time_by_risk(served: DataFrame, interval: str = "1 hour", by: tuple[str, ...] = ("party_risk",)) -> DataFrame:
+    """Documents per bucket and ``party_risk`` value (or the values of ``by``), for stacked bars."""
     width = interval_micros(interval)
     return (
         served.filter(F.col("ingest_time").isNotNull())
-        .groupBy(bucket_start(F.col("ingest_time"), width).alias("bucket_start"), "party_risk")
+        .groupBy(bucket_start(F.col("ingest_time"), width).alias("bucket_start"), *by)
         .agg(F.count(F.lit(1)).alias("n"))
     )
 
@@ -139,10 +147,10 @@ def event_feed(served: DataFrame, by: str = "timestamp", limit: int | None = Non
     return number_in_order(rows, order, "position").select(*FEED_OUT)
 
 
-def served_dedup(served: DataFrame) -> DataFrame:
+def served_dedup(served: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     """One document per group of copies (same session, event time and raw text):
     the latest ``ingest_time`` (null earliest), ties to the larger partition then
-    offset, with the group size. A max over a struct is map-side combined, so a
+    offset, with the group size and the columns named in ``also``. A max over a struct is map-side combined, so a
     large group never gathers in one task."""
     ranked = F.struct(
         F.col("ingest_time").isNotNull().alias("_has"),
@@ -150,6 +158,7 @@ def served_dedup(served: DataFrame) -> DataFrame:
         F.col("partition").alias("_p"),
         F.col("offset").alias("_o"),
         F.col("party_risk").alias("_risk"),
+        *also,
     )
     keys = ["session_id", "event_time", "raw_text"]
     grouped = served.groupBy(*keys).agg(F.max(ranked).alias("_best"), F.count(F.lit(1)).alias("copies"))
@@ -160,6 +169,7 @@ def served_dedup(served: DataFrame) -> DataFrame:
         F.col("_best._risk").alias("party_risk"),
         F.col("_best._it").alias("ingest_time"),
         "copies",
+        *[f"_best.{c}" for c in also],
     )
 
 
@@ -246,6 +256,13 @@ SELECT time_bucket(INTERVAL '1 hour', ingest_time, TIMESTAMPTZ '1970-01-01 00:00
 FROM served WHERE ingest_time IS NOT NULL GROUP BY 1, 2
 """)
 
+# Documents per one-hour bucket, campaign and risk value.
+HOURLY_DOCUMENTS_BY_CAMPAIGN_SQL = _over_served("""
+SELECT time_bucket(INTERVAL '1 hour', ingest_time, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS bucket_start,
+       campaign, party_risk, count(*) AS n
+FROM served WHERE ingest_time IS NOT NULL GROUP BY 1, 2, 3
+""")
+
 # All stored documents.
 DOCUMENT_COUNT_SQL = _over_served("SELECT count(*) AS n FROM served")
 
@@ -361,6 +378,7 @@ def character_activity(served: DataFrame) -> DataFrame:
         of_type("skill").alias("skills"),
         of_type("saving_throw").alias("saving_throws"),
         of_type("damage").alias("damage"),
+        of_type("other").alias("other"),
         F.min(seconds).alias("first_seconds"),
         F.max(seconds).alias("last_seconds"),
     )
@@ -377,6 +395,48 @@ def session_risk_trend(served: DataFrame, window_s: int = 600) -> DataFrame:
     return counts.withColumn("high_share", F.col("high") / F.col("documents"))
 
 
+def session_recap(served: DataFrame, pause_s: int = 30) -> DataFrame:
+    """Each session's scenes: when they happened, who acted, what they did, the worst risk.
+
+    A scene ends where no event follows for over ``pause_s`` seconds of game time.
+    Scenes are found over the distinct times of a session, far fewer than its
+    events. Republished events count once; those without a session or a readable
+    time are left out. ``actions`` are in game order, repeats included.
+    """
+    events = served_dedup(served, also=("character", "action")).withColumn("s", offset_to_seconds(F.col("event_time")))
+    events = materialize(events.dropna(subset=["session_id", "s"]))
+    times = last_before(events.select("session_id", "s").distinct(), "session_id", [], "s", F.col("s"), "_before")
+    opens = F.col("_before").isNull() | F.coalesce(F.try_subtract("s", "_before") > pause_s, F.lit(True))
+    scenes = running_count(times.withColumn("_opens", opens), "session_id", [], "s", "scene", flag=F.col("_opens"))
+    said = F.when(F.col("action") != "", F.struct("s", "partition", "offset", "action"))
+    risk = F.array_position(F.array(*map(F.lit, RISKS)), F.col("party_risk"))
+    return events.join(scenes.select("session_id", "s", "scene"), ["session_id", "s"]).groupBy("session_id", "scene").agg(
+        F.min("s").alias("start_s"),
+        F.max("s").alias("end_s"),
+        F.count(F.lit(1)).alias("events"),
+        F.sort_array(F.collect_set(F.when(F.col("character") != "", F.col("character")))).alias("characters"),
+        F.transform(F.sort_array(F.collect_list(said)), lambda a: a["action"]).alias("actions"),
+        F.get(F.array(*map(F.lit, RISKS)), (F.max(F.when(risk > 0, risk)) - 1).cast("int")).alias("worst_risk"),
+    )
+
+
+# Scenes of each session, split where game time pauses for over 30 seconds.
+SESSION_SCENES_SQL = _over_served(f"""
+SELECT session_id, scene, min(s) AS start_s, max(s) AS end_s, count(*) AS events,
+       coalesce(list_sort(list(DISTINCT "character") FILTER (WHERE "character" <> '')), []) AS characters,
+       coalesce(list(action ORDER BY s, "partition", "offset") FILTER (WHERE action <> ''), []) AS actions,
+       CASE max(CASE party_risk WHEN 'low' THEN 1 WHEN 'medium' THEN 2 WHEN 'high' THEN 3 END)
+            WHEN 1 THEN 'low' WHEN 2 THEN 'medium' WHEN 3 THEN 'high' END AS worst_risk
+FROM (
+  SELECT *, sum(CASE WHEN s - before <= 30 THEN 0 ELSE 1 END) OVER (PARTITION BY session_id ORDER BY s, "partition", "offset") AS scene
+  FROM (SELECT *, lag(s) OVER (PARTITION BY session_id ORDER BY s, "partition", "offset") AS before FROM timed)
+) GROUP BY session_id, scene
+""", f""", latest AS (
+  SELECT *, {_seconds('event_time')} AS s FROM served
+  QUALIFY row_number() OVER (PARTITION BY session_id, event_time, raw_text
+                             ORDER BY ingest_time DESC NULLS LAST, "partition" DESC, "offset" DESC) = 1
+), timed AS (SELECT * FROM latest WHERE session_id IS NOT NULL AND s IS NOT NULL)""")
+
 # Documents per session and named character, by roll type, with the game-time span.
 CHARACTER_ACTIVITY_SQL = _over_served(f"""
 SELECT session_id, "character", count(*) AS documents, count(roll) AS rolls,
@@ -384,6 +444,7 @@ SELECT session_id, "character", count(*) AS documents, count(roll) AS rolls,
        count(*) FILTER (WHERE roll_type = 'skill') AS skills,
        count(*) FILTER (WHERE roll_type = 'saving_throw') AS saving_throws,
        count(*) FILTER (WHERE roll_type = 'damage') AS damage,
+       count(*) FILTER (WHERE roll_type = 'other') AS other,
        min({_seconds('event_time')}) AS first_seconds, max({_seconds('event_time')}) AS last_seconds
 FROM served WHERE "character" IS NOT NULL AND "character" <> ''
 GROUP BY session_id, "character"

@@ -8,7 +8,7 @@ only the current session's last ``n`` kept entries. Memory stays at one batch
 however long a session is, and sessions run in parallel across tasks.
 
 With ``context="seen"`` the context is the previous ``n`` sentences whatever
-their verdicts, computed by ``recent_context`` up front; every call is then
+their verdicts, computed by ``recent_entries`` up front; every call is then
 independent and rows are spread evenly over tasks, which is the choice for very
 long sessions when the strict kept-context rule is not needed.
 """
@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from questlog.models import Model
-from questlog.operators.ordering import recent_context, running_count
+from questlog.operators.ordering import recent_entries, running_count
 from questlog.operators.replies import parse_reply
 from questlog.schemas import ANNOTATION, CONTEXT
-from questlog.session import materialize, ship_package
+from questlog.session import ship_package
 from questlog.tasks import TABLETOP, Task
 
 FOLD_FIELDS = ["context", "reply", *[f.name for f in ANNOTATION.fields]]
@@ -165,17 +165,7 @@ def model_enrich(
 def _enrich_seen(events, model, task, n, session, order, names, partitions, concurrency) -> DataFrame:
     base = events.select(*names, *[c for c in ("t", "text") if c not in names])
     ranked = running_count(base, session, order[:-1], order[-1], "_pos")
-    ranked = materialize(ranked.withColumn("_prev", F.col("_pos") - 1))
-    with_context = recent_context(
-        ranked,
-        [session, *order],
-        "_prev",
-        ranked,
-        "_pos",
-        session,
-        F.struct("t", "text"),
-        n=n,
-    )
+    with_context = recent_entries(ranked, [session], "_pos", F.struct("t", "text"), n, "context")
     carry_schema = StructType([base.schema[c] for c in names])
     schema = _fold_schema(carry_schema)
 

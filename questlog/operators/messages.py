@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from questlog.functions.timecodes import offset_to_seconds
-from questlog.operators.ordering import _null_safe_join, last_before, recent_context, running_count, running_sums
+from questlog.operators.ordering import last_before, recent_entries, running_count, running_sums
 from questlog.session import materialize
 from questlog.tasks import CLOSING_LINE, CONTEXT_PREFIX, SENTENCE_PREFIX, SENTENCE_SUFFIX, TABLETOP, Task
 
@@ -26,7 +26,6 @@ def context_window(events: DataFrame, kept: DataFrame | None = None, n: int = 5,
     ``events`` or ``kept`` given as a DataFrame of ``partition, offset, kept``),
     ``context_kept``: the previous ``n`` kept events. The current event is never
     in its own context."""
-    keys = [session, "partition", "offset"]
     base = events
     if kept is not None:
         base = base.join(kept.select("partition", "offset", F.col("kept").alias("_kept")), ["partition", "offset"], "left")
@@ -34,21 +33,17 @@ def context_window(events: DataFrame, kept: DataFrame | None = None, n: int = 5,
         base = base.withColumn("_kept", F.col("kept"))
     specs = [("position", F.lit(1).cast("bigint"), True)]
     if "_kept" in base.columns:
-        flag = F.coalesce(F.col("_kept"), F.lit(False))
-        specs.append(("_kept_before", F.when(flag, 1).otherwise(0).cast("bigint"), False))
-    ranked = running_sums(base, session, ["partition"], "offset", specs).withColumn("_prev", F.col("position") - 1)
-    if "_kept" in ranked.columns:
-        ranked = ranked.withColumn(
-            "_kept_rank", F.col("_kept_before") + F.when(F.coalesce(F.col("_kept"), F.lit(False)), 1).otherwise(0)
-        )
-    ranked = materialize(ranked)
-    out = recent_context(ranked, keys, "_prev", ranked, "position", session, _entry(), n, "context_seen")
-    if "_kept" not in ranked.columns:
-        return out.drop("_prev")
-    sources = ranked.filter(F.coalesce(F.col("_kept"), F.lit(False)))
-    with_kept = recent_context(ranked.select(*keys, "_kept_before"), keys, "_kept_before", sources, "_kept_rank", session, _entry(), n, "context_kept")
-    result = _null_safe_join(out, with_kept.select(*keys, "context_kept"), keys)
-    return result.drop("_kept", "_kept_before", "_kept_rank", "_prev")
+        base = base.withColumn("_kept", F.coalesce("_kept", F.lit(False)))
+        specs.append(("_kept_rank", F.col("_kept").cast("bigint"), True))
+    ranked = running_sums(base, session, ["partition"], "offset", specs)
+    if "_kept" in base.columns:
+        # A kept event gathers the kept ones up to itself; each event then looks back to the last of them.
+        ranked = materialize(ranked.withColumn("_rank", F.when(F.col("_kept"), F.col("_kept_rank")).otherwise(F.col("position"))))
+        ranked = recent_entries(ranked, [session, "_kept"], "_rank", _entry(), n, "_recent", inclusive=True)
+        ranked = last_before(ranked, session, ["partition"], "offset", F.when(F.col("_kept"), F.col("_recent")), "context_kept")
+        none = F.array().cast(ranked.schema["context_kept"].dataType)
+        ranked = ranked.withColumn("context_kept", F.coalesce("context_kept", none)).drop("_kept", "_kept_rank", "_rank", "_recent")
+    return recent_entries(ranked, [session], "position", _entry(), n, "context_seen")
 
 
 def prompt_build(with_context: DataFrame, context_col: str = "context", task: Task = TABLETOP) -> DataFrame:
@@ -68,6 +63,18 @@ def seconds_of(events: DataFrame) -> DataFrame:
     return events.withColumn("seconds", offset_to_seconds(F.col("t")))
 
 
+def session_handover_gaps(events: DataFrame, threshold_s: int = 30, session: str = "session_id") -> DataFrame:
+    """Stretches of game time longer than ``threshold_s`` seconds in which a session has no event.
+
+    Only the distinct times of a session count, so repeated or reordered messages
+    change nothing. Events without a session or a readable time are left out.
+    """
+    times = events.select(session, offset_to_seconds(F.col("t")).alias("gap_end_s")).dropna().distinct()
+    times = last_before(times, session, [], "gap_end_s", F.col("gap_end_s"), "gap_start_s")
+    gaps = times.select(session, "gap_start_s", "gap_end_s", F.try_subtract("gap_end_s", "gap_start_s").alias("gap_s"))
+    return gaps.filter(F.col("gap_s") > threshold_s)
+
+
 def out_of_order_events(events: DataFrame, session: str = "session_id") -> DataFrame:
     """Events whose game time is earlier than that of the nearest earlier event of
     the session with a known time, with the size of the step back."""
@@ -170,3 +177,11 @@ SELECT "partition", "offset", session_id, t, previous_t, previous_s - s AS secon
   WINDOW w AS (PARTITION BY session_id ORDER BY "partition", "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 ) WHERE s IS NOT NULL AND s < previous_s
 """)
+
+# Neighbouring game times of a session that lie more than 30 seconds apart.
+SESSION_GAPS_SQL = _over_decoded(f"""
+SELECT session_id, gap_start_s, gap_end_s, gap_end_s - gap_start_s AS gap_s FROM (
+  SELECT session_id, s AS gap_end_s, lag(s) OVER (PARTITION BY session_id ORDER BY s) AS gap_start_s
+  FROM (SELECT DISTINCT session_id, {seconds_sql('t')} AS s FROM decoded) WHERE session_id IS NOT NULL AND s IS NOT NULL
+) WHERE gap_end_s - gap_start_s > 30
+""")

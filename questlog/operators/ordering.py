@@ -8,9 +8,9 @@ helpers here split each session into blocks of consecutive positions:
   sizes come from a map-side-combined aggregate, block starts from a window over
   that small table, and the position inside a block from a window bounded by the
   block size.
-* ``recent_context`` attaches the previous ``n`` entries of a ranked sequence to
-  every row with an equi-join on (session, rank bucket), so each join key holds a
-  bounded number of entries however large the session is.
+* ``recent_entries`` attaches the previous ``n`` entries of a ranked sequence to
+  every row with a window of ``n`` rows inside blocks of ranks, each of which also
+  gets the last rows of the block before it.
 
 Null session keys form one session of their own; all joins are null-safe.
 """
@@ -21,7 +21,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 DEFAULT_BLOCK = 50_000
 
@@ -116,45 +115,30 @@ def running_sums(
     return out.drop(*helpers)
 
 
-def recent_context(
-    targets: DataFrame,
-    target_id: Sequence[str],
-    target_rank: str,
-    sources: DataFrame,
-    source_rank: str,
-    session: str,
+def recent_entries(
+    df: DataFrame,
+    groups: Sequence[str],
+    rank: str,
     entry: Column,
-    n: int = 5,
-    out: str = "context",
+    n: int,
+    out: str,
+    *,
+    inclusive: bool = False,
+    block: int = DEFAULT_BLOCK,
 ) -> DataFrame:
-    """Attach to each target row the ``n`` source entries of its session with
-    ranks in ``[target_rank - n + 1, target_rank]``, oldest first.
+    """Add ``out``: the ``entry`` of the ``n`` rows before this one in its group, oldest
+    first; with ``inclusive`` this row is the last of them.
 
-    Ranks are 1-based positions in a session's sequence of sources. Each source
-    entry is sent to the (at most two) rank buckets of width ``n`` whose targets
-    need it, so the join fans out by a bounded factor. Targets with no entries get
-    an empty array.
+    ``rank`` numbers the rows of a group without gaps. They are dealt into blocks
+    of ``block`` ranks, and the last rows of a block also go to the next one as its
+    past, so one shuffle and a window of ``n`` rows do, however large a group is.
     """
-    src = sources.select(F.col(session).alias("_s"), F.col(source_rank).alias("_q"), entry.alias("_e"))
-    src = src.withColumn(
-        "_b", F.explode(F.array_distinct(F.array(F.floor(F.col("_q") / n), F.floor((F.col("_q") + n - 1) / n))))
-    )
-    tgt = targets.select(*target_id, F.col(session).alias("_s"), F.col(target_rank).alias("_k"))
-    tgt = tgt.withColumn("_b", F.floor(F.col("_k") / n))
-    cond = (
-        tgt["_s"].eqNullSafe(src["_s"])
-        & (tgt["_b"] == src["_b"])
-        & (src["_q"] <= tgt["_k"])
-        & (src["_q"] > tgt["_k"] - n)
-    )
-    pairs = tgt.alias("t").join(src.alias("s"), cond, "inner").select(
-        *[F.col("t." + c) for c in target_id], F.col("s._q").alias("_q"), F.col("s._e").alias("_e")
-    )
-    gathered = pairs.groupBy(*target_id).agg(F.sort_array(F.collect_list(F.struct("_q", "_e"))).alias("_c"))
-    gathered = gathered.select(*target_id, F.transform("_c", lambda x: x["_e"]).alias(out))
-    joined = _null_safe_join(targets, gathered, list(target_id), "left")
-    empty = F.array().cast(ArrayType(src.schema["_e"].dataType))
-    return joined.withColumn(out, F.coalesce(F.col(out), empty))
+    home = F.floor(F.col(rank) / block)
+    reach = F.floor((F.col(rank) + n) / block)
+    dealt = df.withColumn("_home", home).withColumn("_blk", F.explode(F.sequence(home, reach)))
+    past = Window.partitionBy(*groups, "_blk").orderBy(rank)
+    past = past.rowsBetween(1 - n, 0) if inclusive else past.rowsBetween(-n, -1)
+    return dealt.withColumn(out, F.collect_list(entry).over(past)).filter("_home = _blk").drop("_home", "_blk")
 
 
 def last_before(

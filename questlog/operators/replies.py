@@ -436,8 +436,8 @@ PROMPTS_SQL = _prompts_sql()
 
 
 def retry_annotation_diff(parsed_calls: DataFrame) -> DataFrame:
-    """Messages asked more than once, with how many distinct verdicts and risk
-    levels their calls returned and whether all calls agree. Calls are combined
+    """Messages asked more than once, with how many distinct verdicts, risk levels
+    and outcomes their calls returned and whether all calls agree. Calls are combined
     per message in one hash aggregate; the sets hold at most a message's calls."""
     per_message = parsed_calls.groupBy("topic", "partition", "offset").agg(
         F.count(F.lit(1)).alias("calls"),
@@ -447,7 +447,7 @@ def retry_annotation_diff(parsed_calls: DataFrame) -> DataFrame:
     )
     repeated = per_message.filter(F.col("calls") > 1)
     agree = (F.col("verdicts") == 1) & (F.col("risk_levels") == 1) & (F.col("outcomes") == 1)
-    return repeated.select("partition", "offset", "calls", "verdicts", "risk_levels", agree.alias("agree"))
+    return repeated.select("partition", "offset", "calls", "verdicts", "risk_levels", "outcomes", agree.alias("agree"))
 
 
 # Messages asked more than once: distinct verdicts, risk levels and outcomes of their calls.
@@ -459,5 +459,5 @@ RETRY_DISAGREEMENTS_SQL = f"""WITH {_DISTINCT_CALLS}{_parsed_calls_sql('distinct
          count(DISTINCT coalesce(p_error, 'ok')) AS outcomes
   FROM parsed GROUP BY topic, "partition", "offset"
 )
-SELECT "partition", "offset", calls, verdicts, risk_levels, verdicts = 1 AND risk_levels = 1 AND outcomes = 1 AS agree
+SELECT "partition", "offset", calls, verdicts, risk_levels, outcomes, verdicts = 1 AND risk_levels = 1 AND outcomes = 1 AS agree
 FROM per_message WHERE calls > 1"""

@@ -292,8 +292,8 @@ def search_hits_over_time(
     return dashboard.search_hits_over_time(_served(spark, folder), list(terms), fields, interval)
 
 
-def session_timeline(spark: SparkSession, folder: str, session_id: str = "sess-live-0001") -> DataFrame:
-    """One session's documents in game-time order."""
+def session_timeline(spark: SparkSession, folder: str, session_id: str | None = None) -> DataFrame:
+    """One session's documents in game-time order (default: the busiest session)."""
     return dashboard.session_timeline(_served(spark, folder), session_id)
 
 
@@ -511,6 +511,16 @@ def session_risk_trend(spark: SparkSession, folder: str, window_s: int = 600) ->
     return dashboard.session_risk_trend(_served(spark, folder), window_s)
 
 
+def session_recap(spark: SparkSession, folder: str, pause_s: int = 30) -> DataFrame:
+    """Each session scene by scene: times, characters, actions and the worst risk."""
+    return dashboard.session_recap(_served(spark, folder), pause_s)
+
+
+def session_handover_gaps(spark: SparkSession, folder: str, threshold_s: int = 30) -> DataFrame:
+    """Stretches of game time in which a session has no event."""
+    return messages.session_handover_gaps(_decoded(spark, folder), threshold_s)
+
+
 def retry_annotation_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Messages asked more than once and whether their calls' annotations agree."""
     return replies.retry_annotation_diff(_parsed_calls(spark, folder))

@@ -9,10 +9,12 @@ Read media with ``spark.read.format("binaryFile")``.
 
 from __future__ import annotations
 
+import hashlib
 import json
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -25,9 +27,10 @@ Loader = Callable[[], Transcriber]
 _LOADED: dict = {}
 
 
-def _transcriber(loader: Loader) -> Transcriber:
-    key = repr(loader)
+def _transcriber(loader: Loader, key: str) -> Transcriber:
+    """The transcriber of this worker, loaded anew only when ``key`` changes."""
     if key not in _LOADED:
+        _LOADED.clear()
         _LOADED[key] = loader()
     return _LOADED[key]
 
@@ -100,8 +103,11 @@ def media_transcribe(media: DataFrame, loader: Loader = recognizer_json_loader,
         [StructField("path", StringType()), StructField("segments", SEGMENTS), StructField("error", StringType())]
     )
 
+    # Each task unpickles a loader of its own; what it was pickled from tells that it is the same.
+    key = hashlib.sha256(cloudpickle.dumps(loader)).hexdigest()
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        transcriber = _transcriber(loader)
+        transcriber = _transcriber(loader, key)
         for batch in batches:
             segments, errors = [], []
             for content in batch["content"]:

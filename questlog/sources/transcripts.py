@@ -26,6 +26,11 @@ def session_of_path(path: Column) -> Column:
     return F.when(path.contains("session_id="), found)
 
 
+def _unescaped(path: Column) -> Column:
+    """``path`` with its percent signs and digits turned back into characters."""
+    return F.coalesce(F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), path)
+
+
 def read_transcript_files(spark: SparkSession, path: str) -> DataFrame:
     """``(path, line_no, line)`` rows of JSON Lines files under ``path``.
 
@@ -33,7 +38,7 @@ def read_transcript_files(spark: SparkSession, path: str) -> DataFrame:
     must fit in one task's memory (a live session writes one file per chunk).
     """
     files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("path"), F.split(F.col("value"), "\n", -1).alias("_parts")
+        _unescaped(F.col("_metadata.file_path")).alias("path"), F.split(F.col("value"), "\n", -1).alias("_parts")
     )
     lines = files.select("path", F.size("_parts").alias("_n"), F.posexplode("_parts").alias("_i", "line"))
     # A final LF ends the last line rather than starting an empty one.
@@ -125,7 +130,8 @@ def read_written_transcripts(spark: SparkSession, path: str) -> DataFrame:
     lines = read_transcript_files(spark, path)
     parsed_value, _ = one_json_value(F.col("line"))
     return lines.select(
-        session_of_path(F.col("path")).alias("session_id"),
+        # Folder names escape characters of their own, such as colons.
+        _unescaped(session_of_path(F.col("path"))).alias("session_id"),
         "line_no",
         json_field_text(parsed_value, "t").alias("t"),
         json_field_text(parsed_value, "text").alias("text"),

@@ -10,12 +10,13 @@ twice. Undecodable documents go to a rejects table and do not stop the stream.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from questlog.functions.timecodes import bucket_start, interval_micros
-from questlog.operators.dashboard import SERVED_OUT, index_prepare
+from questlog.operators.dashboard import SERVED_OUT, events_over_time_by_risk, index_prepare
 from questlog.sources.topic import enriched_decode, message_rejects
 
 
@@ -23,6 +24,10 @@ from questlog.sources.topic import enriched_decode, message_rejects
 WHOLE_BATCH = {"numRows": str(2**31 - 32), "truncate": "false"}
 
 
+#: Earlier refreshes of a panel stay this long for those who are reading them.
+KEPT_REFRESHES = 12
+
+
 def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"processingTime": "0 seconds"}))
 
@@ -109,26 +114,30 @@ def live_dashboard(
     checkpoint: str,
     *,
     interval: str = "1 hour",
+    by: tuple[str, ...] = ("party_risk",),
     refresh: str = "5 seconds",
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Keep the risk-by-time panel current: counts per ingest-time bucket and
-    ``party_risk``, refreshed every ``refresh``.
+    ``party_risk`` (or the columns ``by``), refreshed every ``refresh``.
 
     The counts are a streaming aggregate whose state is checkpointed, so a
     restart continues them; every refresh writes the
-    complete counts so far, which never drop, as a new ``refresh=<batch>`` folder
-    (``read_panel`` reads the latest). Panels for the bucket totals, the
+    complete counts so far, which never drop, as a new ``refresh=<time>`` folder
+    (``read_panel`` reads the latest), and removes its own of a minute ago. Panels for the bucket totals, the
     risk split and the document count sum its rows.
     """
-    width = interval_micros(interval)
-    served = served_stream(enriched_stream).filter(F.col("ingest_time").isNotNull())
-    counts = served.groupBy(bucket_start(F.col("ingest_time"), width).alias("bucket_start"), "party_risk").agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    counts = events_over_time_by_risk(served_stream(enriched_stream), interval, by)
+    written: list[str] = []
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{panel.rstrip('/')}/refresh={batch_id}")
+        # Times order the refreshes of all queries, also of one with a new checkpoint.
+        written.append(f"{panel.rstrip('/')}/refresh={time.time_ns()}")
+        batch.write.parquet(written[-1])
+        if len(written) > KEPT_REFRESHES:
+            context = batch.sparkSession.sparkContext
+            old = context._jvm.org.apache.hadoop.fs.Path(written.pop(0))
+            old.getFileSystem(context._jsc.hadoopConfiguration()).delete(old, True)
 
     writer = (
         counts.writeStream.outputMode("complete")

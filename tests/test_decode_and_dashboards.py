@@ -107,6 +107,8 @@ def test_decode_sets_aside_what_is_not_one_object(spark):
         (folder.character_activity, dashboard.CHARACTER_ACTIVITY_SQL, None),
         (folder.session_risk_trend, dashboard.SESSION_RISK_TREND_SQL, None),
         (folder.retry_annotation_diff, replies.RETRY_DISAGREEMENTS_SQL, None),
+        (folder.session_recap, dashboard.SESSION_SCENES_SQL, None),
+        (folder.session_handover_gaps, messages.SESSION_GAPS_SQL, None),
     ],
 )
 def test_matches_reference_sql(spark, data_root, name, query, sql, columns):
@@ -140,3 +142,13 @@ def test_time_range_filter_bounds_are_inclusive(spark, data_root):
     lower = F.lit(now) - F.expr("INTERVAL 3 DAYS")
     expected = served.filter((F.col("ingest_time") >= lower) & (F.col("ingest_time") <= F.lit(now)))
     assert sorted(got.select("partition", "offset").collect()) == sorted(expected.select("partition", "offset").collect())
+
+
+def test_time_range_filter_opens_only_the_days_it_needs(spark, data_root, scratch):
+    table = os.path.join(scratch, "served")
+    folder.index_prepare(spark, os.path.join(data_root, "sf0.001")).write.partitionBy("ingest_date").parquet(table)
+    recent = dashboard.time_range_filter(spark.read.parquet(table))
+    plan = recent._jdf.queryExecution().executedPlan().toString()
+    filters = plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+    assert ">=" in filters and "<=" in filters
+    assert recent.count() > 0

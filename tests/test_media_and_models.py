@@ -1,4 +1,5 @@
 import json
+import os
 
 from questlog.models import HttpMessagesModel
 from questlog.operators.transcribe import clip_range, segments_to_utterances
@@ -54,3 +55,19 @@ def test_http_model_builds_the_request():
     assert sent["body"] == {"model": "small-model", "max_tokens": 400, "system": "istruzioni",
                             "messages": [{"role": "user", "content": "riga"}]}
     assert sent["timeout"] == 30.0 and sent["headers"]["content-type"] == "application/json"
+
+
+def test_a_transcriber_loads_once_per_worker(spark, scratch):
+    log = os.path.join(scratch, "loads")
+
+    def loader():
+        with open(log, "a") as out:
+            out.write(f"{os.getpid()}\n")
+        return lambda content, lang: [{"start": 0.0, "text": "ciao"}]
+
+    # Made-up contents, spread over more tasks than there are workers.
+    files = spark.range(40).selectExpr("cast(id AS string) AS path", "cast('x' AS binary) AS content").repartition(20)
+    assert media_transcribe(files, loader).filter("error IS NULL").count() == 40
+    with open(log) as lines:
+        workers = lines.read().split()
+    assert len(workers) == len(set(workers))

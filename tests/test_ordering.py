@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from questlog.operators.ordering import last_before, number_in_order, recent_context, running_count, running_sum
+from questlog.operators.ordering import last_before, number_in_order, recent_entries, running_count, running_sum
 
 
 def _rows(seed=3, n=400):
@@ -62,15 +62,21 @@ def test_last_before_finds_the_nearest_earlier_value(spark):
                 last = r[4]
 
 
-def test_recent_context_takes_the_previous_entries(spark):
+def test_recent_entries_takes_the_previous_rows(spark):
     rows = _rows(seed=9)
     df = spark.createDataFrame(rows, SCHEMA)
-    ranked = running_count(df, "s", ["p"], "o", "pos", block=5).withColumn("prev", F.col("pos") - 1)
-    out = recent_context(ranked, ["s", "p", "o"], "prev", ranked, "pos", "s", F.col("o"), n=5, out="ctx")
-    got = {(r.s, r.p, r.o): list(r.ctx) for r in out.collect()}
-    for session in _ordered(rows).values():
-        for i, r in enumerate(session):
-            assert got[r[:3]] == [x[2] for x in session[max(0, i - 5) : i]]
+    ranked = running_count(df, "s", ["p"], "o", "pos", block=5)
+    # Blocks smaller than the context, and larger ones.
+    for block in (3, 7):
+        out = recent_entries(ranked, ["s"], "pos", F.col("o"), 5, "ctx", block=block)
+        out = recent_entries(out, ["s"], "pos", F.col("o"), 5, "upto", inclusive=True, block=block)
+        found = out.collect()
+        assert len(found) == len(rows)
+        assert all(list(r.upto) == [*r.ctx, r.o][-5:] for r in found)
+        got = {(r.s, r.p, r.o): list(r.ctx) for r in found}
+        for session in _ordered(rows).values():
+            for i, r in enumerate(session):
+                assert got[r[:3]] == [x[2] for x in session[max(0, i - 5) : i]]
 
 
 def test_number_in_order_is_a_total_ranking(spark):

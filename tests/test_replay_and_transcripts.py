@@ -89,3 +89,11 @@ def test_event_envelope_and_publish(spark, scratch):
     assert all(r.k == 1 for r in per_session)
     ordered = back.filter("session_id = 's1'").orderBy("offset").collect()
     assert [r.seq for r in ordered] == [1, 2]
+
+
+def test_session_names_with_signs_read_back(spark, scratch):
+    names = ["sera 1", "città", "a:b", "50%", "x+y"]
+    utterances = spark.createDataFrame([(n, 1, "00:00:01", "ciao") for n in names], "session_id string, seq long, t string, text string")
+    out = os.path.join(scratch, "signs")
+    transcripts.transcript_write(utterances, out)
+    assert sorted(r.session_id for r in transcripts.read_written_transcripts(spark, out).collect()) == sorted(names)
