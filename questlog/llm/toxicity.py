@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,16 +23,18 @@ CODE = {c: i for i, c in enumerate(LETTERS, 1)}
 LEET = {"4": "a", "@": "a", "8": "b", "3": "e", "€": "e", "6": "g", "9": "g", "1": "il", "!": "i", "|": "il", "0": "o", "5": "s", "$": "s", "7": "t", "+": "t", "2": "z"}
 
 _SIGNS = re.escape("".join(LEET))
-#: Only these can be read in more than one way: a sign before a letter, a letter three times, single letters apart.
-DISGUISED = re.compile(rf"[{_SIGNS}][^\W\d_]|([^\W\d_])\1\1|(?<![^\W\d_])[^\W\d_](?:[-._*~/ ][^\W\d_]){{2,}}(?![^\W\d_])")
-TRIPLE = re.compile(r"(.)\1\1")
-#: Signs around a word that never stand for a letter of it.
-AROUND = ".,;:?!\"'()[]{}<>*#%&=_-/~`^"
+#: What can be read in more than one way: a sign that stands for a letter, a doubled letter, a gap inside.
+AMBIGUOUS = re.compile(rf"[{_SIGNS}]|([^\W\d_])\1|\w[-._*~/ ]+\w")
+#: Signs after a word that never stand for a letter of it.
+AFTER = ".,;:?!\"')]}>"
+#: Numbers, prices and dates, which mean what they say: no letters, but digits.
+NUMBER = re.compile(r"(?:[\W_]*\d)+[\W_]*")
 #: Two single letters in a row come before any longer run.
 SINGLES = re.compile(r" \S \S(?!\S)")
 SPACED = re.compile(r"(?<!\S)\S(?: \S){2,}(?!\S)")
 WORD = re.compile(r"[^\W\d_]+")
-#: Cost, in nats, of reading a sign as a letter, a sign or gap as a word's end, a doubled letter as meant.
+#: Cost, in nats, of reading a sign as a letter, a sign or gap as a word's end, a letter written twice as one or
+#: one written more often as two.
 SWAP, BREAK, TWICE = 1.0, 2.0, 1.5
 
 #: Letters of a word's start that count as a feature of their own.
@@ -47,22 +50,28 @@ class Restorer:
         two = (n.sum(0) + 5 * one) / (n.sum((0, 2))[:, None] + 5)
         self.cost = -np.log((n + 5 * two) / (n.sum(2)[:, :, None] + 5)).astype(np.float32)
 
-    def lattice(self, text: str) -> Iterator[list[tuple[str, float]]]:
-        """For each character its readings: a letter, a space or nothing, with their costs."""
+    def lattice(self, text: str, whole: bool = False) -> Iterator[list[tuple[str, float]]]:
+        """For each character its readings: a letter, a space or nothing, with their costs.
+
+        In a ``whole`` word neither signs nor gaps end it.
+        """
+        ends = [] if whole else [(" ", BREAK)]
         for i, c in enumerate(text):
             if c in LEET:
-                yield [*((x, SWAP) for x in LEET[c]), (" ", BREAK)]
+                yield [*((x, SWAP) for x in LEET[c]), *ends]
             elif not c.isalpha():
-                yield [("", SWAP), (" ", BREAK)] if c in "-._*~/ " else [(" ", 0.0)]
+                yield [("", SWAP), *ends] if c in "-._*~/ " else [(" ", 0.0)]
             elif text[i - 1 : i] != c:
                 yield [(c, 0.0)]
+            elif text[i - 2 : i] == c + c:
+                yield [("", 0.0)]
             else:
-                yield [("", 0.0)] if text[i - 2 : i] == c + c else [("", 0.0), (c, TWICE)]
+                yield [("", 0.0), (c, TWICE)] if text[i + 1 : i + 2] == c else [("", TWICE), (c, 0.0)]
 
-    def restore(self, text: str) -> str:
+    def restore(self, text: str, whole: bool = False) -> str:
         """The cheapest path through the lattice (Viterbi), in lower case."""
         best = {(0, 0): (0.0, None)}
-        for readings in self.lattice(text.lower()):
+        for readings in self.lattice(text.lower(), whole):
             after: dict = {}
             for (a, b), (cost, path) in best.items():
                 for letter, price in readings:
@@ -82,13 +91,18 @@ class Restorer:
         return "".join(reversed(letters))
 
     def words(self, token: str) -> list[str]:
-        """The words behind a token, and the stems of long ones."""
-        bare = token.strip(AROUND)
-        if bare.isalpha() and not TRIPLE.search(bare) and token[:1] not in LEET:
-            found = [bare]
-        else:
-            found = WORD.findall(self.restore(token) if DISGUISED.search(token) else token)
-        return found + [w[:STEM] + "*" for w in found if len(w) > STEM]
+        """The words of a token as written and as restored, and the stems of long ones.
+
+        A sign or gap may end a word or belong to it, as in "hat3", so both are tried.
+        """
+        found = WORD.findall(token)
+        if AMBIGUOUS.search(token) and not NUMBER.fullmatch(token):
+            found += WORD.findall(self.restore(token))
+            bare = token.rstrip(AFTER)
+            if not bare.isalpha() and AMBIGUOUS.search(bare):
+                joined = self.restore(bare, whole=True)
+                found += WORD.findall(joined) + WORD.findall(self.restore(joined))
+        return list(dict.fromkeys(found + [w[:STEM] + "*" for w in found if len(w) > STEM]))
 
     def tokens(self, text: str) -> list[str]:
         """Lower-case tokens of a text; letters spelled out with spaces make one token."""
@@ -152,10 +166,11 @@ def _word_counts(restorer: Restorer, known: set[str] | None):
     """Labelled texts of either kind that hold each word; only those of ``known``, if given."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words_of = lru_cache(1 << 16)(restorer.words)
         counts: dict[int, Counter] = {0: Counter(), 1: Counter()}
         for batch in batches:
             for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
-                words = {w for token in set(restorer.tokens(text or "")) for w in restorer.words(token)}
+                words = {w for token in set(restorer.tokens(text or "")) for w in words_of(token)}
                 counts[toxic].update(words if known is None else words & known)
         for toxic, found in counts.items():
             yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64()), pa.array([toxic] * len(found), pa.int32())], ["word", "n", "toxic"])

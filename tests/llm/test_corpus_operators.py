@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from sentencepiece import SentencePieceProcessor
@@ -149,6 +150,25 @@ def test_disguised_insults_are_caught_on_held_out_texts(spark):
     assert found[10_000] >= 0.3 and found[10_001] >= 0.3 and found[10_002] < 0.3
 
 
+def test_every_kind_of_disguise_is_undone():
+    # Made up for the test: plain words, then the same words in disguise.
+    plain = "the idiot will hate a loser and a moron as the lass will pass the good grass " * 40
+    sums = next(toxicity._trigrams([pa.record_batch({"text": [plain]})])).to_pydict()
+    trigrams = np.zeros(toxicity.SYMBOLS**3, np.int64)
+    trigrams[sums["i"]] = sums["n"]
+    restorer = toxicity.Restorer(trigrams)
+    disguised = {
+        "idiot": "idio7 idi07 idioot idi00t i.d.1.0.t !diot idiot! 1d1o7, idiiiot",
+        "hate": "hat3 h-a-t-e ha7e.",
+        "loser": "lo-ser l0o5er los3r!",
+        "moron": "morron mo.ron m0r0n",
+        "ass": "a55 a$$ ass @$$",
+    }
+    missed = [t for word, tokens in disguised.items() for t in tokens.split() if word not in restorer.words(t)]
+    assert not missed
+    assert "good" in restorer.words("good") and not restorer.words("455")
+
+
 def test_no_labels_give_no_opinion(spark):
     docs = table(spark, ODD)
     scorer = toxicity.fit_scorer(docs, table(spark, [], "doc_id bigint, toxic int"))
