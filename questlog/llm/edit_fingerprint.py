@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from questlog.llm.common import range_of, settled
+from questlog.llm.common import components, range_of, roots, settled, split_buckets, unite, whole_runs
 from questlog.session import ship_package
 
 SYMBOLS = np.frombuffer(b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz+-", np.uint8)
@@ -166,3 +166,68 @@ def fingerprint_edits(docs: DataFrame, *, stretches: int = 256, most_chars: int
     dealt = dealt.select("doc_id", "text", "to.*").repartition("stretch")
     dealt = dealt.sortWithinPartitions("stretch", "guest", F.col("doc_id").asc_nulls_first(), "text")
     return dealt.select("doc_id", "text", "guest").mapInArrow(_fingerprints(most_chars), SCHEMA)
+
+
+def _pairs(key: np.ndarray, most: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All pairs of rows with equal (sorted) keys, about ``most`` at a time."""
+    later = np.searchsorted(key, key, side="right") - np.arange(len(key)) - 1
+    total = np.cumsum(later)
+    low = 0
+    while low < len(key):
+        high = max(low + 1, int(np.searchsorted(total, total[low] - later[low] + most, side="right")))
+        n = later[low:high]
+        left = np.repeat(np.arange(low, low + len(n)), n)
+        yield left, left + 1 + np.arange(len(left)) - np.repeat(np.cumsum(n) - n, n)
+        low = high
+
+
+def _unpack(packed: pa.ChunkedArray) -> np.ndarray:
+    """The places of each fingerprint, from three bytes for every four of them."""
+    octets = np.frombuffer(b"".join(packed.to_pylist()), np.uint8).reshape(-1, 3).astype(np.uint32)
+    four = octets[:, :1] << 16 | octets[:, 1:2] << 8 | octets[:, 2:]
+    return (four >> np.array([18, 12, 6, 0], np.uint32) & 63).astype(np.uint8).reshape(-1, PLACES)
+
+
+def _links(least_likeness: float):
+    """Spanning trees of the near copies inside each run of equal keys."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_runs(batches, 1 << 16):
+            key, node, part, diagonal = (rows.column(c).to_numpy() for c in ("key", "node", "part", "diagonal"))
+            places, parent = _unpack(rows.column("packed")), np.arange(len(key))
+            for left, right in _pairs(key, 1 << 17):
+                # Pairs that are linked already need no comparison.
+                apart = (diagonal[left] | (part[left] != part[right])) & (roots(parent, left) != roots(parent, right))
+                left, right = left[apart], right[apart]
+                near = np.count_nonzero(places[left] == places[right], axis=1) >= least_likeness * PLACES
+                unite(parent, left[near], right[near])
+            top = roots(parent, parent)
+            low = top != np.arange(len(key))
+            yield pa.RecordBatch.from_arrays([pa.array(node[low]), pa.array(node[top[low]])], ["a", "b"])
+
+    return run
+
+
+def group_near_copies(prints: DataFrame, least_likeness: float = 0.5, *, block_rows: int = 4096) -> DataFrame:
+    """Add ``class_id`` to fingerprints (``doc_id, fingerprint`` and any others): the group of near copies.
+
+    Two texts are linked if their ``likeness`` is at least ``least_likeness``: they
+    share a whole band, and that share of all places. Equal fingerprints are merged
+    first; the rest meet in the buckets of all their bands. A bucket of over
+    ``block_rows`` fingerprints is compared block against block in tasks of their own;
+    no link is left out.
+
+    A class is named by the smallest id reachable over links. A row without an id gets
+    the class of its fingerprint, null if no row with an id has it.
+    """
+    ship_package(prints.sparkSession)
+    prints = settled(prints)
+    nodes = settled(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
+    bands = F.array(*[F.xxhash64(F.lit(i), F.substring("fingerprint", i + 1, BAND)) for i in range(0, PLACES, BAND)])
+    # The symbols are those of Base64 but for one; only empty texts have blanks.
+    packed = F.unbase64(F.translate("fingerprint", "-", "/")).alias("packed")
+    keyed = nodes.where("node is not null and fingerprint not like '.%'").select("node", packed, F.explode(bands).alias("bucket"))
+    keyed = split_buckets(keyed, block_rows).select("key", "node", "packed", "part", "diagonal")
+    reach = components(keyed.repartition("key").sortWithinPartitions("key").mapInArrow(_links(least_likeness), "a bigint, b bigint"))
+    classes = nodes.join(reach, "node", "left").select(F.col("fingerprint").alias("f"), F.coalesce("component", "node").alias("class_id"))
+    return prints.join(classes, F.col("fingerprint") == F.col("f")).select(*prints.columns, "class_id")

@@ -70,8 +70,8 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def edit_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of all documents, before and after an edit."""
-    return edit_fingerprint.fingerprint_edits(read_table(spark, folder, "documents"))
+    """Fingerprints of all documents, before and after an edit, and their groups of near copies."""
+    return edit_fingerprint.group_near_copies(edit_fingerprint.fingerprint_edits(read_table(spark, folder, "documents")))
 
 
 def training_mix(spark: SparkSession, folder: str) -> DataFrame:

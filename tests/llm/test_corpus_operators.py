@@ -189,6 +189,23 @@ def test_fingerprints_follow_edits(spark):
     assert some.near_edited.min() > 0.55 and some.near_next.mean() < 0.05
 
 
+def test_near_copies_by_edits_equal_brute_force(spark):
+    rows = list(enumerate(texts(150)))
+    for i in range(150, 400):
+        text = rows[i * 7 % 40][1]
+        rows.append((i, text[: len(text) * (i % 5 + 4) // 8] + rows[i % 150][1][:9]))
+    prints = edit_fingerprint.fingerprint_edits(table(spark, rows + ODD[:3] + ODD[5:6]), stretches=8).select("doc_id", "fingerprint")
+    prints = prints.where("doc_id is null or doc_id > 3").union(table(spark, [(900, "." * 128), (901, "." * 128)]))
+    symbols = {r["doc_id"]: np.frombuffer(r["fingerprint"].encode(), np.uint8) for r in prints.collect() if r["doc_id"] is not None}
+    links = [(a, b) for a in symbols for b in symbols if a < b and edit_fingerprint.likeness(symbols[a], symbols[b]) >= 0.5]
+    assert sum(b - a > 1 for a, b in links) > 300
+    top = smallest_reachable(symbols, links)
+    for size in (4096, 8):
+        found = edit_fingerprint.group_near_copies(prints, block_rows=size).collect()
+        assert len(found) == len(symbols) + 1
+        assert {r["doc_id"]: r["class_id"] for r in found if r["doc_id"] is not None} == top
+
+
 def test_the_mix_meets_its_targets(spark):
     rows = [(i, t, f"s{i % 5}" if i % 5 else None) for i, t in enumerate(texts(1500))] + [(None, None, None), (9000, "", "s1")]
     found = curriculum.mix_sources(table(spark, rows, "doc_id bigint, text string, source string")).toPandas()
