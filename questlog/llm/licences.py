@@ -11,18 +11,23 @@ from questlog.llm.licence_texts import KNOWN
 EQUIVALENT = [
     ("licen[cs]e(?=[sd]?\\b)", "license"),
     ("acknowledgement", "acknowledgment"),
-    ("non infringement", "noninfringement"),
-    ("sub license", "sublicense"),
+    ("non\\s+infringement", "noninfringement"),
+    ("sub\\s+license", "sublicense"),
     ("https\\b", "http"),
 ]
+#: A line that states who holds the copyright, not one where a sentence about copyright wraps.
+STATEMENT = (
+    r"(?m)^[^\p{L}\p{N}\n]*(?:\(c\)|©|copyright(?![^\p{L}\p{N}\n]*$)"
+    r"(?!\s+(?:notice|holder|owner|licen[cs]e|law|statement|interest|and|or|in|is|of)s?\b))[^\n]*$"
+)
 
 
 def canonical(text: Column) -> Column:
-    """Lower-case words with single spaces, line by line, without copyright lines.
+    """Lower-case words with single spaces, line by line, without copyright statements.
 
     Punctuation separates words; equivalent spellings become one.
     """
-    plain = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}\n]*(?:copyright|\(c\)|©)[^\n]*$", "")
+    plain = F.regexp_replace(F.lower(text), STATEMENT, "")
     plain = F.regexp_replace(plain, r"[^\p{L}\p{N}\n]+", " ")
     for spelling, word in EQUIVALENT:
         plain = F.regexp_replace(plain, spelling, word)
@@ -30,7 +35,7 @@ def canonical(text: Column) -> Column:
 
 
 def _lines(text: Column) -> Column:
-    return F.filter(F.transform(F.split(canonical(text), "\n"), F.trim), lambda line: line != "")
+    return F.filter(F.transform(F.split(canonical(text), "\n"), lambda line: F.trim(line)), lambda line: line != "")
 
 
 def find_licences(docs: DataFrame, known: list[tuple[str, str]] = KNOWN) -> DataFrame:

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import textwrap
 import zlib
 from collections import Counter
 
@@ -117,6 +118,18 @@ def test_licences_match_entire_texts_and_lines(spark):
     assert licences.find_licences(table(spark, [(1, british), (2, rows[1][1])])).orderBy("doc_id").collect()[0]["entire"] == "MIT"
 
 
+def rewrapped(text: str, width: int) -> str:
+    paragraphs = (" ".join(p.split()) for p in text.split("\n\n"))
+    return "\n\n".join(textwrap.fill(p, width, break_long_words=False) for p in paragraphs)
+
+
+def test_entire_licences_match_at_any_line_width(spark):
+    entire = [(name, text) for name, text in licences.KNOWN if "\n\n" in text]
+    cases = [(name, rewrapped(text, width)) for name, text in entire for width in (*range(35, 100, 3), 10**6)]
+    found = licences.find_licences(table(spark, [(i, text) for i, (_, text) in enumerate(cases)])).collect()
+    assert {r["doc_id"]: r["entire"] for r in found} == {i: name for i, (name, _) in enumerate(cases)}
+
+
 def test_each_speaker_is_the_assistant_once(spark):
     turns = [(1, i, "Gamemaster"[: 3 + i % 3], f"frase {i}") for i in range(150)] + [(1, -1, "system", "regole <|im_end|>"), (2, None, None, None)]
     found = dialogue.rotate_perspectives(table(spark, turns, "conv_id bigint, turn bigint, role string, text string"), turns_per_part=40).collect()
