@@ -1,5 +1,7 @@
 """Texts of common licences and of the notices that refer to one, as published."""
 
+from pathlib import Path
+
 MIT = """MIT License
 
 Copyright (c) <year> <holder>
@@ -66,6 +68,18 @@ OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE
 OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
 """
 
+#: The third clause names the holder of the copyright; ``licence_files`` has the one that names a university.
+BSD_3 = BSD_2.replace("BSD 2-Clause", "BSD 3-Clause").replace(
+    "\n\nTHIS SOFTWARE",
+    """
+
+3. Neither the name of the copyright holder nor the names of its contributors
+   may be used to endorse or promote products derived from this software
+   without specific prior written permission.
+
+THIS SOFTWARE""",
+)
+
 ZLIB = """zlib License
 
 Copyright (c) <year> <holder>
@@ -91,6 +105,7 @@ KNOWN = [
     ("MIT", MIT),
     ("ISC", ISC),
     ("BSD-2-Clause", BSD_2),
+    ("BSD-3-Clause", BSD_3),
     ("Zlib", ZLIB),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
@@ -104,3 +119,16 @@ KNOWN = [
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
 ]
+
+#: Ends the terms of some licences; advice on how to apply them may follow.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
+
+def long_texts() -> list[tuple[str, str]]:
+    """Names and texts of the licences in ``licence_files``, also as they are without what follows their terms."""
+    found = []
+    for file in sorted((Path(__file__).parent / "licence_files").glob("*.txt")):
+        text = file.read_text("utf-8")
+        terms, end, _ = text.partition(END_OF_TERMS)
+        found += [(file.stem, text), *([(file.stem, terms + end), (file.stem, terms)] if end else [])]
+    return found

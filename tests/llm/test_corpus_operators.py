@@ -124,7 +124,8 @@ def rewrapped(text: str, width: int) -> str:
 
 
 def test_entire_licences_match_at_any_line_width(spark):
-    entire = [(name, text) for name, text in licences.KNOWN if "\n\n" in text]
+    entire = [(name, text) for name, text in [*licences.KNOWN, *licences.long_texts()] if "\n\n" in text]
+    assert {"Apache-2.0", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0"} <= {name for name, _ in entire}
     cases = [(name, rewrapped(text, width)) for name, text in entire for width in (*range(35, 100, 3), 10**6)]
     found = licences.find_licences(table(spark, [(i, text) for i, (_, text) in enumerate(cases)])).collect()
     assert {r["doc_id"]: r["entire"] for r in found} == {i: name for i, (name, _) in enumerate(cases)}
