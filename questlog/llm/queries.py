@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from questlog.llm import curriculum, dialogue, edit_fingerprint, embedding_dedup, licences, sentencepiece_fst, sharding, simhash, toxicity, warc
+from questlog.llm import (
+    curriculum, dialogue, edit_fingerprint, embedding_dedup, fill_in_middle, licences, repeated_strings, sentencepiece_fst, sharding, simhash,
+    toxicity, warc, whitening,
+)
 from questlog.session import read_table, run_dir
 
 PIECES = "piece_bpe_32k.model"
@@ -83,3 +86,27 @@ def training_mix(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near copies among all documents."""
     return simhash.near_copies(read_table(spark, folder, "documents"), words=3, radius=3)
+
+
+def middle_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents rearranged so that their middle comes last, and whether they come back."""
+    found = fill_in_middle.rearrange_texts(read_table(spark, folder, "documents"), seed=1)
+    restored = fill_in_middle.restored_text(F.col("form"), F.col("output"))
+    digests = [F.sha2(c.cast("binary"), 256).alias(name) for c, name in ((F.col("output"), "output_sha256"), (restored, "restored_sha256"))]
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings along their four principal components; ``deviation`` is null where it is over 63 bits."""
+    found = whitening.whiten_embeddings(read_table(spark, folder, "embeddings"), 4)
+    deviation = F.col("deviation").try_cast("bigint").alias("deviation")
+    return found.select("vec_id", "component", "n", deviation, "whitened", "explained", "identity_error")
+
+
+def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the strings of 100 bytes that came before."""
+    found = repeated_strings.remove_repeats(read_table(spark, folder, "documents"), 100)
+    removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda total, span: total + span["stop"] - span["start"])
+    return found.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
