@@ -19,8 +19,10 @@ from questlog.llm.common import settled, whole_runs
 from questlog.session import ship_package
 
 ANCHOR = 32
-#: Bytes of text that a task works on at a time.
-STRETCH = 1 << 22
+#: Bytes of text that a task works on at a time; their hashes fit a processor's cache.
+STRETCH = 1 << 16
+#: Bytes of pieces that a task remembers, so as to send each of them once.
+REMEMBERED = 1 << 25
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -132,12 +134,13 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
 
 
 def _cut(batches: Iterable[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
-    """Pieces with repeated keys. What a lot of texts holds twice is sent once; later copies are spans without a piece.
+    """Pieces with repeated keys, for texts in the order of the corpus.
 
+    What a task still remembers is not sent again: later copies are spans without a piece.
     Windows with very frequent keys are pieces of their own, under the hash of all their bytes.
     """
+    seen, held = {}, 0
     for lot in stretches(_table_rows(batches, "doc", "twin", "wanted", "frequent", "text"), least):
-        lot.sort(key=lambda x: (x[0][:2], x[1]))
         data, lengths = _joined([text for _, _, text in lot])
         first, last, keys = pieces(data, lengths, least)
         wanted, frequent = (np.unique(np.array([k for row, _, _ in lot for k in row[i] or ()], np.int64)) for i in (2, 3))
@@ -155,7 +158,9 @@ def _cut(batches: Iterable[pa.RecordBatch], least: int) -> Iterator[pa.RecordBat
             first, last, keys = first[order], last[order], keys[order]
         texts = np.searchsorted(np.cumsum(lengths), first, side="right")
         before = np.cumsum(lengths) - lengths
-        whole, seen, out, again = data.tobytes(), {}, [], np.zeros(len(data) + 1, np.int64)
+        whole, out, again = data.tobytes(), [], np.zeros(len(data) + 1, np.int64)
+        if held > REMEMBERED:
+            seen, held = {}, 0
         for a, b, key, text in zip(first.tolist(), (last + least).tolist(), keys.tolist(), texts.tolist()):
             (doc, twin, *_), start, _ = lot[text]
             start += a - int(before[text])
@@ -163,6 +168,7 @@ def _cut(batches: Iterable[pa.RecordBatch], least: int) -> Iterator[pa.RecordBat
             earlier = seen.setdefault(piece, (doc, twin, start))
             if earlier == (doc, twin, start):
                 out.append((key, doc, twin, start, start + b - a, piece))
+                held += b - a
             else:
                 again[a] += 1
                 again[b] -= 1
@@ -218,19 +224,26 @@ def prefix_groups(symbols: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarr
     """
     order, n = rotation_order(symbols, least), len(symbols)
     transform = symbols[order - 1]
-    column = np.argsort(transform, kind="stable")
-    back, before, after = np.empty(n, np.int64), np.full(n, -1), np.full(n, n)
-    back[column] = np.arange(n)
-    same = transform[column[1:]] == transform[column[:-1]]
+    back = np.empty(n, np.int64)
+    back[np.argsort(transform, kind="stable")] = np.arange(n)
+    # Stretches of one symbol are looked at as a whole.
+    changes = np.append(True, transform[1:] != transform[:-1])
+    stretch, start = np.cumsum(changes) - 1, np.flatnonzero(changes)
+    end, symbol = np.append(start[1:], n) - 1, transform[start]
+    column = np.argsort(symbol, kind="stable")
+    before, after = np.full(len(start), -1), np.full(len(start), n)
+    same = symbol[column[1:]] == symbol[column[:-1]]
     before[column[1:][same]], after[column[:-1][same]] = column[:-1][same], column[1:][same]
     differs = np.zeros(n + 1, bool)
     differs[[0, n]] = True
     low, high = np.array([0]), np.array([n - 1])
     for _ in range(least):
-        size = high - low + 1
-        rows = np.repeat(low - np.cumsum(size) + size, size) + np.arange(size.sum())
-        first = np.sort(back[rows[before[rows] < np.repeat(low, size)]])
-        last = np.sort(back[rows[after[rows] > np.repeat(high, size)]])
+        from_, to = stretch[low], stretch[high]
+        size = to - from_ + 1
+        at = np.repeat(from_ - np.cumsum(size) + size, size) + np.arange(size.sum())
+        first, last = before[at] < np.repeat(from_, size), after[at] > np.repeat(to, size)
+        first = np.sort(back[np.maximum(start[at], np.repeat(low, size))[first]])
+        last = np.sort(back[np.minimum(end[at], np.repeat(high, size))[last]])
         new = ~differs[last + 1]
         low, high = first[new], last[new]
         differs[high + 1] = True
@@ -262,7 +275,8 @@ def repeated_windows(texts: list[bytes], places: np.ndarray, least: int) -> np.n
 
 def _compare(batches: Iterable[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
     """Spans of the pieces of each key that lie earlier in the corpus, too."""
-    for table in whole_runs(batches, 1 << 15):
+    small = (batch.slice(at, 1000) for batch in batches for at in range(0, batch.num_rows, 1000))
+    for table in whole_runs(small, 1000):
         rows = sorted(zip(*(table.column(c).to_pylist() for c in ("doc", "twin", "start", "stop", "piece", "key"))), key=lambda r: r[:3])
         out, seen, sizes = [], {}, {}
         for doc, twin, start, stop, piece, key in rows:
@@ -294,10 +308,10 @@ def _without(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, 500):
             some = batch.slice(at, 500)
-            texts, out = some.column("text").to_pylist(), []
-            for text, spans in zip(texts, some.column("found").to_pylist()):
+            out = []
+            for twin, text, spans in zip(*(some.column(c).to_pylist() for c in ("twin", "text", "found"))):
                 kept, merged, end = [], [], 0
-                for a, b in sorted((s["start"], s["stop"]) for s in spans or ()):
+                for a, b in sorted((s["start"], s["stop"]) for s in spans or () if s["twin"] == twin):
                     if merged and a <= end:
                         merged[-1]["stop"] = end = max(end, b)
                     else:
@@ -354,11 +368,12 @@ def remove_repeats(docs: DataFrame, least: int = 100, *, most_rows: int = 1 << 1
     keys = rows.select("doc", "text").mapInArrow(partial(_keys, least=least), "key bigint, doc bigint, n bigint")
     wanted = _repeated_keys(keys, most_rows)
 
-    # Both joins read the same shuffled texts.
+    # Both joins read the same shuffled texts. A fixed order makes a task that runs again send the same pieces.
     texts = rows.repartition("doc")
-    cut = texts.join(wanted.hint("shuffle_hash"), "doc").select("doc", "twin", "wanted", "frequent", "text")
+    cut = texts.join(wanted.hint("shuffle_hash"), "doc").sortWithinPartitions("doc", "twin")
+    cut = cut.select("doc_id", "doc", "twin", "wanted", "frequent", "text")
     found = cut.mapInArrow(partial(_cut, least=least), FOUND).repartition("key").sortWithinPartitions("key")
-    spans = found.mapInArrow(partial(_compare, least=least), FOUND).groupBy("doc", "twin").agg(F.collect_list(F.struct("start", "stop")).alias("found"))
-    return texts.join(spans.hint("shuffle_hash"), ["doc", "twin"], "left").select("doc_id", "text", "found").mapInArrow(
+    spans = found.mapInArrow(partial(_compare, least=least), FOUND).groupBy("doc").agg(F.collect_list(F.struct("twin", "start", "stop")).alias("found"))
+    return texts.join(spans.hint("shuffle_hash"), "doc", "left").select("doc_id", "twin", "text", "found").mapInArrow(
         _without, "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, stop: bigint>>, kept binary"
     )
