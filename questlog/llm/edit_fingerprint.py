@@ -7,11 +7,12 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from questlog.llm.common import components, range_of, roots, settled, split_buckets, unite, whole_runs
-from questlog.session import ship_package
+from questlog.session import materialize, ship_package
 
 SYMBOLS = np.frombuffer(b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz+-", np.uint8)
 #: Places sampled from a walk, and how many of them make a band.
@@ -107,7 +108,7 @@ SCHEMA = "doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint strin
 
 def _fingerprints(most_chars: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, texts, guests = [], [], []
+        ids, texts, guests, unpacker = [], [], [], zstandard.ZstdDecompressor()
 
         def out() -> pa.RecordBatch:
             types = [pa.int64(), *[pa.string()] * 3, *[pa.float64()] * 2]
@@ -117,7 +118,8 @@ def _fingerprints(most_chars: int):
 
         size = 0
         for batch in batches:
-            for i, text, guest in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "guest"))):
+            for i, packed, guest in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "packed", "guest"))):
+                text = unpacker.decompress(packed).decode()
                 ids.append(i)
                 texts.append(text)
                 guests.append(guest)
@@ -132,6 +134,14 @@ def _fingerprints(most_chars: int):
     return run
 
 
+def _packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts compressed for their way through the network."""
+    packer = zstandard.ZstdCompressor(3)
+    for batch in batches:
+        packed = pa.array([packer.compress(text.as_buffer()) for text in batch.column("text").cast(pa.binary())], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("key"), packed], ["doc_id", "key", "packed"])
+
+
 def fingerprint_edits(docs: DataFrame, *, stretches: int = 256, most_chars: int = 1 << 22) -> DataFrame:
     """Fingerprint every text (``doc_id, text``) before and after an edit.
 
@@ -139,8 +149,8 @@ def fingerprint_edits(docs: DataFrame, *, stretches: int = 256, most_chars: int
     such a way that a few insertions, deletions or changes leave most places equal;
     the fingerprint samples symbols at shared times of the walk. The edit replaces the
     last quarter of a text (rounded down) by as many first characters of the next
-    document's, or all it has. Documents follow by id, nulls first, then text; the
-    first comes after the last.
+    document's, or all it has. Documents follow by id, nulls first, then by a hash of the
+    text; the first comes after the last.
 
     Returns ``doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint``, and
     ``near_edited`` and ``near_next``: the ``likeness`` of the fingerprint to those of
@@ -161,11 +171,12 @@ def fingerprint_edits(docs: DataFrame, *, stretches: int = 256, most_chars: int
         before = F.when(order == row["first"], earlier["s"]).otherwise(before)
     own = F.struct(stretch.alias("stretch"), F.lit(False).alias("guest"))
     guest = F.when(before.isNotNull(), F.struct(before.alias("stretch"), F.lit(True).alias("guest")))
-    text = F.coalesce("text", F.lit("")).alias("text")
-    dealt = docs.select("doc_id", text, F.explode(F.array_compact(F.array(own, guest))).alias("to"))
-    dealt = dealt.select("doc_id", "text", "to.*").repartition("stretch")
-    dealt = dealt.sortWithinPartitions("stretch", "guest", F.col("doc_id").asc_nulls_first(), "text")
-    return dealt.select("doc_id", "text", "guest").mapInArrow(_fingerprints(most_chars), SCHEMA)
+    text = F.coalesce("text", F.lit(""))
+    packed = docs.select("doc_id", F.xxhash64(text).alias("key"), text.alias("text")).mapInArrow(_packed, "doc_id bigint, key bigint, packed binary")
+    dealt = packed.select("*", F.explode(F.array_compact(F.array(own, guest))).alias("to"))
+    dealt = dealt.select("doc_id", "key", "packed", "to.*").repartition("stretch")
+    dealt = dealt.sortWithinPartitions("stretch", "guest", F.col("doc_id").asc_nulls_first(), "key")
+    return dealt.select("doc_id", "packed", "guest").mapInArrow(_fingerprints(most_chars), SCHEMA)
 
 
 def _pairs(key: np.ndarray, most: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -221,13 +232,18 @@ def group_near_copies(prints: DataFrame, least_likeness: float = 0.5, *, block_r
     the class of its fingerprint, null if no row with an id has it.
     """
     ship_package(prints.sparkSession)
-    prints = settled(prints)
-    nodes = settled(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
+    prints = materialize(prints, "fingerprints")
+    nodes = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "nodes")
     bands = F.array(*[F.xxhash64(F.lit(i), F.substring("fingerprint", i + 1, BAND)) for i in range(0, PLACES, BAND)])
-    # The symbols are those of Base64 but for one; only empty texts have blanks.
-    packed = F.unbase64(F.translate("fingerprint", "-", "/")).alias("packed")
-    keyed = nodes.where("node is not null and fingerprint not like '.%'").select("node", packed, F.explode(bands).alias("bucket"))
-    keyed = split_buckets(keyed, block_rows).select("key", "node", "packed", "part", "diagonal")
+    # Only empty texts have blanks.
+    some = nodes.where("node is not null and fingerprint not like '.%'")
+    banded = some.select("node", F.explode(bands).alias("bucket"))
+    # Fingerprints go only where others do. No bucket has more than its band's share of all rows.
+    shared = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
+    keyed = split_buckets(settled(banded.join(shared, "bucket")), block_rows)
+    # The symbols are those of Base64 but for one.
+    packed = some.select("node", F.unbase64(F.translate("fingerprint", "-", "/")).alias("packed"))
+    keyed = keyed.join(packed, "node").select("key", "node", "packed", "part", "diagonal")
     reach = components(keyed.repartition("key").sortWithinPartitions("key").mapInArrow(_links(least_likeness), "a bigint, b bigint"))
     classes = nodes.join(reach, "node", "left").select(F.col("fingerprint").alias("f"), F.coalesce("component", "node").alias("class_id"))
     return prints.join(classes, F.col("fingerprint") == F.col("f")).select(*prints.columns, "class_id")

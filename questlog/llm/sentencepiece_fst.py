@@ -16,6 +16,8 @@ from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 from questlog.session import ship_package
 
 SPACE = "▁"
+#: Entries that each memory of a task may hold: about 20 MB, as only short texts are kept.
+REMEMBERED = 100_000
 UNIGRAM, BPE = 1, 2
 #: A word with the spaces before it.
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
@@ -183,7 +185,7 @@ class Transducer:
                 path.pop()
                 arcs = left.pop()
                 before, start = path[-1] if path else (0, 0)
-        if len(may_follow) > 400_000:
+        if len(may_follow) > REMEMBERED:
             may_follow.clear()
         return path
 
@@ -191,7 +193,7 @@ class Transducer:
     def remember(known: dict[str, bytes], text: str, ids: bytes) -> bytes:
         """Keep the ids of a short text for the next time."""
         if len(text) <= 32:
-            if len(known) > 400_000:
+            if len(known) > REMEMBERED:
                 known.clear()
             known[text] = ids
         return ids

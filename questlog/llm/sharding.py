@@ -22,7 +22,8 @@ def shard_by_size(
     sample of ``ranges * samples_per_range`` keys, drawn with chances in
     proportion to record size, gives the boundaries of the ranges. A text that
     fills much of the sample gets a range of its own, and every range that turns
-    out over twice the mean is subdivided by document. Running sums inside the
+    out over twice the mean is subdivided, by text or, where it holds one text only,
+    by document. Running sums inside the
     ranges, on top of the exact sizes of the ranges before, then cut the order
     into shards. Copies of one text stay in one shard unless together they hold
     more than ``whole_group`` of a shard.
@@ -40,22 +41,22 @@ def shard_by_size(
             F.xxhash64(text).alias("key"),
         )
     )
+    total = sized.agg(F.sum("size")).first()[0] or 0
     chance = (F.pmod(F.xxhash64("key", "doc_id", F.lit(1)), F.lit(1 << 40)) + 1) / float(1 << 40)
-    drawn = sized.orderBy(-F.log(chance) / F.col("size"), "key", "doc_id").limit(ranges * samples_per_range)
+    # That many keys are drawn on average, and no more if the table grows.
+    drawn = sized.where(-F.log(chance) / F.col("size") * max(1, total) < ranges * samples_per_range)
     sample = sorted(r["key"] for r in drawn.select("key").collect())
     heavy = [k for k, n in Counter(sample).items() if 2 * n > samples_per_range]
     splits = sorted({*sample[samples_per_range::samples_per_range], *heavy, *(k + 1 for k in heavy if k < 2**63 - 1)})
 
-    placed = sized.withColumn("range", range_of(F.col("key"), splits))
+    # Written out, so that later steps don't carry the long expression for the range.
+    ranged = settled(sized.withColumn("range", range_of(F.col("key"), splits)))
     # One row for each range: their number is bounded by the sample.
-    sizes = {r["range"]: r["n"] for r in placed.groupBy("range").agg(F.sum("size").alias("n")).collect()}
-    total = sum(sizes.values())
-    mean = max(1, total // ranges)
-    parts = F.lit(1)
-    for at, n in sizes.items():
-        if n > 2 * mean:
-            parts = F.when(F.col("range") == at, n // mean + 1).otherwise(parts)
-    placed = placed.withColumn("part", F.pmod(F.xxhash64("doc_id", "key", "size"), parts))
+    fill = ranged.groupBy("range").agg(F.sum("size").alias("filled"), (F.min("key") == F.max("key")).alias("one_text"))
+    mean = max(1, total // (len(splits) + 1))
+    parts = F.when(F.col("filled") > 2 * mean, F.floor(F.col("filled") / mean) + 1).otherwise(1)
+    share_by = F.when(F.col("one_text"), F.xxhash64("doc_id", "key", "size")).otherwise(F.xxhash64("key"))
+    placed = ranged.join(F.broadcast(fill), "range").withColumn("part", F.pmod(share_by, parts)).drop("filled", "one_text")
 
     totals = placed.groupBy("range", "part").agg(F.sum("size").alias("n_bytes"), F.count(F.lit(1)).alias("n_rows"))
     before = Window.orderBy("range", "part").rowsBetween(Window.unboundedPreceding, -1)

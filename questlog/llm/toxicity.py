@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from questlog.llm.common import settled
 from questlog.session import ship_package
 
 LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿœ"
@@ -227,7 +228,9 @@ def fit_scorer(docs: DataFrame, labels: DataFrame, *, most_rows: int = 20_000, l
     drawn = labels.where("toxic in (0, 1) and doc_id is not null").select(F.col("doc_id").alias("id"), F.col("toxic").cast("int").alias("toxic"))
     drawn = drawn.orderBy(F.xxhash64("id"), "id").limit(most_rows).toPandas()
     drawn = spark.createDataFrame(drawn.drop_duplicates("id"), "id bigint, toxic int")
-    rows = docs.join(F.broadcast(drawn), F.col("doc_id") == F.col("id")).select("text", "toxic")
+    drawn = drawn.select(F.col("id").alias("doc_id"), F.col("toxic").alias("label"))
+    # No more texts than labels drawn, unless ids repeat; read from the corpus once.
+    rows = settled(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", F.col("label").alias("toxic")))
 
     def counted(some: DataFrame, known: set[str] | None) -> DataFrame:
         return some.mapInArrow(_word_counts(restorer, known), "word string, n bigint, toxic int").groupBy("word").agg(F.sum("n").alias("n"))

@@ -60,6 +60,14 @@ def test_shards_are_even_and_gapless(spark):
         assert sorted(shard["slot"]) == list(range(len(shard)))
 
 
+@pytest.mark.parametrize("n", [2000, 4000])
+def test_copies_share_a_shard_in_small_tables_too(spark, n):
+    rows = [(i, f"{i // 3} " + "copied words " * (i // 3 % 9)) for i in range(n)]
+    found = sharding.shard_by_size(table(spark, rows), 10).toPandas()
+    assert len(found) == n and found.groupby("text_crc32")["shard"].nunique().max() == 1
+    assert found.groupby("shard")["size"].sum().max() < 1.2 * found["size"].sum() / 10
+
+
 def test_archives_give_every_page_back(spark, tmp_path):
     html = "<p>" + "parola " * 40
     rows = [(i, f"http://a/{i}", h) for i, h in enumerate([html, html, None, "", "kurz", "kurz", *texts(300)])]
