@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from questlog.functions.jsonvals import bracketed, is_json_object, json_field_text, json_roll, utf8_status
 from questlog.schemas import ENRICHED_FIELDS, TRANSPORT
+from questlog.session import ship_package
+from questlog.sources.topic_folder import TopicFolder
 
 EVENT_FIELDS = ["t", "text", "session_id", "campaign"]
 
@@ -125,11 +127,15 @@ def event_stream_source(
 
     With ``fmt="kafka"``, ``source`` is the topic and ``options`` must carry
     ``kafka.bootstrap.servers``; the cap is ``maxOffsetsPerTrigger`` and offsets are
-    checkpointed by the query. With a file format such as ``"parquet"``, ``source``
-    is a folder of topic-row files, each holding consecutive messages; the cap is
-    one file per micro-batch (write files of at most ``max_per_batch`` messages),
-    files are taken in modification-time order, and reading starts at the
-    earliest file.
+    checkpointed by the query. With ``fmt="topic_folder"``, ``source`` is a folder of
+    Parquet files with topic rows, and the same holds: at most ``max_per_batch`` messages
+    make a micro-batch, the checkpoint keeps message offsets, and ``starting="latest"``
+    skips what is there when the query first starts. Spark ends an ``availableNow`` run
+    of such a source after one micro-batch, so use another trigger to go through a backlog.
+
+    With a file format such as ``"parquet"``, Spark's file stream reads the folder from
+    its earliest file, in the order of modification times. It counts files, so with a cap
+    each micro-batch is one file; write files of at most ``max_per_batch`` messages.
     """
     options = dict(options or {})
     if fmt == "kafka":
@@ -141,11 +147,16 @@ def event_stream_source(
         if max_per_batch:
             reader = reader.option("maxOffsetsPerTrigger", max_per_batch)
         return reader.options(**options).load().select(*[f.name for f in TRANSPORT.fields])
+    if fmt == TopicFolder.name():
+        ship_package(spark)
+        spark.dataSource.register(TopicFolder)
+        reader = spark.readStream.format("topic_folder").option("starting", starting).option("max_per_batch", max_per_batch or 0)
+        return reader.options(**options).load(source)
+    if starting != "earliest":
+        raise ValueError("a file stream is read from the earliest file; use topic_folder to start at the latest message")
     reader = spark.readStream.format(fmt).schema(TRANSPORT)
     if max_per_batch:
         reader = reader.option("maxFilesPerTrigger", 1)
-    if starting != "earliest":
-        raise ValueError("a file topic is read from the earliest file")
     return reader.options(**options).load(source)
 
 
