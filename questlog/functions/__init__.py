@@ -1,9 +1,9 @@
 """Column expressions shared by the operators. All run JVM-side, with no Python UDF."""
 
 from questlog.functions.jsonvals import (
-    json_field_text,
-    json_roll,
-    one_json_value,
+    integer_text,
+    is_json,
+    json_object,
     utf8_status,
 )
 from questlog.functions.text import first_code_points, strip_space, words
@@ -17,11 +17,11 @@ from questlog.functions.timecodes import (
 
 __all__ = [
     "first_code_points",
+    "integer_text",
+    "is_json",
     "iso_instant",
-    "json_field_text",
-    "json_roll",
+    "json_object",
     "offset_to_seconds",
-    "one_json_value",
     "seconds_to_offset",
     "strip_space",
     "utc_date",

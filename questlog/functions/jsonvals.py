@@ -1,14 +1,16 @@
-"""Typing loosely-structured JSON values with Spark's variant type.
+"""Typing loosely-structured JSON values.
 
 Producers write JSON by hand, so a field may be missing, an explicit null, a
-string, or any other JSON value. ``from_json`` would merge missing with null and
-accept single quotes, so values are parsed with ``try_parse_json`` instead.
+string, or any other JSON value, and a key may come twice. Fields are read as the
+text they have in the message, not as values that are written out again.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INTEGER_SCHEMAS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def utf8_status(value: Column) -> tuple[Column, Column]:
@@ -17,52 +19,42 @@ def utf8_status(value: Column) -> tuple[Column, Column]:
     return text, F.is_valid_utf8(text)
 
 
-def bracketed(text: Column) -> Column:
-    """``text`` in brackets, or null when it closes the bracket itself.
+def is_json(text: Column) -> Column:
+    """Whether text holds exactly one JSON value, with or without white space around it.
 
-    Text that is valid both in brackets and as a member of an object holds no closing
-    sign of its own; only text with a bracket after a brace needs the second parse.
+    Spark's parser ignores what follows a value. In brackets, such a rest is an error or
+    a second element, unless it closes the bracket itself; then it is an error in braces.
     """
-    closes = text.rlike(r"\}\s*\]") & F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNull()
-    return F.when(~F.coalesce(closes, F.lit(False)), F.concat(F.lit("["), text, F.lit("]")))
-
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", _STRICT)
+    member = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v string", _STRICT)
+    closes = text.contains("]") & member["v"].isNull()
+    return F.coalesce((F.size(listed) == 1) & ~closes, F.lit(False))
 
-def one_json_value(text: Column) -> tuple[Column, Column]:
-    """Parse text holding exactly one JSON value, allowing surrounding whitespace.
 
-    Returns ``(value, parsed)``. ``try_parse_json`` alone stops after the first
-    value and ignores what follows, so ``{"a":1} {"b":2}`` would pass; wrapping the
-    text in brackets turns trailing content into a syntax error or a second array
-    element, both of which are rejected here.
-    """
-    wrapped = F.try_parse_json(bracketed(text))
-    first = F.try_variant_get(wrapped, "$[0]", "variant")
-    second = F.try_variant_get(wrapped, "$[1]", "variant")
-    parsed = first.isNotNull() & second.isNull()
-    return F.when(parsed, first), F.coalesce(parsed, F.lit(False))
+def starts_object(text: Column) -> Column:
+    return text.rlike(r"^[ \t\r\n]*\{")
 
 
-def is_json_object(value: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(value).startswith("OBJECT"), F.lit(False))
+def _as_written(text: Column, name: str, value: Column) -> Column:
+    """``value``, with the digits it has in ``text`` where it is a number with a fraction or exponent."""
+    written = F.regexp_extract_all(text, F.lit(rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    same = F.filter(written, lambda x: x.try_cast("double") == value.try_cast("double"))
+    return F.when(value.rlike(r"^-?[0-9.]+(E-?[0-9]+)?\z") & value.contains("."), F.coalesce(F.try_element_at(same, F.lit(-1)), value)).otherwise(value)
 
 
-def json_field_text(obj: Column, key: str) -> Column:
-    """A JSON string as is, any other value as compact JSON text, missing or null as null."""
-    return F.try_variant_get(obj, f"$.{key}", "string")
+def json_object(text: Column, fields: Sequence[str]) -> Column:
+    """The ``fields`` of a JSON object as a struct of texts; of a repeated key the last value counts.
 
-
-def json_field_missing(obj: Column, key: str) -> Column:
-    return F.try_variant_get(obj, f"$.{key}", "variant").isNull()
+    A JSON string is taken as is, any other value as compact JSON text, missing or null
+    as null. ``text`` must hold one JSON object. Numbers inside nested values are in
+    their shortest form.
+    """
+    schema = ", ".join(f"`{name}` string" for name in fields)
+    # The lambda keeps the parse from being repeated for each field.
+    parsed = F.transform(F.array(F.from_json(text, schema, _STRICT)), lambda o: F.struct(*[_as_written(text, n, o[n]).alias(n) for n in fields]))
+    return F.get(parsed, F.lit(0))
 
 
-def json_roll(obj: Column, key: str = "roll") -> Column:
-    """An integer: a JSON number with no fraction or exponent, or a string of an
-    optional sign and ASCII digits, within INT range; anything else is null."""
-    element = F.try_variant_get(obj, f"$.{key}", "variant")
-    schema = F.schema_of_variant(element)
-    as_text = F.try_variant_get(element, "$", "string")
-    return (
-        F.when(schema.isin(_INTEGER_SCHEMAS), as_text.try_cast("int"))
-        .when((schema == "STRING") & as_text.rlike(r"^[+-]?[0-9]+\z"), as_text.try_cast("int"))
-        .cast("int")
-    )
+def integer_text(text: Column) -> Column:
+    """An optional sign and ASCII digits within INT range as an integer, anything else as null."""
+    return F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("int")).cast("int")

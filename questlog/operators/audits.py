@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from questlog.functions.jsonvals import json_field_missing
+from questlog.functions.jsonvals import json_object
 from questlog.functions.text import strip_space
 from questlog.functions.timecodes import bucket_start, utc_date
 from questlog.operators.ordering import number_in_order
@@ -133,39 +133,36 @@ def model_cost_per_session(calls: DataFrame, price_in: float, price_out: float)
     return per_session.withColumn("cost", cost.cast("double"))
 
 
-def _audit_field(obj, name: str, valid) -> DataFrame:
-    element = F.try_variant_get(obj, f"$.{name}", "variant")
-    text = F.when(json_field_missing(obj, name), F.lit("missing")).otherwise(F.to_json(element))
-    return F.when(~valid, text)
-
-
 def annotation_domain_audit(feed: DataFrame) -> DataFrame:
     """Counts of stored values outside the asked-for domains of ``party_risk``,
-    ``roll_type`` and ``roll``, as compact JSON text (``missing`` for absent keys)."""
-    objects = classify_messages(feed).filter(F.col("reason").isNull()).select("_obj")
-    obj = F.col("_obj")
-
-    def text_of(name):
-        return F.try_variant_get(obj, f"$.{name}", "variant")
-
-    def string_in(name, allowed):
-        element = text_of(name)
-        return (F.schema_of_variant(element) == "STRING") & F.try_variant_get(element, "$", "string").isin(allowed)
-
-    roll = text_of("roll")
-    roll_schema = F.schema_of_variant(roll)
-    roll_valid = roll.isNotNull() & (
-        F.is_variant_null(roll)
-        | roll_schema.isin("TINYINT", "SMALLINT", "INT", "BIGINT")
-        | roll_schema.rlike(r"^DECIMAL\(\d+,0\)$")
-    )
-    checks = [
-        ("party_risk", F.coalesce(string_in("party_risk", RISK_VALUES), F.lit(False))),
-        ("roll_type", F.coalesce(string_in("roll_type", ROLL_TYPE_VALUES), F.lit(False))),
-        ("roll", F.coalesce(roll_valid, F.lit(False))),
-    ]
+    ``roll_type`` and ``roll``, as compact JSON text (``missing`` for absent keys).
+
+    A roll is in its domain if it is null or a number without fraction or exponent.
+    """
+    text = F.col("value").cast("string")
+    objects = classify_messages(feed).filter(F.col("reason").isNull())
+    objects = objects.select(json_object(text, ["party_risk", "roll_type", "roll"]).alias("_written"), F.try_parse_json(text).alias("_obj"))
+
+    def element(name):
+        return F.try_variant_get("_obj", f"$.{name}", "variant")
+
+    def is_string(name):
+        return F.coalesce(F.schema_of_variant(element(name)) == "STRING", F.lit(False))
+
+    def written(name):
+        return F.col(f"_written.{name}")
+
+    def outside(name, valid):
+        # Numbers keep their digits; strings get their quotes back.
+        shown = F.when(is_string(name), F.to_json(element(name))).otherwise(F.coalesce(written(name), F.lit("null")))
+        value = F.when(element(name).isNull(), F.lit("missing")).otherwise(shown)
+        return F.struct(F.lit(name).alias("field"), F.when(~F.coalesce(valid, F.lit(False)), value).alias("value"))
+
+    whole = ~is_string("roll") & written("roll").rlike(r"^-?[0-9]+\z")
     stacked = F.array(
-        *[F.struct(F.lit(name).alias("field"), _audit_field(obj, name, valid).alias("value")) for name, valid in checks]
+        outside("party_risk", is_string("party_risk") & written("party_risk").isin(RISK_VALUES)),
+        outside("roll_type", is_string("roll_type") & written("roll_type").isin(ROLL_TYPE_VALUES)),
+        outside("roll", F.is_variant_null(element("roll")) | whole),
     )
     exploded = objects.select(F.explode(stacked).alias("_a")).select("_a.field", "_a.value")
     return exploded.filter(F.col("value").isNotNull()).groupBy("field", "value").agg(F.count(F.lit(1)).alias("n"))

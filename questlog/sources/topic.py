@@ -7,10 +7,12 @@ producers, so decoding types every field and sets aside what is not one object.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from questlog.functions.jsonvals import bracketed, is_json_object, json_field_text, json_roll, utf8_status
+from questlog.functions.jsonvals import integer_text, is_json, json_object, starts_object, utf8_status
 from questlog.schemas import ENRICHED_FIELDS, TRANSPORT
 from questlog.session import ship_package
 from questlog.sources.topic_folder import TopicFolder
@@ -18,32 +20,24 @@ from questlog.sources.topic_folder import TopicFolder
 EVENT_FIELDS = ["t", "text", "session_id", "campaign"]
 
 
-def classify_messages(raw: DataFrame) -> DataFrame:
-    """Every raw row with ``_obj`` (its JSON object or null) and ``reason`` (null when decodable).
+def classify_messages(raw: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
+    """Every raw row with ``reason`` (null when it is one JSON object) and ``_obj``, the texts of its ``fields``.
 
     Each step is a column of its own, so the JSON text is parsed once per row:
     projections that would repeat a parse are not merged by the optimizer, and a
     filter on ``reason`` reads the projected columns instead of parsing again.
     """
     text, valid = utf8_status(F.col("value"))
-    staged = raw.withColumn("_valid", valid).withColumn(
-        "_wrapped", F.try_parse_json(bracketed(F.when(F.col("_valid"), text)))
-    )
-    staged = staged.withColumn("_first", F.try_variant_get("_wrapped", "$[0]", "variant")).withColumn(
-        "_more", F.try_variant_get("_wrapped", "$[1]", "variant").isNotNull()
-    )
-    staged = staged.withColumn("_is_object", is_json_object(F.col("_first")))
-    parsed = F.col("_first").isNotNull() & ~F.col("_more")
+    staged = raw.withColumn("_text", F.when(valid, text))
+    staged = staged.withColumn("_json", F.col("_text").isNotNull() & is_json(F.col("_text")))
     reason = (
         F.when(F.col("value").isNull(), F.lit("null"))
-        .when(~F.col("_valid") | ~parsed, F.lit("not_json"))
-        .when(~F.col("_is_object"), F.lit("not_object"))
+        .when(~F.col("_json"), F.lit("not_json"))
+        .when(~starts_object(F.col("_text")), F.lit("not_object"))
     )
     staged = staged.withColumn("reason", reason)
-    staged = staged.withColumn("_obj", F.when(F.col("reason").isNull(), F.col("_first"))).drop(
-        "_valid", "_wrapped", "_first", "_more", "_is_object"
-    )
-    return _after_parse(staged)
+    found = json_object(F.col("_text"), fields) if fields else F.lit(None)
+    return _after_parse(staged.withColumn("_obj", F.when(F.col("reason").isNull(), found)).drop("_text", "_json"))
 
 
 def _after_parse(df: DataFrame) -> DataFrame:
@@ -63,18 +57,17 @@ def event_decode(raw: DataFrame) -> DataFrame:
     the model). Text is not trimmed. Messages that are not one JSON object are left
     out; ``message_rejects`` lists them. The topic position and timestamp are kept.
     """
-    classified = classify_messages(raw).filter(F.col("reason").isNull())
-    obj = F.col("_obj")
+    classified = classify_messages(raw, EVENT_FIELDS).filter(F.col("reason").isNull())
     return classified.select(
         "topic",
         "partition",
         "offset",
         "timestamp",
         "key",
-        json_field_text(obj, "t").alias("t"),
-        F.coalesce(json_field_text(obj, "text"), F.lit("")).alias("text"),
-        json_field_text(obj, "session_id").alias("session_id"),
-        json_field_text(obj, "campaign").alias("campaign"),
+        F.col("_obj.t").alias("t"),
+        F.coalesce("_obj.text", F.lit("")).alias("text"),
+        F.col("_obj.session_id").alias("session_id"),
+        F.col("_obj.campaign").alias("campaign"),
     )
 
 
@@ -102,14 +95,10 @@ def enriched_decode(feed: DataFrame, keep_reason: bool = False) -> DataFrame:
     ``roll`` is typed as an integer or null. Undecodable messages are dropped
     unless ``keep_reason`` is set, in which case every row comes back with ``reason``.
     """
-    classified = classify_messages(feed)
+    classified = classify_messages(feed, ENRICHED_FIELDS)
     if not keep_reason:
         classified = classified.filter(F.col("reason").isNull())
-    obj = F.col("_obj")
-    fields = [
-        (json_roll(obj) if name == "roll" else json_field_text(obj, name)).alias(name)
-        for name in ENRICHED_FIELDS
-    ]
+    fields = [(integer_text(F.col("_obj.roll")) if name == "roll" else F.col(f"_obj.{name}")).alias(name) for name in ENRICHED_FIELDS]
     extra = [F.col("reason")] if keep_reason else []
     return classified.select("topic", "partition", "offset", "timestamp", *fields, *extra)
 

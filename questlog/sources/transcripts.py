@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from questlog.functions.jsonvals import is_json_object, json_field_text, one_json_value
+from questlog.functions.jsonvals import is_json, json_object, starts_object
 from questlog.functions.text import strip_space
 from questlog.functions.timecodes import offset_to_seconds
 from questlog.operators.ordering import last_before, running_count
@@ -48,13 +48,12 @@ def read_transcript_files(spark: SparkSession, path: str) -> DataFrame:
 
 def _classified_lines(lines: DataFrame) -> DataFrame:
     cleaned = strip_space(F.regexp_replace(F.col("line"), _LEADING_BOM, ""))
-    parsed_value, parsed = one_json_value(F.regexp_replace(F.col("line"), _LEADING_BOM, ""))
-    is_object = parsed & is_json_object(parsed_value)
+    text = F.regexp_replace(F.col("line"), _LEADING_BOM, "")
     return lines.select(
         "*",
         session_of_path(F.col("path")).alias("session_id"),
         (cleaned == "").alias("_blank"),
-        F.when(is_object, parsed_value).alias("_obj"),
+        F.when(starts_object(text) & is_json(text), json_object(text, ["t", "text"])).alias("_obj"),
     )
 
 
@@ -75,8 +74,8 @@ def transcript_scan(lines: DataFrame, with_rejects: bool = False) -> DataFrame:
         "seq",
         "path",
         "line_no",
-        json_field_text(F.col("_obj"), "t").alias("t"),
-        json_field_text(F.col("_obj"), "text").alias("text"),
+        F.col("_obj.t").alias("t"),
+        F.col("_obj.text").alias("text"),
     )
     if not with_rejects:
         return utterances
@@ -90,9 +89,9 @@ def transcript_profile(lines: DataFrame) -> DataFrame:
     """Per file: lines, blanks, rejects, repeated lines, backward times, overlong texts."""
     classified = _classified_lines(lines)
     obj = F.col("_obj")
-    seconds = offset_to_seconds(json_field_text(obj, "t"))
+    seconds = offset_to_seconds(obj["t"])
     staged = classified.withColumn("_s", F.when(obj.isNotNull(), seconds)).withColumn(
-        "_len", F.when(obj.isNotNull(), F.length(json_field_text(obj, "text")))
+        "_len", F.when(obj.isNotNull(), F.length(obj["text"]))
     )
     staged = last_before(staged, "path", [], "line_no", F.col("line"), "_prev_line")
     staged = last_before(staged, "path", [], "line_no", F.col("_s"), "_prev_s")
@@ -128,13 +127,13 @@ def transcript_write(utterances: DataFrame, path: str, session: str = "session_i
 def read_written_transcripts(spark: SparkSession, path: str) -> DataFrame:
     """Read back files written by ``transcript_write`` as ``(session_id, line_no, t, text)``."""
     lines = read_transcript_files(spark, path)
-    parsed_value, _ = one_json_value(F.col("line"))
-    return lines.select(
+    written = lines.withColumn("_obj", json_object(F.col("line"), ["t", "text"]))
+    return written.select(
         # Folder names escape characters of their own, such as colons.
         _unescaped(session_of_path(F.col("path"))).alias("session_id"),
         "line_no",
-        json_field_text(parsed_value, "t").alias("t"),
-        json_field_text(parsed_value, "text").alias("text"),
+        F.col("_obj.t").alias("t"),
+        F.col("_obj.text").alias("text"),
     )
 
 
