@@ -31,6 +31,7 @@ from questlog.session import ship_package
 from questlog.tasks import TABLETOP, Task
 
 FOLD_FIELDS = ["context", "reply", *[f.name for f in ANNOTATION.fields]]
+_NOT_ASKED = {f.name: None for f in ANNOTATION.fields}
 
 
 def _call(model: Model, task: Task, context: list[dict], text: str) -> tuple[str | None, dict]:
@@ -60,26 +61,36 @@ def _fold_schema(carry: StructType) -> StructType:
     )
 
 
-def _fold_run(model: Model, task: Task, n: int, recent: list, ts: list, texts: list) -> tuple[list, list]:
-    """Fold one run of consecutive rows of a session, starting from ``recent``."""
+def _fold_run(
+    model: Model, task: Task, n: int, recent: list, ts: list, texts: list, verdicts: list
+) -> tuple[list, list]:
+    """Fold one run of consecutive rows of a session, starting from ``recent``.
+
+    Rows with a verdict are not asked about; they only take part in the context.
+    """
     recent = deque(recent, maxlen=n)
     rows = []
-    for t, text in zip(ts, texts):
+    for t, text, verdict in zip(ts, texts, verdicts):
         t = t if isinstance(t, str) else None
         text = text if isinstance(text, str) else ""
-        context = list(recent)
-        reply, result = _call(model, task, context, text)
+        if verdict is None:
+            context = list(recent)
+            reply, result = _call(model, task, context, text)
+        else:
+            context, reply, result = None, None, {**_NOT_ASKED, "kept": bool(verdict)}
         rows.append({"context": context, "reply": reply, **result})
         if result["kept"]:
             recent.append({"t": t, "text": text})
     return rows, list(recent)
 
 
-def _session_key(value):
+def _or_none(value):
     return None if value is None or (isinstance(value, float) and pd.isna(value)) else value
 
 
-def _make_fold(model: Model, task: Task, n: int, session: str, carry_names: list[str], concurrency: int):
+def _make_fold(
+    model: Model, task: Task, n: int, session: str, carry_names: list[str], concurrency: int, verdict: str | None
+):
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from concurrent.futures import ThreadPoolExecutor
 
@@ -87,8 +98,9 @@ def _make_fold(model: Model, task: Task, n: int, session: str, carry_names: list
         carried_key, carried = marker, []
         with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
             for batch in batches:
-                keys = [_session_key(k) for k in batch[session].tolist()]
+                keys = [_or_none(k) for k in batch[session].tolist()]
                 ts, texts = batch["t"].tolist(), batch["text"].tolist()
+                verdicts = [_or_none(v) for v in batch[verdict].tolist()] if verdict else [None] * len(keys)
                 # Runs of consecutive rows of one session; only the first run can
                 # continue the session that ended the previous batch.
                 bounds = [i for i in range(1, len(keys)) if keys[i] != keys[i - 1]]
@@ -96,7 +108,8 @@ def _make_fold(model: Model, task: Task, n: int, session: str, carry_names: list
                 futures = []
                 for start, end in zip(starts, ends):
                     initial = carried if (start == 0 and carried_key is not marker and keys[0] == carried_key) else []
-                    futures.append(pool.submit(_fold_run, model, task, n, initial, ts[start:end], texts[start:end]))
+                    rows_of_run = (ts[start:end], texts[start:end], verdicts[start:end])
+                    futures.append(pool.submit(_fold_run, model, task, n, initial, *rows_of_run))
                 rows = []
                 for future in futures:
                     run_rows, last_context = future.result()
@@ -125,6 +138,7 @@ def model_enrich(
     carry: Sequence[str] = (),
     partitions: int | None = None,
     concurrency: int = 8,
+    verdict: str | None = None,
 ) -> DataFrame:
     """Annotate every event with exactly one model call.
 
@@ -142,15 +156,22 @@ def model_enrich(
     of calls a task keeps in flight: with kept context, different sessions in
     one task are folded concurrently while each session stays strictly serial;
     with seen context, any rows may be in flight together.
+
+    ``verdict`` names a boolean column of verdicts that are known already, for kept
+    context only. Where it is not null the model is not called: the row counts as
+    kept or dropped for later contexts and comes back with that ``kept`` and nulls
+    for ``context``, ``reply`` and the annotation.
     """
     ship_package(events.sparkSession)
     keys = [session, *order]
-    names = list(dict.fromkeys([*keys, *carry]))
+    names = list(dict.fromkeys([*keys, *carry, *([verdict] if verdict else [])]))
     spark = events.sparkSession
     partitions = partitions or max(
         int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
     )
     if context == "seen":
+        if verdict is not None:
+            raise ValueError("known verdicts matter only to kept context")
         return _enrich_seen(events, model, task, n, session, list(order), names, partitions, concurrency)
     if context != "kept":
         raise ValueError("context must be 'kept' or 'seen'")
@@ -159,7 +180,7 @@ def model_enrich(
     parted = base.repartition(partitions, session).sortWithinPartitions(
         *[F.col(c).asc_nulls_first() for c in keys]
     )
-    return parted.mapInPandas(_make_fold(model, task, n, session, names, concurrency), _fold_schema(carry_schema))
+    return parted.mapInPandas(_make_fold(model, task, n, session, names, concurrency, verdict), _fold_schema(carry_schema))
 
 
 def _enrich_seen(events, model, task, n, session, order, names, partitions, concurrency) -> DataFrame:

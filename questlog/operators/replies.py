@@ -223,6 +223,44 @@ def latest_call(calls: DataFrame) -> DataFrame:
     return best.select("topic", "partition", "offset", F.col("_best.call_id").alias("call_id"))
 
 
+def stored_answers(calls: DataFrame) -> DataFrame:
+    """The answer on record of every message that has one: ``topic, partition, offset, answer``.
+
+    That is the latest call (``requested_at``, ties to the larger ``call_id``) whose
+    reply can be read, whatever failed after it. ``answer`` holds ``kept``, the
+    annotation fields and ``answered_at``, request time plus latency.
+    """
+    readable = reply_parse(calls).filter(F.col("p_error").isNull())
+    fields = [F.col("p_" + name).alias(name) for name in ("kept", *ANNOTATION_FIELDS)]
+    answer = F.struct(*fields, call_clock().alias("answered_at"))
+    return readable.groupBy("topic", "partition", "offset").agg(
+        F.max_by(answer, F.struct("requested_at", "call_id")).alias("answer")
+    )
+
+
+def model_switch_compare(annotated: DataFrame, answers: DataFrame) -> DataFrame:
+    """How often a candidate model's annotations differ from the answers on record.
+
+    ``annotated`` is ``model_enrich`` output that carries ``topic``, ``answers`` is
+    ``stored_answers`` output; messages without an answer are not compared. One row
+    per ``field``, ``stored`` and ``candidate`` value, with the number ``n`` of messages.
+    Verdicts are ``kept``, ``dropped`` or, where the candidate gave no readable reply,
+    ``failed``. Risk and roll type are compared where both kept the message.
+    """
+    def verdict(kept: Column) -> Column:
+        return F.when(kept, "kept").otherwise("dropped")
+
+    failed = F.col("error").isNotNull()
+    both_kept = F.col("kept") & F.col("answer.kept") & ~failed
+    pairs = [F.struct(F.lit("verdict").alias("field"), verdict(F.col("answer.kept")).alias("stored"),
+                      F.when(failed, "failed").otherwise(verdict(F.col("kept"))).alias("candidate"))]
+    more = [F.struct(F.lit(name).alias("field"), F.col("answer")[name].alias("stored"), F.col(name).alias("candidate"))
+            for name in ("party_risk", "roll_type")]
+    compared = annotated.join(answers, ["topic", "partition", "offset"])
+    listed = compared.select(F.inline(F.when(both_kept, F.array(*pairs, *more)).otherwise(F.array(*pairs))))
+    return listed.groupBy("field", "stored", "candidate").agg(F.count(F.lit(1)).alias("n"))
+
+
 # Reference SQL (DuckDB, tables registered as views by name) ---------------------
 # A reply is cut from its first '{' to its last '}', must be one JSON object, and
 # a repeated key takes its last value (json_keys and '$.*' keep every key in order).
@@ -312,6 +350,11 @@ _LATEST_CALLS = """latest_calls AS (
   QUALIFY row_number() OVER (PARTITION BY topic, "partition", "offset" ORDER BY requested_at DESC, call_id DESC) = 1
 ),"""
 
+# The latest readable reply of every message that has one.
+STORED_ANSWERS_SQL = f"""WITH {_DISTINCT_CALLS}{_parsed_calls_sql('distinct_calls')}
+SELECT *, requested_at + to_milliseconds(latency_ms) AS answered_at FROM parsed WHERE p_error IS NULL
+QUALIFY row_number() OVER (PARTITION BY topic, "partition", "offset" ORDER BY requested_at DESC, call_id DESC) = 1"""
+
 # Every distinct logged call's reply typed, or its parse error.
 TYPED_REPLIES_SQL = f"""WITH {_DISTINCT_CALLS}{_parsed_calls_sql('distinct_calls')}
 SELECT call_id, p_error AS error, p_kept AS kept, p_character AS "character", p_action AS action, p_roll AS roll,

@@ -156,3 +156,15 @@ SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY position)
        regexp_extract(out_path, 'session_id=([^/]*)', 1) AS session_id, t, text
 FROM clipped
 """
+
+# Sentences of the transcript that is written for each output path, paths ranked in order.
+WRITTEN_SENTENCES_SQL = _clipped_sql() + """,
+winners AS (
+  SELECT request_id, out_path, dense_rank() OVER (ORDER BY out_path) AS path_rank FROM bounds
+  WHERE start_s IS NOT NULL AND end_s IS NOT NULL AND source IN (SELECT path FROM d)
+  QUALIFY row_number() OVER (PARTITION BY out_path ORDER BY requested_at DESC, request_id DESC) = 1
+)
+SELECT request_id, path_rank, row_number() OVER (PARTITION BY request_id ORDER BY position) AS seq,
+       regexp_extract(out_path, 'session_id=([^/]*)', 1) AS session_id, t, text
+FROM clipped JOIN winners USING (request_id, out_path)
+"""

@@ -204,6 +204,21 @@ def model_enrich_seen(spark: SparkSession, folder: str, model: Model | None = No
     return annotated.select(*ENRICH_OUT)
 
 
+def enrichment_backfill(
+    spark: SparkSession, folder: str, table: str | None = None, model: Model | None = None
+) -> DataFrame:
+    """Enriched events with the model asked only where no stored answer can be used,
+    written to ``table`` and read back."""
+    table = table or run_dir(spark, "enrichment-backfill")
+    return jobs.enrichment_backfill(_raw(spark, folder), _calls(spark, folder), model or KeywordModel(), table)
+
+
+def model_switch_compare(spark: SparkSession, folder: str, candidate: Model | None = None) -> DataFrame:
+    """A candidate model's annotations counted against the answers on record."""
+    annotated = fold(_decoded(spark, folder), candidate or KeywordModel(), TABLETOP, carry=["topic"])
+    return replies.model_switch_compare(annotated, replies.stored_answers(_calls(spark, folder)))
+
+
 # Served documents --------------------------------------------------------------
 
 
@@ -413,31 +428,48 @@ def clip_range(spark: SparkSession, folder: str, rebase: bool = True) -> DataFra
 
 
 def transcription_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Requested recordings transcribed, clipped and written as JSON Lines transcripts."""
+    """Requested recordings transcribed, clipped and written as JSON Lines transcripts to
+    ``out``; failed requests with their reasons go to ``<out>-failed``."""
     out = out or run_dir(spark, "transcription")
     requests = read_table(use_utc(spark), folder, "transcribe_requests")
-    rows, _ = jobs.transcription_job(requests, _recordings(spark, folder), out)
+    rows, failures = jobs.transcription_job(requests, _recordings(spark, folder), out)
+    failures.write.mode("overwrite").json(out.rstrip("/") + "-failed")
     return rows.select("request_id", "seq", "session_id", "t", "text")
 
 
+def recording_to_events(
+    spark: SparkSession, folder: str, out: str | None = None, model: Model | None = None
+) -> DataFrame:
+    """Requested recordings turned into enriched events; transcripts are written to
+    ``out``, failed requests with their reasons beside it, to ``<out>-failed``."""
+    out = out or run_dir(spark, "recording-events")
+    requests = read_table(use_utc(spark), folder, "transcribe_requests")
+    events, failures = jobs.recording_to_events(
+        requests, _recordings(spark, folder), _catalog(spark, folder), model or KeywordModel(), out
+    )
+    failures.write.mode("overwrite").json(out.rstrip("/") + "-failed")
+    return events
+
+
 # Reference SQL (DuckDB) for the fold with the keyword model --------------------
 # With ``KeywordModel`` a sentence is kept exactly when it holds an ASCII number,
 # so the kept context can be stated as a join on ranks of kept sentences.
 
 
-def _keyword_fold_sql(context: str) -> str:
-    from questlog.sources.topic import DECODED_EVENTS_SQL
+_HAS_NUMBER = "regexp_extract(text, '[0-9]+') <> ''"
 
+
+def _keyword_fold_sql(context: str, events: str = topic.DECODED_EVENTS_SQL, kept: str = _HAS_NUMBER) -> str:
     source_rank, target_rank, sources = (
         ("kpos", "kept_before", "ranked WHERE kept") if context == "kept" else ("pos", "pos - 1", "ranked")
     )
     return f"""
-WITH decoded AS ({DECODED_EVENTS_SQL}),
+WITH decoded AS ({events}),
 ranked AS (
   SELECT *, regexp_extract(text, '[0-9]+') AS num,
-         regexp_extract(text, '[0-9]+') <> '' AS kept,
+         {kept} AS kept,
          row_number() OVER (PARTITION BY session_id ORDER BY "partition", "offset") AS pos,
-         count(*) FILTER (WHERE regexp_extract(text, '[0-9]+') <> '') OVER (PARTITION BY session_id
+         count(*) FILTER (WHERE {kept}) OVER (PARTITION BY session_id
            ORDER BY "partition", "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS kpos_incl
   FROM decoded
 ),
@@ -498,6 +530,56 @@ SELECT *, CAST(ingest_ts AS TIMESTAMPTZ) AS ingest_time, CAST(timezone('UTC', CA
 FROM e"""
 
 
+def _backfilled_sql() -> str:
+    events = f"""
+SELECT d.*, a.p_kept AS stored_kept FROM ({topic.decoded_events_sql(("topic",))}) d
+LEFT JOIN ({replies.STORED_ANSWERS_SQL}) a USING (topic, "partition", "offset")"""
+    merged = ", ".join(
+        f'CASE WHEN a.call_id IS NULL THEN f."{name}" ELSE a."p_{name}" END AS "{name}"' for name in ANNOTATION_OUT[2:]
+    )
+    return f"""WITH fold AS ({_keyword_fold_sql('kept', events, f"coalesce(stored_kept, {_HAS_NUMBER})")})
+SELECT f."partition", f."offset", t AS event_time, f.session_id, campaign, text AS raw_text, {merged},
+       strftime(timezone('UTC', coalesce(a.answered_at, f.timestamp)), '%Y-%m-%dT%H:%M:%S.%fZ') AS ingest_ts,
+       a.call_id IS NULL AS asked
+FROM fold f LEFT JOIN ({replies.STORED_ANSWERS_SQL}) a ON f."partition" = a."partition" AND f."offset" = a."offset"
+WHERE f.kept"""
+
+
+# Stored answers where there are any, the keyword model's annotations elsewhere.
+BACKFILLED_EVENTS_SQL = _backfilled_sql()
+
+# The keyword model's annotations counted against the stored answers.
+MODEL_DIFFERENCES_SQL = f"""
+WITH fold AS ({_keyword_fold_sql('kept')}),
+compared AS (
+  SELECT f.*, a.p_kept, a.p_party_risk, a.p_roll_type, f.error IS NULL AND f.kept AND a.p_kept AS both_kept
+  FROM fold f JOIN ({replies.STORED_ANSWERS_SQL}) a ON f."partition" = a."partition" AND f."offset" = a."offset"
+), pairs AS (
+  SELECT 'verdict' AS field, CASE WHEN p_kept THEN 'kept' ELSE 'dropped' END AS stored,
+         CASE WHEN error IS NOT NULL THEN 'failed' WHEN kept THEN 'kept' ELSE 'dropped' END AS candidate
+  FROM compared
+  UNION ALL SELECT 'party_risk', p_party_risk, party_risk FROM compared WHERE both_kept
+  UNION ALL SELECT 'roll_type', p_roll_type, roll_type FROM compared WHERE both_kept
+)
+SELECT field, stored, candidate, count(*) AS n FROM pairs GROUP BY ALL"""
+
+
+def _recorded_events_sql() -> str:
+    sentences = transcribe.WRITTEN_SENTENCES_SQL
+    events = f"""
+SELECT path_rank AS "partition", seq AS "offset", NULL::TIMESTAMPTZ AS timestamp, t, text, s.session_id, campaign
+FROM ({sentences}) s LEFT JOIN session_catalog c ON s.session_id = c.session_id"""
+    return f"""WITH fold AS ({_keyword_fold_sql('kept', events)})
+SELECT s.request_id, s.seq, f.t AS event_time, f.session_id, campaign, f.text AS raw_text, "character", action, roll,
+       roll_type, party_risk, dm_hint
+FROM fold f JOIN ({sentences}) s ON f."partition" = s.path_rank AND f."offset" = s.seq
+WHERE kept"""
+
+
+# Written transcripts of requested recordings annotated by the keyword model, without ``ingest_ts``.
+RECORDED_EVENTS_SQL = _recorded_events_sql()
+
+
 # Further serving and audit queries ----------------------------------------------
 
 

@@ -5,6 +5,8 @@
 * ``enrich_batch``: decoded events → model fold → chatter filter → enriched records.
 * ``serving_rebuild``: every raw message → one clean served table, from scratch.
 * ``stored_reply_reprocess_job``: enriched records rebuilt from logged replies.
+* ``enrichment_backfill``: the same, with the model asked where no reply can be used.
+* ``recording_to_events``: requested media → transcripts → enriched records.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from questlog.operators.dashboard import SERVED_OUT, index_prepare
 from questlog.operators.enrich import model_enrich
 from questlog.operators.ordering import running_count
 from questlog.operators.transcribe import clip_bounds, clip_range, segments_to_utterances
+from questlog.schemas import ANNOTATION_FIELDS
 from questlog.session import materialize
 from questlog.sources import publish, transcripts
 from questlog.sources.media import Loader, media_transcribe, recognizer_json_loader
@@ -102,6 +105,32 @@ def stored_reply_reprocess_job(raw: DataFrame, calls: DataFrame, table: str) ->
     return raw.sparkSession.read.parquet(table)
 
 
+def enrichment_backfill(
+    raw: DataFrame, calls: DataFrame, model: Model, table: str, *, task: Task = TABLETOP, n: int = 5
+) -> DataFrame:
+    """Repair the enriched records after an outage: ask the model only about messages
+    without a usable stored answer, and keep all other annotations.
+
+    A new call's context is the ``n`` messages kept before it in its session, by a
+    stored answer or by a new call. ``asked`` tells the new annotations; they are
+    stamped with the message's time, stored ones with the time of their answer. The
+    records replace what ``table`` held, and are returned as written.
+    """
+    known = event_decode(raw).join(replies.stored_answers(calls), ["topic", "partition", "offset"], "left")
+    known = known.select("*", "answer.*").withColumnRenamed("kept", "verdict")
+    stored = {name: f"stored_{name}" for name in ANNOTATION_FIELDS}
+    carried = ["timestamp", "t", "text", "campaign", "answered_at", *stored.values()]
+    annotated = model_enrich(known.withColumnsRenamed(stored), model, task, n=n, carry=carried, verdict="verdict")
+    asked = F.col("verdict").isNull()
+    merged = annotated.withColumns(
+        {name: F.when(asked, F.col(name)).otherwise(F.col(old)) for name, old in stored.items()}
+    )
+    clock = F.when(asked, F.col("timestamp")).otherwise(F.col("answered_at"))
+    enriched = replies.enriched_project(replies.relevance_filter(merged), clock).withColumn("asked", asked)
+    enriched.select("partition", "offset", *ENRICHED_COLUMNS, "asked").write.mode("overwrite").parquet(table)
+    return raw.sparkSession.read.parquet(table)
+
+
 def transcription_job(
     requests: DataFrame,
     media: DataFrame,
@@ -114,10 +143,10 @@ def transcription_job(
     Lines transcript per output path.
 
     Returns ``(rows, failures)``: one row per kept utterance per request
-    (``request_id, seq, session_id, t, text``) and one row per failed request with
-    its reason. When requests share an output path the latest ``requested_at``
-    (ties to the larger ``request_id``) is the one written. Files are written
-    under ``out_root/session_id=<id>/``.
+    (``request_id, seq, session_id, t, text, out_path, written``) and one row per failed
+    request with its reason. When requests share an output path the latest
+    ``requested_at`` (ties to the larger ``request_id``) is the one ``written``. Files are
+    written under ``out_root/session_id=<id>/out_path=<path>/``.
     """
     wanted = media.join(requests.select(F.col("source").alias("path")).distinct(), "path", "left_semi")
     # Written once: the files, rows and failures below would each transcribe again.
@@ -139,21 +168,44 @@ def transcription_job(
     good = status.filter(F.col("reason").isNull()).select("request_id", "source", "clip_start", "clip_end", "out_path", "requested_at")
     clipped = clip_range(utterances, good, rebase=True)
     numbered = running_count(clipped, "request_id", [], "position", "seq")
-    rows = numbered.join(good.select("request_id", "out_path", "requested_at"), "request_id").select(
+    winners = good.groupBy("out_path").agg(F.max(F.struct("requested_at", "request_id"))["request_id"].alias("_winner"))
+    rows = numbered.join(good.select("request_id", "out_path").join(winners, "out_path"), "request_id").select(
         "request_id",
         "seq",
         transcripts.session_of_path(F.col("out_path")).alias("session_id"),
         "t",
         "text",
         "out_path",
-        "requested_at",
-    )
-    winners = good.groupBy("out_path").agg(F.max(F.struct("requested_at", "request_id")).alias("_w")).select(
-        F.col("_w.request_id").alias("request_id")
+        (F.col("request_id") == F.col("_winner")).alias("written"),
     )
-    written = rows.join(winners, "request_id", "left_semi")
-    transcripts.transcript_write(written, out_root)
-    return rows.drop("out_path", "requested_at"), failures
+    rows = materialize(rows, "transcribed-requests")
+    transcripts.transcript_write(rows.filter("written"), out_root, files=("session_id", "out_path"))
+    return rows, failures
+
+
+def recording_to_events(
+    requests: DataFrame,
+    media: DataFrame,
+    catalog: DataFrame,
+    model: Model,
+    out_root: str,
+    *,
+    loader: Loader = recognizer_json_loader,
+    lang: str = "it",
+    task: Task = TABLETOP,
+) -> tuple[DataFrame, DataFrame]:
+    """Requested recordings to enriched records in one run: transcribe, clip, write the
+    transcripts, add campaigns, ask the model once per sentence and drop chatter.
+
+    Only the transcript that is written for an output path gives events. A session
+    with several paths takes them in path order and keeps one context through all.
+    Returns ``(events, failures)``, the failures as ``transcription_job`` reports them.
+    """
+    rows, failures = transcription_job(requests, media, out_root, loader=loader, lang=lang)
+    campaigns = catalog.select("session_id", "campaign")
+    sentences = rows.filter("written").join(campaigns, "session_id", "left")
+    events = enrich_batch(sentences, model, task=task, order=("out_path", "seq"), carry=("request_id",))
+    return events.select("request_id", "seq", *ENRICHED_COLUMNS), failures
 
 
 def transcript_replay_job(
@@ -170,6 +222,8 @@ def transcript_replay_job(
     envelopes = replay.event_envelope(utterances, catalog)
     scheduled = replay.replay_schedule(envelopes, catalog)
     published = publish.event_publish(scheduled, sink, kafka=kafka)
+    if kafka is None:
+        published = lines.sparkSession.read.parquet(sink)
     rows = scheduled.join(published.select("session_id", "seq", "key", "value"), ["session_id", "seq"])
     return rows.select("session_id", "seq", "t", "text", "campaign", "wait_s", "release_s", "key", "value"), rejects
 

@@ -7,6 +7,8 @@ the same scan serves files on disk and tables that already hold their lines.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,20 +108,25 @@ def transcript_profile(lines: DataFrame) -> DataFrame:
     )
 
 
-def transcript_write(utterances: DataFrame, path: str, session: str = "session_id", order: str = "seq") -> None:
-    """Write ``{t, text}`` JSON Lines, one file per session under ``session_id=<id>``,
-    in ``order``, replacing earlier output. Nulls are written out, non-ASCII is
-    left unescaped, and the text is UTF-8."""
+def transcript_write(
+    utterances: DataFrame, path: str, order: str = "seq", *, files: Sequence[str] = ("session_id",)
+) -> None:
+    """Write ``{t, text}`` JSON Lines in ``order``, replacing earlier output.
+
+    Rows that agree in the ``files`` columns make one file, in folders named after
+    them: one file per session by default, under ``session_id=<id>``. Nulls are written
+    out, non-ASCII is left unescaped, and the text is UTF-8.
+    """
     (
-        utterances.select(session, order, "t", "text")
-        .repartition(session)
-        .sortWithinPartitions(session, order)
+        utterances.select(*files, order, "t", "text")
+        .repartition(*files)
+        .sortWithinPartitions(*files, order)
         .drop(order)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .option("ignoreNullFields", "false")
         .option("encoding", "UTF-8")
-        .partitionBy(session)
+        .partitionBy(*files)
         .json(path)
     )
 
