@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from questlog.models import KeywordModel, Model
-from questlog.operators import audits, dashboard, messages, replay, replies, transcribe
+from questlog.operators import audits, characters, dashboard, messages, replay, replies, transcribe
 from questlog.operators.enrich import model_enrich as fold
 from questlog.plans import jobs
 from questlog.session import read_table, run_dir, use_utc
@@ -588,6 +588,11 @@ def character_activity(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.character_activity(_served(spark, folder))
 
 
+def character_name_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Served documents with one name for all misheard spellings of a character."""
+    return characters.character_name_merge(_served(spark, folder))
+
+
 def session_risk_trend(spark: SparkSession, folder: str, window_s: int = 600) -> DataFrame:
     """Per session and game-time window: documents and the high-risk share."""
     return dashboard.session_risk_trend(_served(spark, folder), window_s)
