@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from questlog.llm.common import settled
+from questlog.operators.components import settled
 
 #: Weights of the sources in code point order, repeated from the start.
 WEIGHTS = (5, 2, 1)

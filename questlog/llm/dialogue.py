@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from questlog.llm.common import settled
+from questlog.operators.components import settled
 from questlog.operators.ordering import number_in_order
 
 #: Turns of these roles instruct every speaker; nobody is trained to write them.

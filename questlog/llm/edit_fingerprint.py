@@ -11,7 +11,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from questlog.llm.common import components, range_of, roots, settled, split_buckets, unite, whole_runs
+from questlog.llm.common import range_of, split_buckets, whole_runs
+from questlog.operators.components import components, roots, settled, unite
 from questlog.session import materialize, ship_package
 
 SYMBOLS = np.frombuffer(b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz+-", np.uint8)

@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from questlog.llm.common import components, roots, settled, split_buckets, unite, whole_runs
+from questlog.llm.common import split_buckets, whole_runs
+from questlog.operators.components import components, roots, settled, unite
 from questlog.session import ship_package
 
 

@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from questlog.llm.common import settled, whole_runs
+from questlog.llm.common import whole_runs
+from questlog.operators.components import settled
 from questlog.session import ship_package
 
 ANCHOR = 32

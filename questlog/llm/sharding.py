@@ -7,7 +7,8 @@ from collections import Counter
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from questlog.llm.common import range_of, settled
+from questlog.llm.common import range_of
+from questlog.operators.components import settled
 
 #: Bytes that a record takes besides its text.
 RECORD_BYTES = 16

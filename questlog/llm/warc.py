@@ -14,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from questlog.llm.common import settled
+from questlog.operators.components import settled
 from questlog.session import ship_package
 
 #: The skippable frame in which an archive carries its dictionary.
