@@ -127,7 +127,7 @@ def in_training_order(docs: DataFrame, placed: DataFrame) -> DataFrame:
     Documents without words are never read. Rows that share an id are read
     together at each of its positions.
     """
-    when = placed.where(F.size("positions") > 0).select(F.col("doc_id").alias("_id"), F.col("positions").alias("_at"))
-    when = when.dropDuplicates(["_id"])
-    joined = docs.join(when, F.col("doc_id").eqNullSafe(F.col("_id")))
-    return joined.withColumn("_at", F.explode("_at")).orderBy("_at", "_id").select(*[docs[c] for c in docs.columns])
+    when = placed.where(F.size("positions") > 0).select(F.col("doc_id").alias("id"), "positions").dropDuplicates(["id"])
+    rows = docs.select("doc_id", F.struct(*[docs[c] for c in docs.columns]).alias("row"))
+    rows = rows.join(when, F.col("doc_id").eqNullSafe(F.col("id")))
+    return rows.select("id", "row", F.explode("positions").alias("at")).orderBy("at", "id").select("row.*")

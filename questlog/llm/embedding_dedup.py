@@ -128,6 +128,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.98, *, tables: int = 10, b
     (whether that is its own). Rows that repeat an id and vector count as copies.
     """
     ship_package(vectors.sparkSession)
+    vectors = vectors.select("vec_id", "embedding", "label")
     good = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)) & ~F.isnan(x))
     good &= F.exists("embedding", lambda x: x != 0) & F.col("label").isNotNull() & F.col("vec_id").isNotNull()
     usable = vectors.where(good).withColumn("embedding", F.col("embedding").cast("array<double>"))

@@ -61,12 +61,16 @@ def record(row: dict, date: str) -> bytes:
     return "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
-def train(records: list[bytes], size: int) -> zstandard.ZstdCompressionDict | None:
-    """A dictionary from records spread over the archive, about 50 times its size; none if they are too few."""
-    step = max(1, sum(map(len, records)) // (50 * size))
+def train(records: list[bytes], size: int, piece: int = 4096) -> zstandard.ZstdCompressionDict | None:
+    """A dictionary of at most ``size`` bytes, from pieces of all records; none if they are too few.
+
+    The pieces are spread evenly over the archive and make up about 50 times ``size``.
+    """
+    total = sum(map(len, records))
+    pieces = [r[at : at + piece] for r in records for at in range(0, len(r), piece)]
     try:
-        return zstandard.train_dictionary(size, records[::step], k=256, d=8)
-    except zstandard.ZstdError:
+        return zstandard.train_dictionary(min(size, total // 8), pieces[:: max(1, total // (50 * size))], k=256, d=8)
+    except (zstandard.ZstdError, ValueError):
         return None
 
 
@@ -129,6 +133,8 @@ def write_archives(marked: DataFrame, folder: str, date: str, *, archive_bytes:
         yield pa.RecordBatch.from_pydict({"n": pa.array([n], pa.int64())})
 
     ship_package(marked.sparkSession)
+    store, root = fs.FileSystem.from_uri(folder)
+    store.create_dir(root)  # also without pages, so that it can be read
     rows = marked.select("page_id", "url", "payload", "payload_digest", "refers_to")
     rows.sortWithinPartitions("page_id", "payload_digest").mapInArrow(run, "n bigint").agg(F.sum("n")).collect()
 
