@@ -245,6 +245,8 @@ def group_near_copies(prints: DataFrame, least_likeness: float = 0.5, *, block_r
     # The symbols are those of Base64 but for one.
     packed = some.select("node", F.unbase64(F.translate("fingerprint", "-", "/")).alias("packed"))
     keyed = keyed.join(packed, "node").select("key", "node", "packed", "part", "diagonal")
-    reach = components(keyed.repartition("key").sortWithinPartitions("key").mapInArrow(_links(least_likeness), "a bigint, b bigint"))
+    links = keyed.repartition("key").sortWithinPartitions("key").mapInArrow(_links(least_likeness), "a bigint, b bigint")
+    # Written first, so that no task runs two Python workers at once.
+    reach = components(settled(links))
     classes = nodes.join(reach, "node", "left").select(F.col("fingerprint").alias("f"), F.coalesce("component", "node").alias("class_id"))
     return prints.join(classes, F.col("fingerprint") == F.col("f")).select(*prints.columns, "class_id")

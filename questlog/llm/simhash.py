@@ -87,7 +87,7 @@ def _pairs_within(key: np.ndarray, bits: np.ndarray, part: np.ndarray, diagonal:
     filled = np.bitwise_or.reduceat(np.uint64(1) << lane, starts)
     # Each row meets the columns of its run from its own on.
     later = column[run + 1] - at
-    step = max(1, 4_000_000 // max(1, int(later.max(initial=1))))
+    step = max(1, 1_000_000 // max(1, int(later.max(initial=1))))
     for low in range(0, len(rows), step):
         n = later[low : low + step]
         row = np.repeat(rows[low : low + step], n)
@@ -114,7 +114,7 @@ def _links(radius: int):
     """Spanning trees of the links inside each run of equal keys."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in whole_runs(batches, 1 << 18):
+        for rows in whole_runs(batches, 1 << 16):
             columns = [rows.column(c).to_numpy() for c in ("key", "node", "bits", "part", "diagonal")]
             shared = np.append(columns[0][1:] == columns[0][:-1], False)
             shared[1:] |= shared[:-1]
@@ -159,7 +159,8 @@ def near_copies(
     keyed = nodes.where("node is not null").select("node", "bits", F.explode(buckets).alias("bucket"))
     keyed = split_buckets(keyed, block_rows).select("key", "node", "bits", "part", "diagonal")
     links = keyed.repartition("key").sortWithinPartitions("key").mapInArrow(_links(radius), "a bigint, b bigint")
-    reach = components(links)
+    # Written first, so that no task runs two Python workers at once.
+    reach = components(settled(links))
     classes = nodes.join(reach, "node", "left").select(F.col("bits").alias("b"), F.coalesce("component", "node").alias("component_id"))
     return marked.join(classes, F.col("bits") == F.col("b")).select(
         "doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id"

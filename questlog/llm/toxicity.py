@@ -280,7 +280,9 @@ def keep_clean(docs: DataFrame, scorer: Scorer, least_score: float) -> DataFrame
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon = scorer.lexicon()
         for batch in batches:
-            found = [scorer.features(lexicon, text.as_py() or "") for text in batch.column("text")]
-            yield batch.filter(pa.array(scorer.score(np.stack(found)) < least_score)) if found else batch
+            for at in range(0, batch.num_rows, 1000):  # small batches keep the way back short of memory
+                some = batch.slice(at, 1000)
+                found = [scorer.features(lexicon, text.as_py() or "") for text in some.column("text")]
+                yield some.filter(pa.array(scorer.score(np.stack(found)) < least_score))
 
     return docs.mapInArrow(run, docs.schema)
