@@ -6,11 +6,12 @@ release time from the start, at the session's replay speed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from questlog.functions.timecodes import offset_to_seconds
-from questlog.operators.ordering import last_before, running_sum
+from questlog.operators.components import settled
+from questlog.operators.ordering import DEFAULT_BLOCK
 
 # Replay defaults: speed factor, seconds before the first event, longest wait.
 DEFAULT_SPEED = 8.0
@@ -34,6 +35,8 @@ def replay_schedule(
     speed: float = DEFAULT_SPEED,
     start_delay: float = DEFAULT_START_DELAY,
     max_wait: float = MAX_WAIT,
+    *,
+    block: int = DEFAULT_BLOCK,
 ) -> DataFrame:
     """Add ``s``, ``wait_s`` and ``release_s`` per session in ``seq`` order.
 
@@ -42,6 +45,10 @@ def replay_schedule(
     in seconds (null counts as 0) and the previous value is used even when time
     went backwards. ``release_s`` is the start delay plus the running sum of waits.
     The catalog's ``speed`` and ``start_delay_s`` override the defaults per session.
+
+    Sessions are worked on in blocks of ``block`` numbers, so a long one is no single
+    task. A table with a row for each block carries the last time and the wait so far
+    from block to block.
     """
     rows = events.withColumn("s", F.coalesce(offset_to_seconds(F.col("t")), F.lit(0)).cast("bigint"))
     if catalog is not None:
@@ -54,14 +61,40 @@ def replay_schedule(
     rows = rows.withColumn("_speed", F.coalesce(F.col("_speed"), F.lit(float(speed)))).withColumn(
         "_delay", F.coalesce(F.col("_delay"), F.lit(float(start_delay)))
     )
-    rows = last_before(rows, "session_id", [], "seq", F.col("s"), "_prev_s")
-    step = (F.col("s") - F.col("_prev_s")).cast("double") / F.col("_speed")
-    wait = F.when(F.col("_prev_s").isNull(), F.lit(0.0)).otherwise(F.least(F.greatest(step, F.lit(0.0)), F.lit(float(max_wait))))
-    rows = rows.withColumn("wait_s", wait.cast("double"))
-    rows = running_sum(rows, "session_id", [], "seq", F.col("wait_s"), "_waited")
-    return rows.withColumn("release_s", F.col("_delay") + F.col("_waited")).withColumn(
-        "backwards", F.col("s") < F.col("_prev_s")
-    ).drop("_speed", "_delay", "_waited")
+
+    def wait_after(previous: Column) -> Column:
+        step = (F.col("s") - previous).cast("double") / F.col("_speed")
+        return F.when(previous.isNull(), 0.0).otherwise(F.least(F.greatest(step, F.lit(0.0)), F.lit(float(max_wait))))
+
+    # Written once, as the rows and the starts of their blocks both come from here.
+    rows = settled(rows.withColumn("_block", F.floor(F.col("seq") / block)))
+    in_block = Window.partitionBy("session_id", "_block").orderBy("seq")
+    by_block = Window.partitionBy("_session").orderBy("_of")
+    starts = (
+        rows.withColumn("_wait", wait_after(F.lag("s").over(in_block)))
+        .groupBy(F.col("session_id").alias("_session"), F.col("_block").alias("_of"))
+        .agg(
+            F.sum("_wait").alias("_within"),
+            F.min_by(F.struct("s", "_speed"), "seq").alias("_first"),
+            F.max_by("s", "seq").alias("_last"),
+        )
+        .select("*", F.lag("_last").over(by_block).alias("_carried"))
+        .select("*", "_first.*")
+        .withColumn("_total", F.col("_within") + wait_after(F.col("_carried")))
+        .withColumn("_start", F.coalesce(F.sum("_total").over(by_block.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0)))
+        .select("_session", "_of", "_carried", "_start")
+    )
+    rows = rows.join(starts, F.col("session_id").eqNullSafe(F.col("_session")) & (F.col("_block") == F.col("_of")))
+    rows = rows.withColumn("_previous", F.coalesce(F.lag("s").over(in_block), "_carried"))
+    rows = rows.withColumn("wait_s", wait_after(F.col("_previous")))
+    waited = F.sum("wait_s").over(in_block.rowsBetween(Window.unboundedPreceding, 0))
+    return rows.select(
+        *events.columns,
+        "s",
+        "wait_s",
+        (F.col("_delay") + F.col("_start") + waited).alias("release_s"),
+        (F.col("s") < F.col("_previous")).alias("backwards"),
+    )
 
 
 def replay_duration_by_session(scheduled: DataFrame) -> DataFrame:

@@ -25,6 +25,22 @@ def test_replay_schedule_uses_catalog_speed_and_null_times(spark):
     assert out == {("s", 1): (0, 25), ("s", 2): (5, 30), ("u", 1): (0, 25), ("u", 2): (2.5, 27.5)}
 
 
+def test_replay_schedule_carries_times_and_waits_over_blocks(spark):
+    # Made-up times that jump back and forth; a session without an id and one with gaps in its numbers.
+    rows = [(name, 3 * i + 1, f"00:{i * 7 % 60:02d}:{i * 13 % 60:02d}", "x") for name in ("s", None) for i in range(40)]
+    events = spark.createDataFrame(rows, "session_id string, seq long, t string, text string")
+    expected, before, released = {}, {}, {}
+    for name, seq, t, _ in rows:
+        s = int(t[3:5]) * 60 + int(t[6:])
+        wait = min(max((s - before[name]) / 8, 0), 30) if name in before else 0
+        released[name] = released.get(name, 25) + wait
+        expected[name, seq] = (wait, released[name], s < before[name] if name in before else None)
+        before[name] = s
+    for block in (1, 7, 50_000):
+        found = replay_schedule(events, speed=8, block=block).collect()
+        assert {(r.session_id, r.seq): (r.wait_s, r.release_s, r.backwards) for r in found} == expected
+
+
 def _lines(spark, rows):
     return spark.createDataFrame(rows, "path string, line_no long, line string")
 
