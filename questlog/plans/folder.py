@@ -1,8 +1,8 @@
 """Every query of the library, run over a folder of Parquet tables.
 
 Each function takes ``(spark, folder)``, reads the tables it needs from
-``<folder>/<table>.parquet`` and returns the result DataFrame without acting on
-it. Parameters that a query accepts are keyword arguments with the defaults a
+``<folder>/<table>.parquet`` and returns the result DataFrame. Jobs that write also
+say where to; the others do not act on their result. Parameters that a query accepts are keyword arguments with the defaults a
 dashboard or job would use. Sessions are pinned to UTC because days, hours and
 rendered instants are UTC.
 
@@ -14,7 +14,7 @@ line; ``recordings`` lists media files; ``transcribe_requests`` and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from questlog.models import KeywordModel, Model
@@ -118,10 +118,16 @@ def enriched_project(spark: SparkSession, folder: str) -> DataFrame:
                       "character", "action", "roll", "roll_type", "party_risk", "dm_hint", "ingest_ts")
 
 
-def outcome_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Per call: enriched, dropped or failed, with the reason and a snippet."""
-    out = replies.outcome_log(_annotated(spark, folder))
-    return out.select("call_id", "partition", "offset", "session_id", "outcome", "error", "snippet")
+def outcome_log(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Per call: enriched, dropped or failed, with the reason and a snippet; written to
+    ``out`` and read back. The run's three counts go beside it, to ``<out>-counts``."""
+    out, counts = out or run_dir(spark, "outcomes"), Observation("outcomes")
+    log = replies.outcome_log(_annotated(spark, folder), counts)
+    log = log.select("call_id", "partition", "offset", "session_id", "outcome", "error", "snippet")
+    log.write.mode("overwrite").parquet(out)
+    found = {"enriched": 0, "dropped": 0, "failed": 0} | counts.get
+    spark.createDataFrame([found], "enriched long, dropped long, failed long").write.mode("overwrite").json(out.rstrip("/") + "-counts")
+    return spark.read.parquet(out)
 
 
 def stored_reply_reprocess(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
@@ -340,9 +346,12 @@ def _catalog(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(use_utc(spark), folder, "session_catalog")
 
 
-def transcript_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Utterances of the stored transcript lines, numbered per session."""
-    return transcripts.transcript_scan(_lines(spark, folder)).select("session_id", "seq", "path", "line_no", "t", "text")
+def transcript_scan(spark: SparkSession, folder: str, rejects: str | None = None) -> DataFrame:
+    """Utterances of the stored transcript lines, numbered per session. Lines that are no
+    JSON object are written to ``rejects`` with their path and line number."""
+    utterances, bad = transcripts.transcript_scan(_lines(spark, folder), with_rejects=True)
+    bad.write.mode("overwrite").json(rejects or run_dir(spark, "transcript-rejects"))
+    return utterances.select("session_id", "seq", "path", "line_no", "t", "text")
 
 
 def transcript_profile(spark: SparkSession, folder: str) -> DataFrame:
