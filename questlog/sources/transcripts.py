@@ -36,16 +36,18 @@ def _unescaped(path: Column) -> Column:
 def read_transcript_files(spark: SparkSession, path: str) -> DataFrame:
     """``(path, line_no, line)`` rows of JSON Lines files under ``path``.
 
-    Each file is read whole and split on LF, so line numbers are exact; a file
-    must fit in one task's memory (a live session writes one file per chunk).
+    Lines end at LF only. Large files are read in splits by several tasks: lines are
+    numbered in reading order within their split, then on from the splits before it.
+    A byte-order mark at the start of a file is not part of its first line.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        _unescaped(F.col("_metadata.file_path")).alias("path"), F.split(F.col("value"), "\n", -1).alias("_parts")
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_read"),
+        F.col("value").alias("line"),
     )
-    lines = files.select("path", F.size("_parts").alias("_n"), F.posexplode("_parts").alias("_i", "line"))
-    # A final LF ends the last line rather than starting an empty one.
-    trailing = (F.col("_i") == F.col("_n") - 1) & (F.col("line") == "")
-    return lines.filter(~trailing).select("path", (F.col("_i") + 1).cast("bigint").alias("line_no"), "line")
+    numbered = running_count(lines, "_file", ["_split"], "_read", "line_no")
+    return numbered.select(_unescaped(F.col("_file")).alias("path"), "line_no", "line")
 
 
 def _classified_lines(lines: DataFrame) -> DataFrame:

@@ -113,3 +113,24 @@ def test_session_names_with_signs_read_back(spark, scratch):
     out = os.path.join(scratch, "signs")
     transcripts.transcript_write(utterances, out)
     assert sorted(r.session_id for r in transcripts.read_written_transcripts(spark, out).collect()) == sorted(names)
+
+
+def test_tasks_share_a_large_transcript(spark, scratch):
+    # Made-up lines of unequal length; a carriage return ends no line.
+    lines = [json.dumps({"t": None, "text": "x" * (i % 50)}) + "\r" * (i % 3 == 0) for i in range(3000)]
+    folder = os.path.join(scratch, "session_id=long")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.jsonl"), "w", encoding="utf-8", newline="") as handle:
+        handle.write("\n".join(lines) + "\n")
+    sc = spark.sparkContext
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    sc.setJobGroup("shared-transcript", "tasks that read one file")
+    try:
+        found = transcripts.read_transcript_files(spark, scratch).select("line_no", "line").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    assert [r.line for r in sorted(found)] == lines and {r.line_no for r in found} == set(range(1, 3001))
+    tracker = sc.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("shared-transcript") for s in tracker.getJobInfo(job).stageIds]
+    assert max(info.numTasks for info in map(tracker.getStageInfo, stages) if info) > 4
