@@ -4,7 +4,7 @@
 Spark's state store, checkpointed with the source offsets, so a stream split
 into any micro-batches, and restarted between any two of them, gives the same
 annotations as one batch run of ``model_enrich``. Inside a micro-batch a
-session's rows are sorted by arrival and folded in order. State is per session
+session's rows are sorted by arrival and folded in order, a slice at a time. State is per session
 (null sessions share one) and at most ``n`` entries; an optional idle timeout
 drops the state of sessions that stopped.
 
@@ -18,6 +18,7 @@ import json
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,7 +27,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from questlog.functions.timecodes import utc_iso_micros
 from questlog.models import Model
-from questlog.operators.enrich import FOLD_FIELDS, _call, _fold_schema
+from questlog.operators.enrich import FOLD_FIELDS, _fold_run, _fold_schema
 from questlog.schemas import ENRICHED_FIELDS
 from questlog.session import ship_package
 from questlog.sources.publish import enriched_rows
@@ -34,6 +35,20 @@ from questlog.sources.topic import event_decode, message_rejects
 from questlog.tasks import TABLETOP, Task
 
 _STATE = StructType([StructField("context", StringType()), StructField("rows", LongType())])
+#: Rows of a session that are Python objects at one time.
+_SLICE = 2000
+
+
+def arrival_slices(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """A session's rows by arrival, a slice at a time. Those that wait are held in Arrow
+    columns, which take a fraction of the memory of Python objects."""
+    held = pa.concat_tables(
+        [pa.Table.from_pandas(chunk, preserve_index=False) for chunk in chunks], promote_options="permissive"
+    ).combine_chunks()
+    places = held.select(["partition", "offset"]).to_pandas()
+    order = places.sort_values(["partition", "offset"], kind="stable").index.to_numpy()
+    for start in range(0, len(order), _SLICE):
+        yield held.take(order[start : start + _SLICE]).to_pandas()
 
 
 def stream_context_state(
@@ -68,27 +83,21 @@ def stream_context_state(
         if state.hasTimedOut:
             state.remove()
             return
-        batch = pd.concat(list(chunks), ignore_index=True).sort_values(["partition", "offset"], kind="stable")
         recent = json.loads(state.get[0]) if state.exists else []
         seen = state.get[1] if state.exists else 0
-        rows = []
-        for t, text in zip(batch["t"], batch["text"]):
-            t = t if isinstance(t, str) else None
-            text = text if isinstance(text, str) else ""
-            context = list(recent)
-            reply, result = _call(model, task, context, text)
-            rows.append({"context": context, "reply": reply, **result})
-            if result["kept"]:
-                recent = (recent + [{"t": t, "text": text}])[-n:]
-        state.update((json.dumps(recent, ensure_ascii=False), seen + len(batch)))
+        for batch in arrival_slices(chunks):
+            verdicts = [None] * len(batch)
+            rows, recent = _fold_run(model, task, n, recent, batch["t"].tolist(), batch["text"].tolist(), verdicts)
+            seen += len(batch)
+            out = pd.DataFrame(rows, columns=FOLD_FIELDS)
+            for name in names:
+                out[name] = batch[name].values
+            out["roll"] = out["roll"].astype("Int32")
+            out["kept"] = out["kept"].astype("boolean")
+            yield out[names + FOLD_FIELDS]
+        state.update((json.dumps(recent, ensure_ascii=False), seen))
         if timeout_ms:
             state.setTimeoutDuration(timeout_ms)
-        out = pd.DataFrame(rows, columns=FOLD_FIELDS)
-        for name in names:
-            out[name] = batch[name].values
-        out["roll"] = out["roll"].astype("Int32")
-        out["kept"] = out["kept"].astype("boolean")
-        yield out[names + FOLD_FIELDS]
 
     return base.groupBy(session).applyInPandasWithState(fold, schema, _STATE, "append", timeout)
 

@@ -6,6 +6,7 @@ import os
 import sys
 import time
 
+import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
@@ -163,3 +164,15 @@ def test_idle_timeout_keeps_results(spark, scratch):
     batch = model_enrich(event_decode(messages), ContextCountModel())
     columns = ["partition", "offset", "context", "kept", "dm_hint"]
     assert sorted(spark.read.parquet(sink).select(*columns).collect()) == sorted(batch.select(*columns).collect())
+
+
+def test_long_sessions_are_folded_in_slices():
+    # Made-up sentences that arrive in mixed order; the first chunk has no text at all.
+    size = 2 * stream_jobs._SLICE + 5
+    rows = pd.DataFrame({"partition": 0, "offset": [i * 7 % size for i in range(size)]})
+    rows["text"] = [None if i < 10 else f"è {i}" for i in range(size)]
+    slices = list(stream_jobs.arrival_slices(iter([rows[:10], rows[10:3000], rows[3000:]])))
+    assert [len(s) for s in slices] == [stream_jobs._SLICE, stream_jobs._SLICE, 5]
+    found = pd.concat(slices)
+    assert found["offset"].tolist() == list(range(size))
+    assert found["text"].tolist() == rows.sort_values("offset")["text"].tolist()
