@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import json
 import re
+from functools import reduce
+from operator import add
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -105,7 +107,8 @@ def reply_parse(calls: DataFrame) -> DataFrame:
 
     A call with an error or no reply gets ``error = 'call_failed'`` and null fields.
     """
-    distinct = calls.dropDuplicates(["call_id"])
+    # Dealt out first: copies are then sought once, in partitions of even size, not also in whole files.
+    distinct = calls.repartition("call_id").dropDuplicates(["call_id"])
     parsed = parsed_reply(F.when(F.col("error").isNull(), F.col("reply")))
     return distinct.withColumn("_p", parsed).select(
         "*", *[F.col("_p")[f.name].alias("p_" + f.name) for f in ANNOTATION.fields]
@@ -480,13 +483,18 @@ PROMPTS_SQL = _prompts_sql()
 
 def retry_annotation_diff(parsed_calls: DataFrame) -> DataFrame:
     """Messages asked more than once, with how many distinct verdicts, risk levels
-    and outcomes their calls returned and whether all calls agree. Calls are combined
-    per message in one hash aggregate; the sets hold at most a message's calls."""
+    and outcomes their calls returned and whether all calls agree. Verdicts and outcomes
+    have three values each, so only risk levels are collected as distinct values."""
+    kept, error = F.col("p_kept"), F.col("p_error")
+
+    def values(*found: Column) -> Column:
+        return reduce(add, [F.max(F.coalesce(each, F.lit(False)).cast("bigint")) for each in found])
+
     per_message = parsed_calls.groupBy("topic", "partition", "offset").agg(
         F.count(F.lit(1)).alias("calls"),
-        F.count_distinct(F.coalesce(F.col("p_kept").cast("string"), F.lit("null"))).alias("verdicts"),
+        values(kept, ~kept, kept.isNull()).alias("verdicts"),
         F.count_distinct(F.coalesce(F.col("p_party_risk"), F.lit("\u0000null"))).alias("risk_levels"),
-        F.count_distinct(F.coalesce(F.col("p_error"), F.lit("ok"))).alias("outcomes"),
+        values(error.isNull(), error == CALL_FAILED, error == PARSE_FAILED).alias("outcomes"),
     )
     repeated = per_message.filter(F.col("calls") > 1)
     agree = (F.col("verdicts") == 1) & (F.col("risk_levels") == 1) & (F.col("outcomes") == 1)

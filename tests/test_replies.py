@@ -1,6 +1,6 @@
 import pytest
 
-from questlog.operators.replies import parse_reply, reply_parse
+from questlog.operators.replies import parse_reply, reply_parse, retry_annotation_diff
 
 # Made-up model replies covering the shapes a hosted model produces.
 FENCED = '```json\n{"is_game_event": true, "roll": 12}\n```'
@@ -74,3 +74,15 @@ def test_reply_parse_over_a_table(spark):
     assert out[1].p_roll == 17 and out[1].p_kept is True
     assert out[2].p_error == "call_failed"
     assert out[3].p_error == "parse_failed"
+
+
+def test_repeated_calls_are_compared_without_copies_of_each_row(spark):
+    # Made-up parsed answers: three calls that differ in all respects, two that agree, and a single one.
+    rows = [
+        ("t", 0, 1, True, "low", None), ("t", 0, 1, False, None, None), ("t", 0, 1, None, None, "parse_failed"),
+        ("t", 0, 2, None, None, "call_failed"), ("t", 0, 2, None, None, "call_failed"), ("t", 0, 3, True, "high", None),
+    ]
+    schema = "topic string, partition int, offset long, p_kept boolean, p_party_risk string, p_error string"
+    found = retry_annotation_diff(spark.createDataFrame(rows, schema))
+    assert sorted(tuple(r) for r in found.collect()) == [(0, 1, 3, 3, 2, 2, False), (0, 2, 2, 1, 1, 1, True)]
+    assert "Expand" not in found._jdf.queryExecution().executedPlan().toString()
