@@ -4,7 +4,7 @@
 Spark's state store, checkpointed with the source offsets, so a stream split
 into any micro-batches, and restarted between any two of them, gives the same
 annotations as one batch run of ``model_enrich``. Inside a micro-batch a
-session's rows are sorted by arrival and folded in order, a slice at a time. State is per session
+session's rows wait in a file, and are folded in order of arrival, a slice at a time. State is per session
 (null sessions share one) and at most ``n`` entries; an optional idle timeout
 drops the state of sessions that stopped.
 
@@ -15,8 +15,10 @@ publishes JSON topic rows; undecodable messages go to a rejects sink of their ow
 from __future__ import annotations
 
 import json
+import tempfile
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -40,15 +42,28 @@ _SLICE = 2000
 
 
 def arrival_slices(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """A session's rows by arrival, a slice at a time. Those that wait are held in Arrow
-    columns, which take a fraction of the memory of Python objects."""
-    held = pa.concat_tables(
-        [pa.Table.from_pandas(chunk, preserve_index=False) for chunk in chunks], promote_options="permissive"
-    ).combine_chunks()
-    places = held.select(["partition", "offset"]).to_pandas()
-    order = places.sort_values(["partition", "offset"], kind="stable").index.to_numpy()
+    """A session's rows by arrival, a slice at a time. They wait in a mapped file of the
+    task's own; memory holds only their places, so a session may outgrow it."""
+    places, ends = [], [0]
+    with tempfile.NamedTemporaryFile(prefix="questlog-session-") as file:
+        with pa.OSFile(file.name, "wb") as out:
+            for chunk in chunks:
+                table = pa.Table.from_pandas(chunk, preserve_index=False)
+                with pa.ipc.new_stream(out, table.schema) as stream:
+                    stream.write_table(table)
+                places.append((chunk["offset"].to_numpy(copy=True), chunk["partition"].to_numpy(copy=True)))
+                ends.append(ends[-1] + len(chunk))
+        # The map outlives the file's name, which goes now.
+        mapped = pa.memory_map(file.name)
+    held = [pa.ipc.open_stream(mapped).read_all() for _ in places]
+    order = np.lexsort([np.concatenate(column) for column in zip(*places)])
+    del places
     for start in range(0, len(order), _SLICE):
-        yield held.take(order[start : start + _SLICE]).to_pandas()
+        rows = order[start : start + _SLICE]
+        chunk_of = np.searchsorted(ends, rows, side="right") - 1
+        parts = [held[i].take(rows[chunk_of == i] - ends[i]) for i in np.unique(chunk_of)]
+        found = pa.concat_tables(parts, promote_options="permissive").to_pandas()
+        yield found.iloc[np.argsort(np.argsort(chunk_of, kind="stable"))].reset_index(drop=True)
 
 
 def stream_context_state(

@@ -7,6 +7,7 @@ import sys
 import time
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
@@ -176,3 +177,19 @@ def test_long_sessions_are_folded_in_slices():
     found = pd.concat(slices)
     assert found["offset"].tolist() == list(range(size))
     assert found["text"].tolist() == rows.sort_values("offset")["text"].tolist()
+
+
+def test_waiting_rows_of_a_session_take_no_memory():
+    # Made-up sentences of 500 characters, 20 MB in all; the two partitions arrive in turn.
+    chunks = (
+        pd.DataFrame({"partition": [0, 1] * 1000, "offset": range(i * 2000, i * 2000 + 2000), "text": [f"{i:0500d}"] * 2000}) for i in range(20)
+    )
+    before = pa.total_allocated_bytes()
+    count, last = 0, (-1, -1)
+    for rows in stream_jobs.arrival_slices(chunks):
+        assert pa.total_allocated_bytes() - before < 5_000_000
+        places = list(zip(rows["partition"], rows["offset"]))
+        assert [last, *places] == sorted([last, *places])
+        assert [int(text) for text in rows["text"]] == [offset // 2000 for _, offset in places]
+        count, last = count + len(rows), places[-1]
+    assert count == 40_000
