@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -13,11 +14,13 @@ from pyspark.sql import functions as F
 
 from questlog.llm.common import range_of, split_buckets, whole_runs
 from questlog.operators.components import components, roots, settled, unite
-from questlog.session import materialize, ship_package
+from questlog.session import materialize, ship_package, shuffles_released
 
 SYMBOLS = np.frombuffer(b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz+-", np.uint8)
 #: Places sampled from a walk, and how many of them make a band.
 PLACES, BAND = 128, 4
+#: Bands searched at a time; the disk holds the buckets of only so many.
+BANDS_AT_ONCE = 8
 #: The shared random steps repeat after so many time steps.
 PERIOD = 4096
 
@@ -220,33 +223,39 @@ def _links(least_likeness: float):
     return run
 
 
+def _bucket_links(some: DataFrame, bands: range, least_likeness: float, block_rows: int) -> DataFrame:
+    """Links between fingerprints (``node, packed``) that meet in the buckets of ``bands``."""
+    codes = [F.conv(F.hex(F.substring("packed", 3 * i + 1, 3)), 16, 10).cast("bigint") + (i << 24) for i in bands]
+    banded = some.select("node", F.explode(F.array(*codes)).alias("bucket"))
+    # Fingerprints go only where others do. No bucket has more than its band's share of all rows.
+    shared = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
+    keyed = split_buckets(materialize(banded.join(shared.hint("merge"), "bucket"), "banded"), block_rows)
+    keyed = keyed.join(some, "node").select("key", "node", "packed", "part", "diagonal")
+    links = keyed.repartition("key").sortWithinPartitions("key").mapInArrow(_links(least_likeness), "a bigint, b bigint")
+    # Written first, so that no task runs two Python workers at once.
+    return settled(links)
+
+
 def group_near_copies(prints: DataFrame, least_likeness: float = 0.5, *, block_rows: int = 4096) -> DataFrame:
     """Add ``class_id`` to fingerprints (``doc_id, fingerprint`` and any others): the group of near copies.
 
     Two texts are linked if their ``likeness`` is at least ``least_likeness``: they
     share a whole band, and that share of all places. Equal fingerprints are merged
-    first; the rest meet in the buckets of all their bands. A bucket of over
-    ``block_rows`` fingerprints is compared block against block in tasks of their own;
-    no link is left out.
+    first; the rest meet in the buckets of all their bands, a few bands at a time. A
+    bucket of over ``block_rows`` fingerprints is compared block against block in tasks
+    of their own; no link is left out.
 
     A class is named by the smallest id reachable over links. A row without an id gets
     the class of its fingerprint, null if no row with an id has it.
     """
     ship_package(prints.sparkSession)
-    prints = materialize(prints, "fingerprints")
-    nodes = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "nodes")
-    bands = F.array(*[F.xxhash64(F.lit(i), F.substring("fingerprint", i + 1, BAND)) for i in range(0, PLACES, BAND)])
-    # Only empty texts have blanks.
-    some = nodes.where("node is not null and fingerprint not like '.%'")
-    banded = some.select("node", F.explode(bands).alias("bucket"))
-    # Fingerprints go only where others do. No bucket has more than its band's share of all rows.
-    shared = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
-    keyed = split_buckets(settled(banded.join(shared, "bucket")), block_rows)
-    # The symbols are those of Base64 but for one.
-    packed = some.select("node", F.unbase64(F.translate("fingerprint", "-", "/")).alias("packed"))
-    keyed = keyed.join(packed, "node").select("key", "node", "packed", "part", "diagonal")
-    links = keyed.repartition("key").sortWithinPartitions("key").mapInArrow(_links(least_likeness), "a bigint, b bigint")
-    # Written first, so that no task runs two Python workers at once.
-    reach = components(settled(links))
+    with shuffles_released(prints.sparkSession):
+        prints = materialize(prints, "fingerprints")
+        nodes = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "nodes")
+        # Only empty texts have blanks. The symbols are those of Base64 but for one.
+        packed = F.unbase64(F.translate("fingerprint", "-", "/")).alias("packed")
+        some = nodes.where("node is not null and fingerprint not like '.%'").select("node", packed)
+        parts = [range(i, i + BANDS_AT_ONCE) for i in range(0, PLACES // BAND, BANDS_AT_ONCE)]
+        reach = components(reduce(DataFrame.union, [_bucket_links(some, bands, least_likeness, block_rows) for bands in parts]))
     classes = nodes.join(reach, "node", "left").select(F.col("fingerprint").alias("f"), F.coalesce("component", "node").alias("class_id"))
     return prints.join(classes, F.col("fingerprint") == F.col("f")).select(*prints.columns, "class_id")
